@@ -60,7 +60,213 @@ def run_payment_totals(spark: SparkSession, source: str, sink: str, quarantine_s
     keyed.merge(spark, payment_totals(messages), sink, version, keyed.replace_by_key(["province"]))
 
 
-PAYMENT_TOTALS_SQL = """
+# ---------------------------------------------------------------- decoding
+
+
+def payment_parse_lenient_query(spark: SparkSession, root: str) -> DataFrame:
+    return P.lenient(load(spark, root))
+
+
+def payment_parse_strict_query(spark: SparkSession, root: str) -> DataFrame:
+    return P.strict(load(spark, root))
+
+
+def run_payment_parse_strict(spark: SparkSession, source: str, sink: str) -> None:
+    """Write typed rows to ``sink``; the job fails, writing nothing, on any malformed message."""
+    use_utc(spark)
+    P.strict(spark.read.parquet(source)).write.mode("overwrite").parquet(sink)
+
+
+def payment_quarantine_query(spark: SparkSession, root: str) -> DataFrame:
+    return P.quarantine(load(spark, root))
+
+
+def run_payment_quarantine(spark: SparkSession, source: str, sink: str) -> None:
+    """Write every malformed message, with its reason, to its own table."""
+    use_utc(spark)
+    P.quarantine(spark.read.parquet(source)).write.mode("overwrite").parquet(sink)
+
+
+# ---------------------------------------------------------------- quality and audit
+
+
+def payment_dedup_totals(messages: DataFrame) -> DataFrame:
+    """Totals counting each orderId once: its valid message with the smallest offset.
+
+    One aggregation per orderId (min_by, partially aggregated before the shuffle)
+    replaces a window over all deliveries of an order.
+    """
+    v = with_province(P.valid(messages))
+    firsts = (
+        v.filter(F.col("orderId").isNotNull())
+        .groupBy("orderId")
+        .agg(F.min_by(F.struct("province", "payAmount"), F.col("msg_offset")).alias("m"))
+        .select("m.province", "m.payAmount")
+    )
+    kept = firsts.unionByName(v.filter(F.col("orderId").isNull()).select("province", "payAmount"))
+    return kept.groupBy("province").agg(F.count(F.lit(1)).alias("orders"), money_sum().alias("pay_amount"))
+
+
+def payment_dedup_totals_query(spark: SparkSession, root: str) -> DataFrame:
+    return payment_dedup_totals(load(spark, root))
+
+
+def payment_platform_share(messages: DataFrame) -> DataFrame:
+    """Per province: messages, platform-1 messages, their share and amount."""
+    v = with_province(P.valid(messages))
+    p1 = F.col("payPlatform") == 1
+    agg = v.groupBy("province").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(p1).alias("platform1"),
+        F.count("payPlatform").alias("_known"),
+        F.sum(F.when(p1, F.col("payAmount").cast(MONEY))).cast("double").alias("platform1_amount"),
+    )
+    share = F.try_divide(F.col("platform1").cast("double"), F.col("_known").cast("double"))
+    return agg.select("province", "payments", "platform1", share.alias("platform1_share"), "platform1_amount")
+
+
+def payment_platform_share_query(spark: SparkSession, root: str) -> DataFrame:
+    return payment_platform_share(load(spark, root))
+
+
+def payment_distinct_orders_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct orderIds per province (relative error ~rsd)."""
+    v = with_province(P.valid(messages))
+    return v.groupBy("province").agg(
+        F.approx_count_distinct("orderId", rsd).alias("distinct_orders"),
+        F.count(F.lit(1)).alias("payments"),
+    )
+
+
+def payment_distinct_orders_approx_query(spark: SparkSession, root: str) -> DataFrame:
+    return payment_distinct_orders_approx(load(spark, root))
+
+
+def payment_amount_quantiles_approx(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50/p90/p99 of payAmount per province (rank error about 1/accuracy)."""
+    v = with_province(P.valid(messages)).filter(F.col("payAmount").isNotNull())
+    q = F.percentile_approx("payAmount", [0.5, 0.9, 0.99], accuracy)
+    return v.groupBy("province").agg(q.alias("q")).select(
+        "province", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
+    )
+
+
+def payment_amount_quantiles_approx_query(spark: SparkSession, root: str) -> DataFrame:
+    return payment_amount_quantiles_approx(load(spark, root))
+
+
+def payment_late_messages(messages: DataFrame, threshold_seconds: int = 60) -> DataFrame:
+    """Valid messages created more than ``threshold_seconds`` before they arrived."""
+    v = P.valid(messages).withColumn("_created", utc_seconds(F.col("createTime")))
+    late = F.floor((F.unix_micros("arrival_ts") - F.unix_micros("_created")) / F.lit(1_000_000)).cast("long")
+    return (
+        v.filter(F.col("_created").isNotNull())
+        .select("msg_offset", "orderId", late.alias("lateness_seconds"))
+        .filter(F.col("lateness_seconds") > threshold_seconds)
+    )
+
+
+def payment_late_messages_query(spark: SparkSession, root: str) -> DataFrame:
+    return payment_late_messages(load(spark, root))
+
+
+def payment_redeliveries(messages: DataFrame) -> DataFrame:
+    """Orders delivered in two or more valid messages; ``identical`` when all texts match."""
+    v = P.valid(messages).filter(F.col("orderId").isNotNull())
+    return (
+        v.groupBy("orderId")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            (F.min("value") == F.max("value")).alias("identical"),
+        )
+        .filter(F.col("deliveries") >= 2)
+    )
+
+
+def payment_redeliveries_query(spark: SparkSession, root: str) -> DataFrame:
+    return payment_redeliveries(load(spark, root))
+
+
+# ---------------------------------------------------------------- ordered and windowed
+
+
+def payment_running_totals(messages: DataFrame, rows_per_block: int = 1 << 16) -> DataFrame:
+    """After each valid message, the total paid so far in its province, in offset order."""
+    v = with_province(P.valid(messages)).select("msg_offset", "province", "payAmount")
+    out = ordered.running(
+        v, ["province"], ["msg_offset"], ordered.offset_block("msg_offset", rows_per_block),
+        F.col("payAmount").cast(MONEY), "sum", "running_total",
+    )
+    return out.select("msg_offset", "province", F.col("running_total").cast("double").alias("running_total"))
+
+
+def payment_running_totals_query(spark: SparkSession, root: str) -> DataFrame:
+    return payment_running_totals(load(spark, root))
+
+
+def payment_sliding_totals(
+    messages: DataFrame, size_seconds: int = 900, slide_seconds: int = 300, delay_seconds: int = 600
+) -> DataFrame:
+    """Payments and amount per province in sliding windows of creation time.
+
+    A message is left out of windows that closed before it arrived: those ending
+    at or before the largest earlier creation time minus ``delay_seconds``.
+    """
+    v = with_province(P.valid(messages)).withColumn("_et", utc_seconds(F.col("createTime")))
+    usable = v.filter(F.col("_et").isNotNull()).select("msg_offset", "province", "payAmount", "_et")
+    marked = windows.with_watermark(usable, "msg_offset", "_et", delay_seconds, "_wm")
+    w = windows.sliding_windows(marked, "_et", size_seconds, slide_seconds, "_wm")
+    return w.groupBy("province", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("payments"), money_sum().alias("pay_amount")
+    )
+
+
+def payment_sliding_totals_query(spark: SparkSession, root: str) -> DataFrame:
+    return payment_sliding_totals(load(spark, root))
+
+
+def top2_payments_per_province(messages: DataFrame) -> DataFrame:
+    """The two largest payAmounts per province as rows; ties kept, all-NULL group gives one NULL row."""
+    v = with_province(P.valid(messages))
+    return topk.top_values(v, ["province"], "payAmount", 2).select("province", F.col("payAmount").alias("pay_amount"))
+
+
+def top2_payments_per_province_query(spark: SparkSession, root: str) -> DataFrame:
+    return top2_payments_per_province(load(spark, root))
+
+
+def top2_padded_per_province(messages: DataFrame) -> DataFrame:
+    """Exactly two rows per province, rank 1 and 2, NULL where no value exists."""
+    v = with_province(P.valid(messages))
+    return topk.top_values_padded(v, ["province"], "payAmount", 2).select(
+        "province", "rank", F.col("payAmount").alias("pay_amount")
+    )
+
+
+def top2_padded_per_province_query(spark: SparkSession, root: str) -> DataFrame:
+    return top2_padded_per_province(load(spark, root))
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def feed_messages(messages: DataFrame) -> DataFrame:
+    """Valid payments as keyless UTF-8 JSON messages (msg_offset, key, value)."""
+    v = P.valid(messages)
+    body = F.to_json(F.struct(*[F.col(c) for c in P.FIELDS]))
+    return v.select("msg_offset", F.lit(None).cast("binary").alias("key"), F.encode(body, "UTF-8").alias("value"))
+
+
+def payment_feed_publish_query(spark: SparkSession, root: str) -> DataFrame:
+    return feed_messages(load(spark, root))
+
+
+# ---------------------------------------------------------------- SQL over the same tables
+
+# Valid payment messages with typed fields and province, in DuckDB SQL.
+VALID_PAYMENTS_SQL = """
 WITH m AS (
   SELECT *, json_valid(value) AS ok FROM payment_msg
 ), t AS (
@@ -72,25 +278,129 @@ WITH m AS (
     CASE WHEN ok THEN json_type(value, '$.payPlatform') END AS t_pp,
     CASE WHEN ok THEN json_type(value, '$.provinceId') END AS t_pid
   FROM m
-), v AS (
-  SELECT msg_offset, arrival_ts, value,
-    json_extract_string(value, '$.createTime') AS createTime,
-    CAST(json_extract(value, '$.orderId') AS BIGINT) AS orderId,
-    CAST(json_extract(value, '$.payAmount') AS DOUBLE) AS payAmount,
-    CAST(json_extract(value, '$.payPlatform') AS INTEGER) AS payPlatform,
-    CAST(json_extract(value, '$.provinceId') AS INTEGER) AS provinceId
+), f AS (
+  SELECT msg_offset, arrival_ts, value, jt, ok,
+    CASE WHEN t_ct = 'VARCHAR' THEN json_extract_string(value, '$.createTime') END AS createTime,
+    CASE WHEN t_oid IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(value, '$.orderId') AS BIGINT) END AS orderId,
+    CASE WHEN t_amt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(value, '$.payAmount') AS DOUBLE) END AS payAmount,
+    CASE WHEN t_pp IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(value, '$.payPlatform') AS INTEGER) END AS payPlatform,
+    CASE WHEN t_pid IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(value, '$.provinceId') AS INTEGER) END AS provinceId,
+    CASE
+      WHEN value IS NULL THEN 'null'
+      WHEN NOT ok THEN 'not_json'
+      WHEN jt <> 'OBJECT' THEN 'not_object'
+      WHEN NOT ((t_ct IS NULL OR t_ct IN ('NULL', 'VARCHAR'))
+        AND (t_oid IS NULL OR t_oid = 'NULL' OR (t_oid IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(json_extract(value, '$.orderId') AS BIGINT) IS NOT NULL))
+        AND (t_amt IS NULL OR t_amt IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
+        AND (t_pp IS NULL OR t_pp = 'NULL' OR (t_pp IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(json_extract(value, '$.payPlatform') AS INTEGER) IS NOT NULL))
+        AND (t_pid IS NULL OR t_pid = 'NULL' OR (t_pid IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(json_extract(value, '$.provinceId') AS INTEGER) IS NOT NULL)))
+      THEN 'bad_type'
+    END AS reason
   FROM t
-  WHERE value IS NOT NULL AND ok AND jt = 'OBJECT'
-    AND (t_ct IS NULL OR t_ct IN ('NULL', 'VARCHAR'))
-    AND (t_oid IS NULL OR t_oid IN ('NULL', 'BIGINT', 'UBIGINT'))
-    AND (t_amt IS NULL OR t_amt IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
-    AND (t_pp IS NULL OR t_pp = 'NULL' OR (t_pp IN ('BIGINT', 'UBIGINT')
-         AND CAST(json_extract(value, '$.payPlatform') AS HUGEINT) BETWEEN -2147483648 AND 2147483647))
-    AND (t_pid IS NULL OR t_pid = 'NULL' OR (t_pid IN ('BIGINT', 'UBIGINT')
-         AND CAST(json_extract(value, '$.provinceId') AS HUGEINT) BETWEEN -2147483648 AND 2147483647))
 )
-SELECT CASE provinceId WHEN 0 THEN 'Beijing' WHEN 1 THEN 'Shanghai' WHEN 2 THEN 'Hangzhou'
-         WHEN 3 THEN 'Shenzhen' WHEN 4 THEN 'Jiangxi' WHEN 5 THEN 'Chongqing' WHEN 6 THEN 'Xizang' END AS province,
-       CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
-FROM v GROUP BY 1
+SELECT *,
+  CASE provinceId WHEN 0 THEN 'Beijing' WHEN 1 THEN 'Shanghai' WHEN 2 THEN 'Hangzhou'
+    WHEN 3 THEN 'Shenzhen' WHEN 4 THEN 'Jiangxi' WHEN 5 THEN 'Chongqing' WHEN 6 THEN 'Xizang' END AS province
+FROM f
+"""
+
+PAYMENT_TOTALS_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL)
+SELECT province, CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
+FROM v GROUP BY province
+"""
+
+PAYMENT_PARSE_LENIENT_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL})
+SELECT msg_offset, createTime, orderId, payAmount, payPlatform, provinceId FROM d
+WHERE (reason IS NULL OR reason = 'bad_type')
+  AND (createTime IS NOT NULL OR orderId IS NOT NULL OR payAmount IS NOT NULL
+       OR payPlatform IS NOT NULL OR provinceId IS NOT NULL)
+"""
+
+PAYMENT_QUARANTINE_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL})
+SELECT msg_offset, reason, value FROM d WHERE reason IS NOT NULL
+"""
+
+PAYMENT_DEDUP_TOTALS_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL),
+k AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY orderId ORDER BY msg_offset) AS rn FROM v WHERE orderId IS NOT NULL
+  ) WHERE rn = 1
+  UNION ALL SELECT *, 1 AS rn FROM v WHERE orderId IS NULL
+)
+SELECT province, COUNT(*) AS orders, CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
+FROM k GROUP BY province
+"""
+
+PAYMENT_PLATFORM_SHARE_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL)
+SELECT province, COUNT(*) AS payments,
+  COUNT(*) FILTER (WHERE payPlatform = 1) AS platform1,
+  CASE WHEN COUNT(payPlatform) = 0 THEN NULL
+       ELSE (COUNT(*) FILTER (WHERE payPlatform = 1))::DOUBLE / COUNT(payPlatform) END AS platform1_share,
+  CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) FILTER (WHERE payPlatform = 1) AS DOUBLE) AS platform1_amount
+FROM v GROUP BY province
+"""
+
+PAYMENT_LATE_MESSAGES_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), v AS (
+  SELECT *, TRY_CAST(TRY_STRPTIME(createTime, '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) AS created
+  FROM d WHERE reason IS NULL AND regexp_full_match(createTime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+)
+SELECT msg_offset, orderId, CAST(FLOOR((epoch_us(arrival_ts) - epoch_us(created)) / 1000000.0) AS BIGINT) AS lateness_seconds
+FROM v WHERE created IS NOT NULL AND FLOOR((epoch_us(arrival_ts) - epoch_us(created)) / 1000000.0) > 60
+"""
+
+PAYMENT_REDELIVERIES_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL AND orderId IS NOT NULL)
+SELECT orderId, COUNT(*) AS deliveries, MIN(msg_offset) AS first_offset, MAX(msg_offset) AS last_offset,
+  COUNT(DISTINCT value) = 1 AS identical
+FROM v GROUP BY orderId HAVING COUNT(*) >= 2
+"""
+
+PAYMENT_RUNNING_TOTALS_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL)
+SELECT msg_offset, province,
+  CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) OVER (PARTITION BY province ORDER BY msg_offset
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_total
+FROM v
+"""
+
+PAYMENT_SLIDING_TOTALS_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), u AS (
+  SELECT *, TRY_CAST(TRY_STRPTIME(createTime, '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) AS et
+  FROM d WHERE reason IS NULL AND regexp_full_match(createTime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+), w AS (
+  SELECT *, MAX(et) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS wm
+  FROM u WHERE et IS NOT NULL
+), x AS (
+  SELECT w.*, to_timestamp((FLOOR(epoch(et) / 300) * 300 - k * 300)::DOUBLE) AS window_start
+  FROM w, range(0, 3) r(k)
+)
+SELECT province, window_start, window_start + INTERVAL 15 MINUTE AS window_end, COUNT(*) AS payments,
+  CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
+FROM x WHERE wm IS NULL OR window_start + INTERVAL 15 MINUTE > wm
+GROUP BY province, window_start
+"""
+
+TOP2_PAYMENTS_PER_PROVINCE_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL), r AS (
+  SELECT province, payAmount, ROW_NUMBER() OVER (PARTITION BY province ORDER BY payAmount DESC NULLS LAST) AS rn FROM v
+)
+SELECT province, payAmount AS pay_amount FROM r WHERE rn <= 2 AND (rn = 1 OR payAmount IS NOT NULL)
+"""
+
+TOP2_PADDED_PER_PROVINCE_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL), r AS (
+  SELECT province, payAmount, ROW_NUMBER() OVER (PARTITION BY province ORDER BY payAmount DESC NULLS LAST) AS rn FROM v
+), g AS (SELECT DISTINCT province FROM v)
+SELECT g.province, s.rank::INTEGER AS rank, r.payAmount AS pay_amount
+FROM g CROSS JOIN (VALUES (1), (2)) s(rank)
+LEFT JOIN r ON r.province IS NOT DISTINCT FROM g.province AND r.rn = s.rank
 """
