@@ -10,3 +10,19 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's functions and classes to Python workers by value.
+
+    User-function jobs run code from this package inside executors; pickling it
+    by value means executors need no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
