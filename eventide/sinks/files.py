@@ -20,7 +20,6 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
         .option("quote", '"')
         .option("escape", '"')
         .option("escapeQuotes", True)
-        .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

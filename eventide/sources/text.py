@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Only an empty unquoted field is NULL: the reader's null marker is a character
+# that does not occur in text, so a quoted empty field stays the empty string.
+NULL_MARKER = "\u0000"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Whole lines of text files as one ``line`` column; no field splitting, commas and quotes kept."""
@@ -23,6 +27,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NULL_MARKER)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
