@@ -63,7 +63,7 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(~J.is_object(F.col("_v")), F.lit("not_object"))
         .when(~all_ok, F.lit("bad_type"))
     )
-    cols = list(messages.columns)
+    cols = [c for c in messages.columns if c not in FIELDS and c not in ("reason", "_v")]
     return staged.select(
         *cols,
         *[typed[n][0].alias(n) for n in FIELDS],
