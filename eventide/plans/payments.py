@@ -404,3 +404,84 @@ SELECT g.province, s.rank::INTEGER AS rank, r.payAmount AS pay_amount
 FROM g CROSS JOIN (VALUES (1), (2)) s(rank)
 LEFT JOIN r ON r.province IS NOT DISTINCT FROM g.province AND r.rn = s.rank
 """
+
+
+# ---------------------------------------------------------------- continuous jobs
+
+
+def documents(totals: DataFrame) -> DataFrame:
+    """Totals as index documents: doc_id (keys joined by '$', NULL as 'n/a') and a JSON body."""
+    doc_id = F.concat_ws("$", F.coalesce(F.col("province").cast("string"), F.lit("n/a")))
+    body = F.to_json(F.struct("province", "pay_amount"), {"ignoreNullFields": "false"})
+    return totals.select(doc_id.alias("doc_id"), "province", "pay_amount", body.alias("body"))
+
+
+def run_payment_totals_stream(
+    spark: SparkSession, source: str, sink: str, quarantine_sink: str, checkpoint: str, trigger: dict | None = None
+) -> None:
+    """Continuous roll-up: messages from ``source`` (Parquet files, read as a stream)
+    update per-province documents in the keyed table ``sink``; malformed messages
+    are appended to ``quarantine_sink``.  Restarting from ``checkpoint`` resumes
+    without losing or double-counting a message."""
+    from eventide.streaming import replay, sinks
+
+    use_utc(spark)
+    stream = replay.table_stream(spark, source)
+    totals = documents(payment_totals(stream))
+    q1 = sinks.upsert(totals, sink, ["doc_id"], f"{checkpoint}/totals", trigger=trigger)
+    q2 = sinks.append_files(P.quarantine(stream), quarantine_sink, f"{checkpoint}/quarantine", trigger=trigger)
+    sinks.run_to_end(q1, q2)
+
+
+def payment_totals_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    from eventide.session import run_dir
+
+    work = run_dir(spark, "payment-totals-stream")
+    run_payment_totals_stream(spark, table_path(root, "payment_msg"), f"{work}/docs", f"{work}/quarantine",
+                              f"{work}/checkpoint")
+    return keyed.read(spark, f"{work}/docs").select("doc_id", "province", "pay_amount")
+
+
+def top2_stream(stream: DataFrame) -> DataFrame:
+    """Streaming top-2 per province: (province, rank, pay_amount) updates, two values of state per group."""
+    from eventide.streaming.state import TopTwo
+
+    v = with_province(P.valid(stream))
+    group_key = F.concat_ws("$", F.coalesce(F.col("province"), F.lit("n/a")))
+    keyed_rows = v.select(group_key.alias("group_key"), F.col("payAmount").alias("value"))
+    out = keyed_rows.groupBy("group_key").transformWithStateInPandas(
+        TopTwo(), outputStructType="group_key string, rank int, value double", outputMode="Update", timeMode="None"
+    )
+    province = F.when(F.col("group_key") != "n/a", F.col("group_key"))
+    return out.select(province.alias("province"), "rank", F.col("value").alias("pay_amount"))
+
+
+def run_top2_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Continuously maintained top-2 amounts per province, upserted by (province, rank)."""
+    from eventide.streaming import replay, sinks, state
+
+    use_utc(spark)
+    state.use_rocksdb(spark)
+    q = sinks.upsert(top2_stream(replay.table_stream(spark, source)), sink, ["province", "rank"], checkpoint,
+                     trigger=trigger)
+    sinks.run_to_end(q)
+
+
+def top2_payments_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    from eventide.session import run_dir
+
+    work = run_dir(spark, "top2-stream")
+    run_top2_stream(spark, table_path(root, "payment_msg"), f"{work}/top2", f"{work}/checkpoint")
+    return keyed.read(spark, f"{work}/top2")
+
+
+TOP2_PAYMENTS_STREAM_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL), r AS (
+  SELECT province, payAmount, ROW_NUMBER() OVER (PARTITION BY province ORDER BY payAmount DESC NULLS LAST) AS rn FROM v
+)
+SELECT province, rn::INTEGER AS rank, payAmount AS pay_amount FROM r WHERE rn <= 2 AND (rn = 1 OR payAmount IS NOT NULL)
+"""
+
+PAYMENT_TOTALS_STREAM_SQL = f"""
+SELECT COALESCE(province, 'n/a') AS doc_id, province, pay_amount FROM ({PAYMENT_TOTALS_SQL})
+"""

@@ -91,3 +91,26 @@ def tree_evaluate_query(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "tree-model")
     train(samples, path)
     return confusion(PipelineModel.load(path), samples)
+
+
+def run_tree_score_stream(spark: SparkSession, source: str, model_path: str, sink: str, checkpoint: str,
+                          trigger: dict | None = None) -> None:
+    """Score samples arriving as a stream with the saved model (loaded once per run);
+    predictions are appended to ``sink`` exactly once across restarts."""
+    from eventide.streaming import replay, sinks
+
+    use_utc(spark)
+    model = PipelineModel.load(model_path)
+    q = sinks.append_files(score(model, replay.table_stream(spark, source)), sink, checkpoint, trigger=trigger)
+    sinks.run_to_end(q)
+
+
+def tree_score_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    from eventide.session import table_path
+
+    samples = load(spark, root)
+    work = run_dir(spark, "tree-stream")
+    train(samples, f"{work}/model")
+    run_tree_score_stream(spark, table_path(root, "tree_samples"), f"{work}/model", f"{work}/scores",
+                          f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/scores")
