@@ -5,8 +5,6 @@ All values are functions of (seed, row id, column), repeatable for any cluster l
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,21 +40,20 @@ def generated_stream(spark: SparkSession, rows_per_batch: int, seed: int, lo: in
 
 
 def generated_stream_rows_query(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
-    """Run the generated stream for a few micro-batches into a folder and read what it wrote."""
+    """Run the generated stream for a few micro-batches into a folder and read what it wrote.
+
+    Each start with an available-now trigger emits one more micro-batch and
+    resumes from the checkpoint, so the folder holds rows 0..n-1 exactly once.
+    """
+    from eventide.streaming import sinks
+
     t = words.load_tokens(spark, root)
     r = t.agg(F.min("a").alias("lo"), F.max("a").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     per_batch = max(1, -(-int(r["n"]) // batches))
     out, chk = run_dir(spark, "generated-stream"), run_dir(spark, "generated-stream-chk")
-    q = (
-        generated_stream(spark, per_batch, DEFAULT_SEED, int(r["lo"]), int(r["hi"]))
-        .writeStream.format("parquet").option("path", out).option("checkpointLocation", chk)
-        .trigger(processingTime="0 seconds").start()
-    )
-    try:
-        while q.isActive and (q.lastProgress is None or int(q.lastProgress["batchId"]) < batches - 1):
-            time.sleep(0.2)
-    finally:
-        q.stop()
+    for _ in range(batches):
+        stream = generated_stream(spark, per_batch, DEFAULT_SEED, int(r["lo"]), int(r["hi"]))
+        sinks.run_to_end(sinks.append_files(stream, out, chk))
     return spark.read.parquet(out)
 
 
