@@ -30,6 +30,16 @@ def with_province(valid: DataFrame) -> DataFrame:
     return valid.withColumn("province", province_name(F.col("provinceId")))
 
 
+def approx_distinct(col: str, lg_k: int = 14):
+    """Distinct count from a DataSketches HLL sketch with 2**lg_k buckets.
+
+    Small groups are counted from exact hash lists, large ones within about
+    0.8% relative error at lg_k = 14; sketches merge, so partial results combine
+    before the shuffle and across partitions at any scale.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
 def money_sum(col: str = "payAmount"):
     """Exact decimal sum of a DOUBLE column, returned as DOUBLE (NULL when all are NULL)."""
     return F.sum(F.col(col).cast(MONEY)).cast("double")
@@ -129,11 +139,11 @@ def payment_platform_share_query(spark: SparkSession, root: str) -> DataFrame:
     return payment_platform_share(load(spark, root))
 
 
-def payment_distinct_orders_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct orderIds per province (relative error ~rsd)."""
+def payment_distinct_orders_approx(messages: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Sketch estimate of distinct orderIds per province (see :func:`approx_distinct`)."""
     v = with_province(P.valid(messages))
     return v.groupBy("province").agg(
-        F.approx_count_distinct("orderId", rsd).alias("distinct_orders"),
+        approx_distinct("orderId", lg_k).alias("distinct_orders"),
         F.count(F.lit(1)).alias("payments"),
     )
 

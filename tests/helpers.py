@@ -17,15 +17,19 @@ def norm(v):
 
 
 def rows(df):
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=_key)
+    return _sorted(tuple(norm(x) for x in r) for r in df.collect())
 
 
-def _key(r):
-    return tuple((x is None, str(x)) for x in r)
+def _sorted(items):
+    items = list(items)
+    try:
+        return sorted(items, key=lambda r: tuple((x is None, x) for x in r))
+    except TypeError:
+        return sorted(items, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def sql_rows(root, sql):
-    return sorted((tuple(norm(x) for x in r) for r in duck(root).sql(sql).fetchall()), key=_key)
+    return _sorted(tuple(norm(x) for x in r) for r in duck(root).sql(sql).fetchall())
 
 
 def assert_same(df, root, sql):

@@ -1,25 +1,152 @@
+import json
+
+import pytest
 from helpers import assert_same, rows
+from pyspark.sql import functions as F
 
 from eventide.plans import payments as pp
+from eventide.sinks import keyed
+from eventide.sources import payments as P
+
+ORACLES = ["payment_totals", "payment_parse_lenient", "payment_quarantine", "payment_dedup_totals",
+           "payment_platform_share", "payment_late_messages", "payment_redeliveries", "payment_running_totals",
+           "payment_sliding_totals", "top2_payments_per_province", "top2_padded_per_province"]
+
+
+@pytest.mark.parametrize("name", ORACLES)
+def test_matches_sql(spark, sf001, name):
+    assert_same(getattr(pp, f"{name}_query")(spark, sf001), sf001, getattr(pp, f"{name.upper()}_SQL"))
+
+
+def msgs(spark, values):
+    return spark.createDataFrame(list(enumerate(values, 1)), "msg_offset long, value string")
+
+
+# Made-up messages covering each rejection reason and each field rule.
+MIXED = [
+    '{"createTime": "2024-03-04 00:00:00", "orderId": 1, "payAmount": 10.5, "payPlatform": 0, "provinceId": 0}',
+    '{"orderId": 2, "payAmount": 4.5, "provinceId": 0, "extra": true}',
+    '{"orderId": 3, "payAmount": "7", "provinceId": 1}',
+    '{"orderId": 4, "payAmount": 1.0, "provinceId": 9}',
+    '{"orderId": 5, "payAmount": 2.0',
+    "[]",
+    None,
+    '{"orderId": 8, "provinceId": 2}',
+    "",
+    '{"provinceId": 3000000000}',
+    '{"provinceId": 1.5}',
+    "{}",
+]
+
+
+def test_totals_literal(spark):
+    assert rows(pp.payment_totals(msgs(spark, MIXED))) == [("Beijing", 15.0), ("Hangzhou", None), (None, 1.0)]
+
+
+def test_quarantine_reasons(spark):
+    got = sorted(tuple(r) for r in P.quarantine(msgs(spark, MIXED)).select("msg_offset", "reason").collect())
+    assert got == [(3, "bad_type"), (5, "not_json"), (6, "not_object"), (7, "null"), (9, "not_json"),
+                   (10, "bad_type"), (11, "bad_type")]
+
+
+def test_lenient_nulls_bad_fields_and_drops_empty_objects(spark):
+    got = {r["msg_offset"]: r for r in P.lenient(msgs(spark, MIXED)).collect()}
+    assert set(got) == {1, 2, 3, 4, 8}
+    assert got[3]["payAmount"] is None and got[3]["provinceId"] == 1
+    assert got[1]["payAmount"] == 10.5 and got[1]["createTime"] == "2024-03-04 00:00:00"
+
+
+def test_strict_fails_naming_offset_and_writes_nothing(spark, tmp_path):
+    with pytest.raises(Exception, match="msg_offset 3"):
+        P.strict(msgs(spark, MIXED[:3])).collect()
+    out = tmp_path / "strict"
+    source = tmp_path / "src"
+    msgs(spark, MIXED).write.parquet(str(source))
+    with pytest.raises(Exception):
+        pp.run_payment_parse_strict(spark, str(source), str(out))
+    assert not (out / "_SUCCESS").exists()
+    assert not list(out.glob("*.parquet")) if out.exists() else True
+
+
+def test_strict_passes_clean_messages(spark):
+    assert len(rows(P.strict(msgs(spark, MIXED[:2])))) == 2
+
+
+def test_top2_edge_cases(spark):
+    def top(values):
+        df = spark.createDataFrame([(1, "k", v) for v in values], "msg_offset long, province string, payAmount double")
+        from eventide.operators import topk
+
+        return sorted((r["payAmount"] is None, r["payAmount"]) for r in topk.top_values(df, ["province"], "payAmount").collect())
+
+    assert top([7.0, 7.0, 3.0]) == [(False, 7.0), (False, 7.0)]
+    assert top([5.0, None]) == [(False, 5.0)]
+    assert top([None, None]) == [(True, None)]
+
+
+def test_top2_padded(spark):
+    from eventide.operators import topk
+
+    df = spark.createDataFrame([("a", 5.0), ("a", None), ("b", 1.0), ("b", 9.0), ("b", 4.0)], "province string, v double")
+    assert rows(topk.top_values_padded(df, ["province"], "v")) == [("a", 1, 5.0), ("a", 2, None), ("b", 1, 9.0), ("b", 2, 4.0)]
+
+
+def test_approx_within_bounds(spark, sf001):
+    exact = {r[0]: r[1] for r in pp.payment_dedup_totals_query(spark, sf001).select("province", "orders").collect()}
+    v = pp.with_province(P.valid(pp.load(spark, sf001)))
+    distinct = {r[0]: r[1] for r in v.groupBy("province").agg(F.count_distinct("orderId")).collect()}
+    for r in pp.payment_distinct_orders_approx_query(spark, sf001).collect():
+        want = distinct[r["province"]]
+        assert abs(r["distinct_orders"] - want) <= 0.05 * want
+    assert exact
+    amounts = {}
+    for r in v.filter(F.col("payAmount").isNotNull()).select("province", "payAmount").collect():
+        amounts.setdefault(r[0], []).append(r[1])
+    for r in pp.payment_amount_quantiles_approx_query(spark, sf001).collect():
+        xs = amounts[r["province"]]
+        for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            frac = sum(1 for x in xs if x <= r[col]) / len(xs)
+            assert abs(frac - q) <= 0.01 + 1.0 / len(xs)
+
+
+def test_feed_publish_round_trip(spark, sf001):
+    out = pp.payment_feed_publish_query(spark, sf001)
+    valid = {r["msg_offset"]: r for r in P.valid(pp.load(spark, sf001)).collect()}
+    got = out.collect()
+    assert len(got) == len(valid)
+    for r in got[:2000]:
+        assert r["key"] is None
+        body = json.loads(bytes(r["value"]).decode("utf-8"))
+        src = valid[r["msg_offset"]]
+        for f in P.FIELDS:
+            assert body.get(f) == src[f]
+
+
+def test_sliding_window_membership(spark):
+    # One made-up reading at 08:20:00 belongs to the windows starting 08:10, 08:15 and 08:20.
+    from eventide.operators import windows
+
+    df = spark.createDataFrame([(1, "2024-03-04 08:20:00")], "o long, s string").selectExpr(
+        "o", "to_timestamp(s) AS t")
+    starts = sorted(r["window_start"].strftime("%H:%M") for r in windows.sliding_windows(df, "t").collect())
+    assert starts == ["08:10", "08:15", "08:20"]
+
+
+def test_keyed_merge_replay_is_idempotent(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rule = keyed.replace_by_key(["k"])
+    b0 = spark.createDataFrame([("a", 1.0), (None, 2.0)], "k string, v double")
+    b1 = spark.createDataFrame([("a", 5.0), ("b", 3.0)], "k string, v double")
+    keyed.merge(spark, b0, path, 0, rule)
+    keyed.merge(spark, b1, path, 1, rule)
+    first = rows(keyed.read(spark, path))
+    keyed.merge(spark, b1, path, 1, rule)
+    assert rows(keyed.read(spark, path)) == first == [("a", 5.0), ("b", 3.0), (None, 2.0)]
+
 
+def test_udf_in_sql_rolls_up_to_totals(spark, sf001):
+    from eventide.plans import udfs
 
-def test_payment_totals_matches_sql(spark, sf001):
-    assert_same(pp.payment_totals_query(spark, sf001), sf001, pp.PAYMENT_TOTALS_SQL)
-
-
-def test_payment_totals_literal(spark):
-    # Made-up messages: valid, quoted amount, out-of-range province, truncated, not an object.
-    msgs = spark.createDataFrame(
-        [
-            (1, '{"createTime": "2024-03-04 00:00:00", "orderId": 1, "payAmount": 10.5, "payPlatform": 0, "provinceId": 0}'),
-            (2, '{"orderId": 2, "payAmount": 4.5, "provinceId": 0, "extra": true}'),
-            (3, '{"orderId": 3, "payAmount": "7", "provinceId": 1}'),
-            (4, '{"orderId": 4, "payAmount": 1.0, "provinceId": 9}'),
-            (5, '{"orderId": 5, "payAmount": 2.0'),
-            (6, "[]"),
-            (7, None),
-            (8, '{"orderId": 8, "provinceId": 2}'),
-        ],
-        "msg_offset long, value string",
-    )
-    assert rows(pp.payment_totals(msgs)) == [("Beijing", 15.0), ("Hangzhou", None), (None, 1.0)]
+    df = udfs.udf_in_sql_query(spark, sf001).join(P.valid(pp.load(spark, sf001)).select("msg_offset", "payAmount"), "msg_offset")
+    summed = df.groupBy("province").agg(pp.money_sum().alias("pay_amount"))
+    assert rows(summed) == rows(pp.payment_totals_query(spark, sf001))
