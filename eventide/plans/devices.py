@@ -209,7 +209,7 @@ SELECT ps_key, time_stamp, device_type, rd_json AS result_data, msg_offset FROM
 
 
 def run_latest_state_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                            trigger: dict | None = None) -> None:
+                            trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
     """Continuously merge device readings into the latest-state table keyed by ps_key.
 
     The merge keeps the newer row per key, so the final table does not depend
@@ -218,7 +218,7 @@ def run_latest_state_stream(spark: SparkSession, source: str, sink: str, checkpo
     from eventide.streaming import replay, sinks
 
     use_utc(spark)
-    stream = D.decode(replay.table_stream(spark, source))
+    stream = D.decode(replay.table_stream(spark, source, max_files_per_trigger))
     rows = stream.filter(F.col("ps_key").isNotNull() & F.col("time_stamp").isNotNull()).select(*LATEST_COLUMNS)
     q = sinks.upsert(rows, sink, ["ps_key"], checkpoint, output_mode="append",
                      rule=lambda cur, inc: newest_wins(cur, inc), trigger=trigger)

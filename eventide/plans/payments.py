@@ -427,7 +427,8 @@ def documents(totals: DataFrame) -> DataFrame:
 
 
 def run_payment_totals_stream(
-    spark: SparkSession, source: str, sink: str, quarantine_sink: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, source: str, sink: str, quarantine_sink: str, checkpoint: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Continuous roll-up: messages from ``source`` (Parquet files, read as a stream)
     update per-province documents in the keyed table ``sink``; malformed messages
@@ -436,7 +437,7 @@ def run_payment_totals_stream(
     from eventide.streaming import replay, sinks
 
     use_utc(spark)
-    stream = replay.table_stream(spark, source)
+    stream = replay.table_stream(spark, source, max_files_per_trigger)
     totals = documents(payment_totals(stream))
     q1 = sinks.upsert(totals, sink, ["doc_id"], f"{checkpoint}/totals", trigger=trigger)
     q2 = sinks.append_files(P.quarantine(stream), quarantine_sink, f"{checkpoint}/quarantine", trigger=trigger)
@@ -466,13 +467,14 @@ def top2_stream(stream: DataFrame) -> DataFrame:
     return out.select(province.alias("province"), "rank", F.col("value").alias("pay_amount"))
 
 
-def run_top2_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: dict | None = None) -> None:
+def run_top2_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: dict | None = None,
+                    max_files_per_trigger: int | None = None) -> None:
     """Continuously maintained top-2 amounts per province, upserted by (province, rank)."""
     from eventide.streaming import replay, sinks, state
 
     use_utc(spark)
     state.use_rocksdb(spark)
-    q = sinks.upsert(top2_stream(replay.table_stream(spark, source)), sink, ["province", "rank"], checkpoint,
+    q = sinks.upsert(top2_stream(replay.table_stream(spark, source, max_files_per_trigger)), sink, ["province", "rank"], checkpoint,
                      trigger=trigger)
     sinks.run_to_end(q)
 

@@ -94,14 +94,14 @@ def tree_evaluate_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_tree_score_stream(spark: SparkSession, source: str, model_path: str, sink: str, checkpoint: str,
-                          trigger: dict | None = None) -> None:
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
     """Score samples arriving as a stream with the saved model (loaded once per run);
     predictions are appended to ``sink`` exactly once across restarts."""
     from eventide.streaming import replay, sinks
 
     use_utc(spark)
     model = PipelineModel.load(model_path)
-    q = sinks.append_files(score(model, replay.table_stream(spark, source)), sink, checkpoint, trigger=trigger)
+    q = sinks.append_files(score(model, replay.table_stream(spark, source, max_files_per_trigger)), sink, checkpoint, trigger=trigger)
     sinks.run_to_end(q)
 
 

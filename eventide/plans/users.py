@@ -172,3 +172,35 @@ SELECT name, ws AS window_start, ws + INTERVAL 15 MINUTE AS window_end,
   COUNT(*) AS total
 FROM x WHERE wm IS NULL OR ws + INTERVAL 15 MINUTE > wm GROUP BY name, ws
 """
+
+
+# ---------------------------------------------------------------- continuous job
+
+
+def running_count_stream(stream: DataFrame) -> DataFrame:
+    """Streaming form of :func:`user_action_running_count`: one output per action.
+
+    Per-name counts live in keyed state; within a micro-batch a name's actions
+    are counted in action_id order, so the rows do not depend on batch boundaries
+    as long as actions arrive in action_id order.
+    """
+    from eventide.streaming.state import RunningCount
+
+    named = stream.filter(F.col("name").isNotNull()).select(
+        F.col("name").alias("group_key"), F.col("action_id").alias("seq")
+    )
+    out = named.groupBy("group_key").transformWithStateInPandas(
+        RunningCount(), outputStructType="seq long, group_key string, count long", outputMode="Append", timeMode="None"
+    )
+    return out.select(F.col("seq").alias("action_id"), F.col("group_key").alias("name"), "count")
+
+
+def run_running_count_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                             trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Continuously emit (action_id, name, count) for every action read from ``source``."""
+    from eventide.streaming import replay, sinks, state
+
+    use_utc(spark)
+    state.use_rocksdb(spark)
+    stream = replay.table_stream(spark, source, max_files_per_trigger)
+    sinks.run_to_end(sinks.append_files(running_count_stream(stream), sink, checkpoint, trigger=trigger))
