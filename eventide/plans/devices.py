@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import windows
+from eventide.operators.rows import spread
 from eventide.session import read_table, use_utc
 from eventide.sinks import keyed
 from eventide.sources import devices as D
@@ -22,7 +23,7 @@ SIZE, SLIDE = 900, 300
 
 def load(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "device_msg")
+    return spread(read_table(spark, root, "device_msg"))
 
 
 def device_parse_lenient_query(spark: SparkSession, root: str) -> DataFrame:

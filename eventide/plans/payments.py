@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.lookups import province_name
 from eventide.functions.times import utc_seconds
 from eventide.operators import ordered, topk, windows
+from eventide.operators.rows import spread
 from eventide.session import read_table, table_path, use_utc
 from eventide.sinks import keyed
 from eventide.sources import payments as P
@@ -23,7 +24,7 @@ MONEY = P.MONEY
 
 def load(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "payment_msg")
+    return spread(read_table(spark, root, "payment_msg"))
 
 
 def with_province(valid: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import json as J
 from eventide.functions.times import utc_millis
+from eventide.operators.rows import keep
 
 TEXT_FIELDS = ["device_name", "ps_key", "ps_id", "device_type", "result_code"]
 FIELDS = ["device_name", "ps_key", "ps_id", "result_data", "device_type", "result_code", "time_stamp"]
@@ -43,13 +44,13 @@ def decode(messages: DataFrame) -> DataFrame:
     cols = {n: _text(v, n) for n in TEXT_FIELDS}
     cols["result_data"] = _string_map(v, "result_data")
     cols["time_stamp"] = utc_millis(ts_text)
-    keep = [c for c in messages.columns if c != "value"]
-    decoded = staged.filter(J.is_object(v)).select(*keep, *[cols[n].alias(n) for n in FIELDS])
+    kept = [c for c in messages.columns if c != "value"]
+    decoded = staged.select(*kept, *[cols[n].alias(n) for n in FIELDS], J.is_object(v).alias("_is_object"))
     any_field = None
     for n in FIELDS:
         c = F.col(n).isNotNull()
         any_field = c if any_field is None else (any_field | c)
-    return decoded.filter(any_field)
+    return keep(decoded, F.col("_is_object") & any_field).drop("_is_object")
 
 
 def sorted_json(m: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
+from eventide.operators.rows import keep
 
 SCHEMA_DDL = "createTime STRING, orderId BIGINT, payAmount DOUBLE, payPlatform INT, provinceId INT"
 FIELDS = ["createTime", "orderId", "payAmount", "payPlatform", "provinceId"]
@@ -73,12 +74,12 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def valid(messages: DataFrame) -> DataFrame:
     """Well-formed messages only, with typed fields."""
-    return decode(messages).filter(F.col("reason").isNull()).drop("reason")
+    return keep(decode(messages), F.col("reason").isNull()).drop("reason")
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Malformed messages: msg_offset, reason, and the original text."""
-    return decode(messages).filter(F.col("reason").isNotNull()).select("msg_offset", "reason", "value")
+    return keep(decode(messages), F.col("reason").isNotNull()).select("msg_offset", "reason", "value")
 
 
 def lenient(messages: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def lenient(messages: DataFrame) -> DataFrame:
     for n in FIELDS:
         c = F.col(n).isNotNull()
         any_field = c if any_field is None else (any_field | c)
-    return d.filter(usable & any_field).select("msg_offset", *FIELDS)
+    return keep(d, usable & any_field).select("msg_offset", *FIELDS)
 
 
 def strict(messages: DataFrame) -> DataFrame:
@@ -108,4 +109,4 @@ def strict(messages: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("malformed payment message at msg_offset "),
                                F.col("msg_offset").cast("string"), F.lit(": "), F.col("reason"))),
     ).otherwise(F.lit(True))
-    return d.filter(guard).select("msg_offset", *FIELDS)
+    return keep(d, guard).select("msg_offset", *FIELDS)
