@@ -21,7 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BLOCK = "_blk"
+FANOUT = 1 << 16
+
+_AGG = {"sum": F.sum, "count": F.count, "max": F.max}
+# How per-block results combine across blocks.
+_COMBINE = {"sum": "sum", "count": "sum", "max": "max"}
 
 
 def offset_block(order_col: str, rows_per_block: int = 1 << 16) -> Column:
@@ -34,17 +38,21 @@ def time_block(ts_col: str, seconds: int = 3600) -> Column:
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def _attach(df: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join per-block values back to the rows of each (key, block)."""
-    right = blocks
-    for c in [*keys, _BLOCK]:
-        right = right.withColumnRenamed(c, f"_r_{c}")
-    cond = None
-    for c in [*keys, _BLOCK]:
-        e = df[c].eqNullSafe(right[f"_r_{c}"])
-        cond = e if cond is None else (cond & e)
-    joined = df.join(right, cond, "left")
-    return joined.drop(*[f"_r_{c}" for c in [*keys, _BLOCK]])
+def _names(level: int) -> dict[str, str]:
+    return {n: f"_{n}{level}" for n in ("key", "blk", "val", "in", "tot", "before")}
+
+
+def _keyed(df: DataFrame, keys: Sequence[str], name: str) -> tuple[DataFrame, list[str]]:
+    """Wrap the key columns in one struct column: structs compare NULL members as equal,
+    so a plain equi-join matches NULL keys and keeps the window's partitioning."""
+    if not keys:
+        return df, []
+    return df.withColumn(name, F.struct(*[F.col(k) for k in keys])), [name]
+
+
+def _attach(df: DataFrame, blocks: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Left-join per-block values back to the rows of each (key, block)."""
+    return df.join(blocks, list(cols), "left")
 
 
 def running(
@@ -56,44 +64,50 @@ def running(
     how: str,
     out: str,
     inclusive: bool = True,
+    levels: int = 2,
+    _level: int = 0,
 ) -> DataFrame:
     """Add ``out``: the ``how`` ('sum', 'count' or 'max') of ``value`` over the rows of the
     same key at or before this one (before it when ``inclusive`` is False).
 
     'sum' and 'max' are NULL while no non-null value has been seen; 'count' counts
-    non-null values and starts at 0.
+    non-null values and starts at 0.  ``levels`` = 2 scans the per-block
+    summaries in blocks of their own, so no task holds more than about
+    ``FANOUT`` block summaries whatever the table size.
     """
-    keys = list(keys)
-    staged = df.withColumn(_BLOCK, block).withColumn("_val", value)
+    if how not in _AGG:
+        raise ValueError(f"unknown running aggregate {how!r}")
+    n = _names(_level)
+    staged, keys = _keyed(df, list(keys), n["key"])
+    agg = _AGG[how]
+    staged = staged.withColumn(n["blk"], block).withColumn(n["val"], value)
     end = Window.currentRow if inclusive else -1
-    w_in = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    w_blk = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    if how == "sum":
-        in_block = F.sum("_val").over(w_in)
-        per_block = staged.groupBy(*keys, _BLOCK).agg(F.sum("_val").alias("_b"))
-        before = F.sum("_b").over(w_blk)
-    elif how == "count":
-        in_block = F.count("_val").over(w_in)
-        per_block = staged.groupBy(*keys, _BLOCK).agg(F.count("_val").alias("_b"))
-        before = F.sum("_b").over(w_blk)
-    elif how == "max":
-        in_block = F.max("_val").over(w_in)
-        per_block = staged.groupBy(*keys, _BLOCK).agg(F.max("_val").alias("_b"))
-        before = F.max("_b").over(w_blk)
+    part = Window.partitionBy(*keys, n["blk"]).orderBy(*order)
+    scanned = staged.withColumn(n["in"], agg(n["val"]).over(part.rowsBetween(Window.unboundedPreceding, end)))
+    scanned = scanned.withColumn(
+        n["tot"], agg(n["val"]).over(part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    )
+    per_block = scanned.groupBy(*keys, n["blk"]).agg(F.first(n["tot"]).alias(n["tot"]))
+    combine = _COMBINE[how]
+    if levels > 1:
+        prefix = running(
+            per_block, keys, [n["blk"]], F.floor(F.col(n["blk"]) / F.lit(FANOUT)).cast("long"),
+            F.col(n["tot"]), combine, n["before"], inclusive=False, levels=levels - 1, _level=_level + 1,
+        ).select(*keys, n["blk"], n["before"])
     else:
-        raise ValueError(f"unknown running aggregate {how!r}")
-    prefix = per_block.select(*keys, _BLOCK, before.alias("_before"))
-    scanned = staged.withColumn("_in", in_block)
-    joined = _attach(scanned, prefix, keys)
+        w_blk = Window.partitionBy(*keys).orderBy(n["blk"]).rowsBetween(Window.unboundedPreceding, -1)
+        prefix = per_block.select(*keys, n["blk"], _AGG[combine](n["tot"]).over(w_blk).alias(n["before"]))
+    joined = _attach(scanned, prefix, [*keys, n["blk"]])
+    before, inside = F.col(n["before"]), F.col(n["in"])
     if how == "sum":
-        result = F.when(
-            F.col("_before").isNull() & F.col("_in").isNull(), F.lit(None)
-        ).otherwise(F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0)))
+        result = F.when(before.isNull() & inside.isNull(), F.lit(None)).otherwise(
+            F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0))
+        )
     elif how == "count":
-        result = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
+        result = F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0))
     else:
-        result = F.greatest(F.col("_before"), F.col("_in"))
-    return joined.withColumn(out, result).drop(_BLOCK, "_val", "_in", "_before")
+        result = F.greatest(before, inside)
+    return joined.withColumn(out, result).drop(*keys, n["blk"], n["val"], n["in"], n["tot"], n["before"])
 
 
 def neighbour(
@@ -109,25 +123,24 @@ def neighbour(
 
     ``order`` must be a total order within each key (break ties with a unique id).
     """
-    keys = list(keys)
-    staged = df.withColumn(_BLOCK, block).withColumn("_val", value)
-    w_in = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    w_blk = Window.partitionBy(*keys).orderBy(_BLOCK)
-    order_struct = F.struct(*[F.col(c) for c in order])
+    if direction not in ("next", "previous"):
+        raise ValueError(f"unknown direction {direction!r}")
+    n = _names(9)
+    staged, keys = _keyed(df, list(keys), n["key"])
+    staged = staged.withColumn(n["blk"], block).withColumn(n["val"], value)
+    part = Window.partitionBy(*keys, n["blk"]).orderBy(*order)
+    full = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if direction == "next":
-        in_block = F.lead("_val").over(w_in)
-        edge = staged.groupBy(*keys, _BLOCK).agg(F.min_by("_val", order_struct).alias("_edge"))
-        across = F.lead("_edge").over(w_blk)
-        is_edge = F.lead(F.lit(1)).over(w_in).isNull()
-    elif direction == "previous":
-        in_block = F.lag("_val").over(w_in)
-        edge = staged.groupBy(*keys, _BLOCK).agg(F.max_by("_val", order_struct).alias("_edge"))
-        across = F.lag("_edge").over(w_blk)
-        is_edge = F.lag(F.lit(1)).over(w_in).isNull()
+        in_block, is_edge = F.lead(n["val"]).over(part), F.lead(F.lit(1)).over(part).isNull()
+        edge_val = F.first(n["val"]).over(full)
     else:
-        raise ValueError(f"unknown direction {direction!r}")
-    links = edge.select(*keys, _BLOCK, across.alias("_across"))
-    scanned = staged.withColumn("_in", in_block).withColumn("_is_edge", is_edge)
-    joined = _attach(scanned, links, keys)
-    result = F.when(F.col("_is_edge"), F.col("_across")).otherwise(F.col("_in"))
-    return joined.withColumn(out, result).drop(_BLOCK, "_val", "_in", "_across", "_is_edge")
+        in_block, is_edge = F.lag(n["val"]).over(part), F.lag(F.lit(1)).over(part).isNull()
+        edge_val = F.last(n["val"]).over(full)
+    scanned = staged.select("*", in_block.alias(n["in"]), is_edge.alias("_edge_row"), edge_val.alias(n["tot"]))
+    per_block = scanned.groupBy(*keys, n["blk"]).agg(F.first(n["tot"]).alias(n["tot"]))
+    w_blk = Window.partitionBy(*keys).orderBy(n["blk"])
+    across = (F.lead if direction == "next" else F.lag)(n["tot"]).over(w_blk)
+    links = per_block.select(*keys, n["blk"], across.alias(n["before"]))
+    joined = _attach(scanned, links, [*keys, n["blk"]])
+    result = F.when(F.col("_edge_row"), F.col(n["before"])).otherwise(F.col(n["in"]))
+    return joined.withColumn(out, result).drop(*keys, n["blk"], n["val"], n["in"], n["tot"], n["before"], "_edge_row")
