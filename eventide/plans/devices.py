@@ -224,3 +224,42 @@ def run_latest_state_stream(spark: SparkSession, source: str, sink: str, checkpo
     q = sinks.upsert(rows, sink, ["ps_key"], checkpoint, output_mode="append",
                      rule=lambda cur, inc: newest_wins(cur, inc), trigger=trigger)
     sinks.run_to_end(q)
+
+
+def windows_stream(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Streaming form of :func:`device_window_payloads` with Spark's event-time watermark.
+
+    Each (ps_key, window) is emitted once, when the watermark passes its end;
+    readings for windows already closed are dropped by the watermark.  The
+    inverter condition is applied inside the aggregate rather than as a filter,
+    so every reading advances event time and windows of quiet devices still close.
+    """
+    d = D.decode(stream).filter(F.col("time_stamp").isNotNull()).withWatermark("time_stamp", delay)
+    inverter = (F.col("device_type") == "1") & F.col("ps_key").isNotNull()
+    part = F.struct("time_stamp", "msg_offset", F.coalesce(D.sorted_json(F.col("result_data")), F.lit("")).alias("j"))
+    g = d.groupBy("ps_key", F.window("time_stamp", f"{SIZE} seconds", f"{SLIDE} seconds").alias("w")).agg(
+        F.collect_list(F.when(inverter, part)).alias("_parts"), F.count_if(inverter).alias("_n")
+    )
+    return g.filter(F.col("_n") > 0).select(
+        "ps_key", F.col("w.start").alias("start_time"), F.col("w.end").alias("end_time"),
+        F.array_join(F.transform(F.array_sort("_parts"), lambda x: x["j"]), "").alias("example_data"),
+    )
+
+
+def run_windows_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "0 seconds",
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Continuously append closed inverter windows read from ``source`` to ``sink``."""
+    from eventide.streaming import replay, sinks
+
+    use_utc(spark)
+    stream = replay.table_stream(spark, source, max_files_per_trigger)
+    sinks.run_to_end(sinks.append_files(windows_stream(stream, delay), sink, checkpoint, trigger=trigger))
+
+
+def device_window_payloads_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    """Windows the continuous job has closed and emitted after reading the whole table once."""
+    from eventide.session import run_dir, table_path
+
+    work = run_dir(spark, "device-windows-stream")
+    run_windows_stream(spark, table_path(root, "device_msg"), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")

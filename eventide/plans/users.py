@@ -204,3 +204,49 @@ def run_running_count_stream(spark: SparkSession, source: str, sink: str, checkp
     state.use_rocksdb(spark)
     stream = replay.table_stream(spark, source, max_files_per_trigger)
     sinks.run_to_end(sinks.append_files(running_count_stream(stream), sink, checkpoint, trigger=trigger))
+
+
+def idle_counts_stream(stream: DataFrame, gap_seconds: int = GAP_SECONDS, delay: str = "15 minutes") -> DataFrame:
+    """Streaming form of :func:`user_idle_counts` with per-user state and event-time timers.
+
+    ``delay`` bounds how far out of order actions may arrive; later ones are dropped by the watermark.
+    """
+    from eventide.streaming.state import IdleTimer
+
+    t = timed(stream).withWatermark("t", delay)
+    rows = t.select(F.col("name").alias("group_key"), F.col("t"),
+                    (F.unix_micros("t") / 1000).cast("long").alias("t_ms"), F.col("action_id").alias("seq"))
+    out = rows.groupBy("group_key").transformWithStateInPandas(
+        IdleTimer(gap_seconds * 1000), outputStructType="group_key string, count long, fire_time timestamp",
+        outputMode="Append", timeMode="EventTime",
+    )
+    return out.select(F.col("group_key").alias("name"), "count", "fire_time")
+
+
+def run_idle_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, gap_seconds: int = GAP_SECONDS,
+                           delay: str = "15 minutes", trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None) -> None:
+    """Continuously append (name, count, fire_time) idle events for actions read from ``source``."""
+    from eventide.streaming import replay, sinks, state
+
+    use_utc(spark)
+    state.use_rocksdb(spark)
+    stream = replay.table_stream(spark, source, max_files_per_trigger)
+    sinks.run_to_end(sinks.append_files(idle_counts_stream(stream, gap_seconds, delay), sink, checkpoint, trigger=trigger))
+
+
+def user_idle_counts_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    """Idle events the continuous job has emitted after reading the whole table once."""
+    from eventide.session import run_dir, table_path
+
+    work = run_dir(spark, "idle-stream")
+    run_idle_counts_stream(spark, table_path(root, "user_actions"), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def user_action_running_count_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    from eventide.session import run_dir, table_path
+
+    work = run_dir(spark, "running-count-stream")
+    run_running_count_stream(spark, table_path(root, "user_actions"), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")

@@ -69,3 +69,91 @@ class RunningCount(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class RunningSum(StatefulProcessor):
+    """Per key: one output per input row with the running sum of ``inc``, in (seq, pos) order.
+
+    Input rows: (group_key, seq, pos, inc).  Output: (seq, pos, group_key, total).
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", StructType([StructField("t", LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        base = self.total.get()[0] if self.total.exists() else 0
+        batch = pd.concat(list(rows)).sort_values(["seq", "pos"])
+        totals = batch["inc"].astype("int64").cumsum() + base
+        self.total.update((int(totals.iloc[-1]),))
+        yield pd.DataFrame({"seq": batch["seq"].to_numpy(), "pos": batch["pos"].to_numpy(),
+                            "group_key": key[0], "total": totals.to_numpy()})
+
+    def close(self) -> None:
+        pass
+
+
+class IdleTimer(StatefulProcessor):
+    """Emits (key, count, fire_time) each time a key stays idle for more than ``gap_ms``.
+
+    Input rows: (group_key, t_ms, seq).  Rows wait in a buffer until the
+    event-time watermark passes them and are then counted in (t, seq) order, so
+    rows that arrive out of order within the watermark delay are handled as if
+    they had arrived in order.  A gap between two counted rows is emitted when
+    the later row is counted; a gap after the last row is emitted by an
+    event-time timer once the watermark passes last + gap, and never twice.
+    The count is never reset.
+    """
+
+    def __init__(self, gap_ms: int) -> None:
+        self.gap_ms = gap_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.meta = handle.getValueState("meta", StructType([
+            StructField("count", LongType()), StructField("last", LongType()), StructField("emitted", LongType()),
+        ]))
+        self.buffer = handle.getListState("buffer", StructType([StructField("t", LongType()), StructField("seq", LongType())]))
+
+    def _advance(self, key, watermark: int) -> list:
+        count, last, emitted = self.meta.get() if self.meta.exists() else (0, None, 0)
+        pending = sorted(self.buffer.get()) if self.buffer.exists() else []
+        ready = [r for r in pending if r[0] <= watermark]
+        waiting = [r for r in pending if r[0] > watermark]
+        out = []
+        for t, _ in ready:
+            if last is not None and not emitted and t - last > self.gap_ms:
+                out.append((key[0], count, last + self.gap_ms))
+            count, last, emitted = count + 1, t, 0
+        if last is not None and not emitted and watermark >= last + self.gap_ms:
+            out.append((key[0], count, last + self.gap_ms))
+            emitted = 1
+        self.meta.update((count, last, emitted))
+        self.buffer.clear()
+        if waiting:
+            self.buffer.put(waiting)
+        if last is not None and not emitted:
+            self.handle.registerTimer(last + self.gap_ms)
+        return out
+
+    @staticmethod
+    def _frame(out) -> Iterator[pd.DataFrame]:
+        if out:
+            yield pd.DataFrame({
+                "group_key": pd.Series([o[0] for o in out], dtype=object),
+                "count": pd.Series([o[1] for o in out], dtype="int64"),
+                "fire_time": pd.to_datetime(pd.Series([o[2] for o in out], dtype="int64"), unit="ms", utc=True),
+            })
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows))
+        new = list(zip(batch["t_ms"].astype("int64").tolist(), batch["seq"].astype("int64").tolist()))
+        self.buffer.appendList(new)
+        for t in sorted({t for t, _ in new}):
+            self.handle.registerTimer(t)
+        yield from self._frame(self._advance(key, timerValues.getCurrentWatermarkInMs()))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._frame(self._advance(key, timerValues.getCurrentWatermarkInMs()))
+
+    def close(self) -> None:
+        pass

@@ -111,3 +111,49 @@ def test_running_count_stream_equals_batch(spark, sf001, tmp_path):
     stage(parts, src)
     users.run_running_count_stream(spark, src, out, chk, max_files_per_trigger=1)
     assert rows(spark.read.parquet(out)) == rows(users.user_action_running_count_query(spark, sf001))
+
+
+def test_idle_counts_stream_with_timers(spark, sf001, tmp_path):
+    parts = split_table(spark, sf001, "user_actions", "action_id", 4, str(tmp_path / "parts"))
+    src, out, chk = (str(tmp_path / n) for n in ["src", "idle", "chk"])
+    stage(parts, src)
+    # A made-up action far in the future moves the watermark past every pending gap.
+    base = spark.read.parquet(table_path(sf001, "user_actions"))
+    closing = spark.createDataFrame([(10**12, "2030-01-01 00:00:00", "zz-closing", "m", "click", 0)], base.schema)
+    closing.coalesce(1).write.parquet(str(tmp_path / "parts" / "last"))
+    stage([str(tmp_path / "parts" / "last")], src)
+    users.run_idle_counts_stream(spark, src, out, chk, max_files_per_trigger=1)
+    got = spark.read.parquet(out).filter("name <> 'zz-closing'")
+    assert rows(got) == rows(users.user_idle_counts_query(spark, sf001))
+
+
+def test_token_running_sums_stream(spark, sf001, tmp_path):
+    from eventide.plans import words
+
+    parts = split_table(spark, sf001, "token_rows", "row_id", 3, str(tmp_path / "parts"))
+    src, out, chk = (str(tmp_path / n) for n in ["src", "sums", "chk"])
+    stage(parts, src)
+    words.run_token_running_sums_stream(spark, src, out, chk, max_files_per_trigger=1)
+    assert rows(spark.read.parquet(out)) == rows(words.token_running_sums_query(spark, sf001))
+
+
+def test_device_windows_stream_one_message_per_batch(spark, tmp_path):
+    # Made-up readings, one per micro-batch; the third arrives late for two of its windows.
+    # Spark applies a new watermark to late rows one micro-batch after it moves, so an
+    # undecodable spacer message follows each reading.
+    def reading(ts, a):
+        return '{"ps_key": "k", "device_type": "1", "result_data": {"a": "%s"}, "time_stamp": "%s"}' % (a, ts)
+
+    spacer = "not json"
+    values = [reading("2024-03-04 08:20:00", 1), spacer, reading("2024-03-04 09:00:00", 2), spacer,
+              reading("2024-03-04 08:50:00", 3), spacer, reading("2024-03-04 10:00:00", 4), spacer]
+    src = tmp_path / "src"
+    for i, v in enumerate(values):
+        p = str(tmp_path / f"m{i}")
+        spark.createDataFrame([(i + 1, v)], "msg_offset long, value string").coalesce(1).write.parquet(p)
+        stage([p], str(src))
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    devices.run_windows_stream(spark, str(src), out, chk, max_files_per_trigger=1)
+    msgs = spark.createDataFrame(list(enumerate(values, 1)), "msg_offset long, value string")
+    closed_by_last = F.col("end_time") <= F.lit("2024-03-04 10:00:00").cast("timestamp")
+    assert rows(spark.read.parquet(out)) == rows(devices.device_window_payloads(msgs).filter(closed_by_last))
