@@ -160,13 +160,24 @@ def _py(v):
     return v.item() if hasattr(v, "item") else v
 
 
-def _partials(df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs: Sequence[str], retract_col: str | None):
+MAX_KEYS_IN_MEMORY = 100_000
+
+
+def _partials(df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs: Sequence[str], retract_col: str | None,
+              max_keys: int = MAX_KEYS_IN_MEMORY):
     keys, inputs = list(keys), list(inputs)
     key_fields = [df.schema[k] for k in keys]
     schema = StructType(key_fields + [StructField("_acc", BinaryType(), False)])
     cols = keys + inputs + ([retract_col] if retract_col else [])
 
+    def emit(states: dict) -> pd.DataFrame:
+        out = {k: [key[i] for key in states] for i, k in enumerate(keys)}
+        out["_acc"] = [pickle.dumps(s) for s in states.values()]
+        return pd.DataFrame(out, columns=[*keys, "_acc"])
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Partial accumulators are flushed whenever a partition holds too many keys;
+        # the merge step combines any number of partials per key.
         states: dict = {}
         for pdf in batches:
             for row in zip(*[pdf[c] for c in cols]):
@@ -180,10 +191,11 @@ def _partials(df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs: Sequ
                 else:
                     state = acc.accumulate(state, *values)
                 states[key] = state
+            if len(states) > max_keys:
+                yield emit(states)
+                states = {}
         if states:
-            out = {k: [key[i] for key in states] for i, k in enumerate(keys)}
-            out["_acc"] = [pickle.dumps(s) for s in states.values()]
-            yield pd.DataFrame(out, columns=[*keys, "_acc"])
+            yield emit(states)
 
     return df.select(*cols).mapInPandas(fold, schema)
 

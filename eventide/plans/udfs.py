@@ -234,3 +234,9 @@ def udf_in_sql_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 UDAF_COLUMN_MEAN_SQL = "SELECT name, AVG(value)::DOUBLE AS mean_value FROM weighted_changes WHERE kind = 'add' GROUP BY name"
+
+UDTF_TOKEN_ROWS_SQL = f"SELECT row_id, a, pos, token FROM ({words._TOKENS})"
+
+UDF_IN_SQL_SQL = f"""
+WITH d AS ({payments.VALID_PAYMENTS_SQL}) SELECT msg_offset, provinceId, province FROM d WHERE reason IS NULL
+"""

@@ -57,7 +57,7 @@ def test_range_lookup_is_an_equi_join(spark, sf001):
 def test_range_lookup_without_broadcast(spark):
     pts = spark.createDataFrame([(5,), (70000,), (200000,), (None,)], "p long")
     rng = spark.createDataFrame([(0, 10, "a"), (65536, 131071, "b"), (131072, 140000, "c")], "lo long, hi long, region string")
-    got = rows(R.lookup(pts, "p", rng, "lo", "hi", ["region"], broadcast_max_rows=0).select("p", "region"))
+    got = rows(R.lookup(pts, "p", rng, "lo", "hi", ["region"], broadcast_max_bytes=0).select("p", "region"))
     assert got == [(5, "a"), (70000, "b"), (200000, None), (None, None)]
 
 
@@ -72,6 +72,28 @@ def test_ip_range_check_finds_problems(spark):
     assert rows(cdn.ip_range_check(rng)) == [(1, "overlap", 2), (3, "inverted", None), (4, "text_mismatch", None)]
 
 
+def test_ip_range_check_pairs_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(3)
+    ranges = []
+    for i in range(300):
+        lo = rnd.randrange(0, 1 << 20)
+        hi = lo + rnd.choice([0, 5, 300, 70000, 200000])
+        ranges.append((i, lo, hi))
+    want = sorted((a[0], "overlap", b[0]) for a in ranges for b in ranges
+                  if a[0] < b[0] and a[1] <= b[2] and b[1] <= a[2])
+    df = spark.createDataFrame(
+        [(i, _dotted(lo), _dotted(hi), lo, hi, "r") for i, lo, hi in ranges],
+        "range_id long, ip_from string, ip_to string, ip_from_num long, ip_to_num long, region string")
+    got = sorted(tuple(r) for r in cdn.ip_range_check(df).collect())
+    assert got == want
+
+
+def _dotted(n):
+    return ".".join(str((n >> s) & 255) for s in (24, 16, 8, 0))
+
+
 def test_distinct_clients_within_bounds(spark, sf001):
     log, rng = cdn.load(spark, sf001)
     e = cdn.enrich(C.lenient(log), rng).withColumn("day", F.to_date("arrival_ts"))
