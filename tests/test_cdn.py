@@ -7,11 +7,11 @@ from eventide.operators import ranges as R
 from eventide.plans import cdn
 from eventide.sources import cdn as C
 
-ORACLES = ["cdn_parse_lenient", "cdn_quarantine", "cdn_log_enriched", "cdn_access_stats", "cdn_hourly_stats",
+SQL_CHECKED = ["cdn_parse_lenient", "cdn_quarantine", "cdn_log_enriched", "cdn_access_stats", "cdn_hourly_stats",
            "cdn_top_uris", "cdn_heavy_clients", "cdn_unknown_ip_report", "ip_range_check"]
 
 
-@pytest.mark.parametrize("name", ORACLES)
+@pytest.mark.parametrize("name", SQL_CHECKED)
 def test_matches_sql(spark, sf001, name):
     assert_same(getattr(cdn, f"{name}_query")(spark, sf001), sf001, getattr(cdn, f"{name.upper()}_SQL"))
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from eventide.plans import devices as Dv
 from eventide.sources import devices as D
 
-ORACLES = ["device_window_payloads", "device_window_stats", "device_late_readings"]
+SQL_CHECKED = ["device_window_payloads", "device_window_stats", "device_late_readings"]
 
 
-@pytest.mark.parametrize("name", ORACLES)
+@pytest.mark.parametrize("name", SQL_CHECKED)
 def test_matches_sql(spark, sf001, name):
     assert_same(getattr(Dv, f"{name}_query")(spark, sf001), sf001, getattr(Dv, f"{name.upper()}_SQL"))
 

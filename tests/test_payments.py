@@ -8,12 +8,12 @@ from eventide.plans import payments as pp
 from eventide.sinks import keyed
 from eventide.sources import payments as P
 
-ORACLES = ["payment_totals", "payment_parse_lenient", "payment_quarantine", "payment_dedup_totals",
+SQL_CHECKED = ["payment_totals", "payment_parse_lenient", "payment_quarantine", "payment_dedup_totals",
            "payment_platform_share", "payment_late_messages", "payment_redeliveries", "payment_running_totals",
            "payment_sliding_totals", "top2_payments_per_province", "top2_padded_per_province"]
 
 
-@pytest.mark.parametrize("name", ORACLES)
+@pytest.mark.parametrize("name", SQL_CHECKED)
 def test_matches_sql(spark, sf001, name):
     assert_same(getattr(pp, f"{name}_query")(spark, sf001), sf001, getattr(pp, f"{name.upper()}_SQL"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from eventide.plans import trees as T
 
 
-def test_reference_case(spark, tmp_path):
+def test_three_point_case(spark, tmp_path):
     samples = spark.createDataFrame(
         [(i, x, label) for i, (x, label) in enumerate([(0.1, 0), (0.2, 1), (0.3, 2)] * 3)],
         "sample_id long, x float, label int")

@@ -5,10 +5,10 @@ from helpers import assert_same, rows
 
 from eventide.plans import users as U
 
-ORACLES = ["user_action_running_count", "user_idle_counts", "user_sessions", "user_action_sliding_counts"]
+SQL_CHECKED = ["user_action_running_count", "user_idle_counts", "user_sessions", "user_action_sliding_counts"]
 
 
-@pytest.mark.parametrize("name", ORACLES)
+@pytest.mark.parametrize("name", SQL_CHECKED)
 def test_matches_sql(spark, sf001, name):
     assert_same(getattr(U, f"{name}_query")(spark, sf001), sf001, getattr(U, f"{name.upper()}_SQL"))
 

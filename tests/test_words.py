@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 from eventide.functions.strings import py_slice
 from eventide.plans import words as W
 
-ORACLES = ["word_count_file", "word_slices", "token_counts", "token_pairs_lateral", "token_pairs_lateral_left",
+SQL_CHECKED = ["word_count_file", "word_slices", "token_counts", "token_pairs_lateral", "token_pairs_lateral_left",
            "token_running_sums"]
 
 
-@pytest.mark.parametrize("name", ORACLES)
+@pytest.mark.parametrize("name", SQL_CHECKED)
 def test_matches_sql(spark, sf001, name):
     assert_same(getattr(W, f"{name}_query")(spark, sf001), sf001, getattr(W, f"{name.upper()}_SQL"))
 
 
 def test_slice_rules(spark):
-    df = spark.createDataFrame([("hello",), ("world",), ("flink",), ("stream",), (None,), ("",)], "w string")
+    df = spark.createDataFrame([("hello",), ("world",), ("plink",), ("stream",), (None,), ("",)], "w string")
     got = [r[0] for r in df.select(py_slice(F.col("w"), 1, 3)).collect()]
     assert got == ["el", "or", "li", "tr", None, ""]
     assert df.select(py_slice(F.col("w"), -3, 99)).first()[0] == "llo"
@@ -46,7 +46,7 @@ def test_lateral_pairs(spark):
 
 def test_word_count_file_round_trip(spark, tmp_path):
     # Made-up words with separators, quotes, spaces, empty strings and nulls.
-    words = ["flink", "pyflink", "flink", "a,b", "tab\there", ' q"uote', "trail ", "", "", None, "flink", "pyflink"]
+    words = ["plink", "pyplink", "plink", "a,b", "tab\there", ' q"uote', "trail ", "", "", None, "plink", "pyplink"]
     src = tmp_path / "words"
     from eventide.sinks import files
 
