@@ -270,6 +270,19 @@ def feed_messages(messages: DataFrame) -> DataFrame:
     return v.select("msg_offset", F.lit(None).cast("binary").alias("key"), F.encode(body, "UTF-8").alias("value"))
 
 
+def run_payment_feed_publish(spark: SparkSession, source: str, servers: str | None = None, topic: str | None = None,
+                             folder: str | None = None) -> None:
+    """Publish valid payments read from ``source`` to a Kafka topic, or to ``folder`` as a stand-in."""
+    from eventide.sinks import kafka
+
+    use_utc(spark)
+    out = feed_messages(spark.read.parquet(source)).select("key", "value")
+    if topic is not None:
+        kafka.publish(out, servers, topic)
+    else:
+        kafka.publish_to_folder(out, folder)
+
+
 def payment_feed_publish_query(spark: SparkSession, root: str) -> DataFrame:
     return feed_messages(load(spark, root))
 

@@ -150,3 +150,26 @@ def test_udf_in_sql_rolls_up_to_totals(spark, sf001):
     df = udfs.udf_in_sql_query(spark, sf001).join(P.valid(pp.load(spark, sf001)).select("msg_offset", "payAmount"), "msg_offset")
     summed = df.groupBy("province").agg(pp.money_sum().alias("pay_amount"))
     assert rows(summed) == rows(pp.payment_totals_query(spark, sf001))
+
+
+def test_kafka_records_map_to_messages(spark):
+    from eventide.sources import kafka
+
+    # Made-up records shaped like the Kafka source's rows.
+    records = spark.createDataFrame(
+        [(b"k", b'{"orderId": 1, "payAmount": 2.5, "provinceId": 3}', "t", 0, 41, None, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    msgs = kafka.messages(records)
+    assert msgs.columns == ["msg_offset", "arrival_ts", "value"]
+    assert rows(payments_of(msgs)) == [("Shenzhen", 2.5)]
+
+
+def payments_of(msgs):
+    return pp.payment_totals(msgs)
+
+
+def test_publish_to_folder_round_trip(spark, sf001, tmp_path):
+    pp.run_payment_feed_publish(spark, f"{sf001}/payment_msg.parquet", folder=str(tmp_path / "topic"))
+    back = spark.read.parquet(str(tmp_path / "topic"))
+    assert back.columns == ["key", "value"]
+    assert back.count() == P.valid(pp.load(spark, sf001)).count()
