@@ -65,11 +65,11 @@ def generate_payments(messages: DataFrame, n: int, seed: int = DEFAULT_SEED, sta
     if start_order_id is None or start_time is None:
         v = P.valid(messages)
         created = utc_seconds_or_t(F.regexp_replace(F.col("createTime"), "Z$", ""))
-        r = v.agg(F.max("orderId").alias("o"), F.max(created).alias("t")).first()
+        r = v.agg(F.max("orderId").alias("o"), F.date_format(F.max(created), _TS).alias("t")).first()
         start_order_id = r["o"] if start_order_id is None else start_order_id
-        start_time = r["t"].strftime("%Y-%m-%d %H:%M:%S") if start_time is None else start_time
+        start_time = r["t"] if start_time is None else start_time
     i = F.col("id")
-    start = F.unix_seconds(F.to_timestamp(F.lit(start_time), _TS))
+    start = F.unix_seconds(utc_seconds_or_t(F.lit(start_time)))
     created = F.date_format(F.timestamp_seconds(start + F.floor(i / F.lit(per_second))), _TS)
     rows = spark.range(n).select(
         (F.lit(start_order_id) + 1 + i).cast("long").alias("orderId"),
@@ -117,11 +117,11 @@ def generate_user_actions(actions: DataFrame, n: int, seed: int = DEFAULT_SEED,
         acc += float(p["weight"])
         bounds.append(acc)
     cum = F.array(*[F.lit(b) for b in bounds])
-    r = actions.agg(F.max("action_id").alias("m"), F.max(utc_seconds_or_t(F.col("ts"))).alias("t")).first()
+    r = actions.agg(F.max("action_id").alias("m"), F.max(F.unix_seconds(utc_seconds_or_t(F.col("ts")))).alias("t")).first()
     i = F.col("id")
     x = G.uniform(seed, i, "user") * F.lit(acc)
     who = F.least(F.size(F.filter(cum, lambda c: c <= x)), F.lit(users - 1))
-    start = F.lit(int(r["t"].timestamp()))
+    start = F.lit(int(r["t"]))
     return spark.range(n).select(
         (F.lit(int(r["m"])) + 1 + i).cast("long").alias("action_id"),
         F.date_format(F.timestamp_seconds(start + F.floor(i / F.lit(per_second))), _TS).alias("ts"),
