@@ -1,6 +1,5 @@
 import pytest
 from helpers import assert_same, rows
-from pyspark.sql import functions as F
 
 from eventide.functions import user
 from eventide.plans import payments, udfs, weights, words
