@@ -260,6 +260,24 @@ def top2_padded_per_province_query(spark: SparkSession, root: str) -> DataFrame:
     return top2_padded_per_province(load(spark, root))
 
 
+def payment_hourly_totals(messages: DataFrame, late_seconds: int = 60) -> DataFrame:
+    """Per province and UTC hour of creation time: payments, amount, and how many arrived late.
+
+    Messages whose createTime is not 'YYYY-MM-DD HH:MM:SS' are left out; late means
+    created more than ``late_seconds`` before arrival.
+    """
+    v = with_province(P.valid(messages)).withColumn("_created", utc_seconds(F.col("createTime")))
+    v = v.filter(F.col("_created").isNotNull())
+    late = F.unix_micros("arrival_ts") - F.unix_micros("_created") > F.lit(late_seconds * 1_000_000)
+    return v.groupBy("province", F.date_trunc("hour", F.col("_created")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("payments"), money_sum().alias("pay_amount"), F.count_if(late).alias("late_payments")
+    )
+
+
+def payment_hourly_totals_query(spark: SparkSession, root: str) -> DataFrame:
+    return payment_hourly_totals(load(spark, root))
+
+
 # ---------------------------------------------------------------- publishing
 
 
@@ -511,3 +529,14 @@ SELECT province, rn::INTEGER AS rank, payAmount AS pay_amount FROM r WHERE rn <=
 PAYMENT_TOTALS_STREAM_SQL = f"""
 SELECT COALESCE(province, 'n/a') AS doc_id, province, pay_amount FROM ({PAYMENT_TOTALS_SQL})
 """
+
+PAYMENT_HOURLY_TOTALS_SQL = f"""
+WITH d AS ({VALID_PAYMENTS_SQL}), v AS (
+  SELECT *, TRY_CAST(TRY_STRPTIME(createTime, '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) AS created
+  FROM d WHERE reason IS NULL AND regexp_full_match(createTime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+)
+SELECT province, date_trunc('hour', created) AS hour, COUNT(*) AS payments,
+  CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount,
+  COUNT(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(created) > 60000000) AS late_payments
+FROM v WHERE created IS NOT NULL GROUP BY province, date_trunc('hour', created)
+"""

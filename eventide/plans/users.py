@@ -121,6 +121,24 @@ def user_action_sliding_counts_query(spark: SparkSession, root: str) -> DataFram
     return user_action_sliding_counts(load(spark, root))
 
 
+def user_daily_activity(actions: DataFrame) -> DataFrame:
+    """Per UTC day: distinct active users, actions, clicks and rows flagged for deletion."""
+    t = timed(actions).withColumn("day", F.to_date("t"))
+    per_user = t.groupBy("day", "name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.lower(F.col("action")) == "click").alias("_clicks"),
+        F.count_if(F.col("is_delete") == 1).alias("_deletes"),
+    )
+    return per_user.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active_users"), F.sum("_n").alias("actions"),
+        F.sum("_clicks").alias("clicks"), F.sum("_deletes").alias("deletes"),
+    )
+
+
+def user_daily_activity_query(spark: SparkSession, root: str) -> DataFrame:
+    return user_daily_activity(load(spark, root))
+
+
 # ---------------------------------------------------------------- SQL over the same tables
 
 _TIMED_SQL = """
@@ -250,3 +268,10 @@ def user_action_running_count_stream_query(spark: SparkSession, root: str) -> Da
     work = run_dir(spark, "running-count-stream")
     run_running_count_stream(spark, table_path(root, "user_actions"), f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
+
+USER_DAILY_ACTIVITY_SQL = f"""
+WITH t AS ({_TIMED_SQL})
+SELECT CAST(t AS DATE) AS day, COUNT(DISTINCT name) AS active_users, COUNT(*) AS actions,
+  COUNT(*) FILTER (WHERE lower(action) = 'click') AS clicks, COUNT(*) FILTER (WHERE is_delete = 1) AS deletes
+FROM t GROUP BY CAST(t AS DATE)
+"""

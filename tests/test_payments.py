@@ -8,7 +8,7 @@ from eventide.plans import payments as pp
 from eventide.sinks import keyed
 from eventide.sources import payments as P
 
-SQL_CHECKED = ["payment_totals", "payment_parse_lenient", "payment_quarantine", "payment_dedup_totals",
+SQL_CHECKED = ["payment_hourly_totals", "payment_totals", "payment_parse_lenient", "payment_quarantine", "payment_dedup_totals",
            "payment_platform_share", "payment_late_messages", "payment_redeliveries", "payment_running_totals",
            "payment_sliding_totals", "top2_payments_per_province", "top2_padded_per_province"]
 

@@ -5,7 +5,7 @@ from helpers import assert_same, rows
 
 from eventide.plans import users as U
 
-SQL_CHECKED = ["user_action_running_count", "user_idle_counts", "user_sessions", "user_action_sliding_counts"]
+SQL_CHECKED = ["user_daily_activity", "user_action_running_count", "user_idle_counts", "user_sessions", "user_action_sliding_counts"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
