@@ -47,3 +47,15 @@ def test_running_count_literal(spark):
     df = actions(spark, [(at(0), "a", "click", 0), (at(1), "b", "click", 0), (at(2), "a", "click", 1), (at(3), None, "x", 0),
                          (at(4), "a ", "click", 0)])
     assert rows(U.user_action_running_count(df)) == [(1, "a", 1), (2, "b", 1), (3, "a", 2), (5, "a ", 1)]
+
+
+def test_keyed_running_count_of_a_sequence(spark):
+    from pyspark.sql import functions as F
+
+    from eventide.sources import generated
+
+    numbers = generated.sequence(spark, 1, 100)
+    out = U.running_count_by_key(numbers, F.pmod(F.col("n"), F.lit(4)).cast("int"), "n", rows_per_block=7)
+    got = {r["n"]: (r["key"], r["count"]) for r in out.collect()}
+    assert len(got) == 100
+    assert all(got[n] == (n % 4, (n - 1) // 4 + 1) for n in range(1, 101))
