@@ -104,17 +104,18 @@ def run_payment_quarantine(spark: SparkSession, source: str, sink: str) -> None:
 def payment_dedup_totals(messages: DataFrame) -> DataFrame:
     """Totals counting each orderId once: its valid message with the smallest offset.
 
-    One aggregation per orderId (min_by, partially aggregated before the shuffle)
-    replaces a window over all deliveries of an order.
+    One aggregation per orderId replaces a window over all deliveries of an
+    order; it keeps fixed-width buffers (``min_by`` per field, province resolved
+    afterwards) so Spark hash-aggregates and combines partially before the shuffle.
     """
-    v = with_province(P.valid(messages))
-    firsts = (
-        v.filter(F.col("orderId").isNotNull())
-        .groupBy("orderId")
-        .agg(F.min_by(F.struct("province", "payAmount"), F.col("msg_offset")).alias("m"))
-        .select("m.province", "m.payAmount")
+    v = P.valid(messages).select("msg_offset", "orderId", "payAmount", "provinceId")
+    # A message without an orderId is its own group: its offset joins the key.
+    solo = F.when(F.col("orderId").isNull(), F.col("msg_offset")).alias("_solo")
+    firsts = v.groupBy("orderId", solo).agg(
+        F.min_by("provinceId", "msg_offset").alias("provinceId"),
+        F.min_by("payAmount", "msg_offset").alias("payAmount"),
     )
-    kept = firsts.unionByName(v.filter(F.col("orderId").isNull()).select("province", "payAmount"))
+    kept = with_province(firsts)
     return kept.groupBy("province").agg(F.count(F.lit(1)).alias("orders"), money_sum().alias("pay_amount"))
 
 
