@@ -12,6 +12,10 @@ the hour of an event time) and the scan runs in two levels:
 then each row combines its block's prefix with its own in-block value.  A hot
 key spread over many blocks is spread over many tasks.  The block expression
 must be non-decreasing in the ordering within each key.
+
+Like any parallel prefix scan this takes two passes over the input (block
+summaries, then propagation), so an input that is expensive to derive is
+computed twice unless the caller materializes it first.
 """
 
 from __future__ import annotations

@@ -42,8 +42,12 @@ def device_readings_long_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contributions(messages: DataFrame, delay_seconds: int = 0) -> DataFrame:
-    """Decoded inverter readings with the watermark each one saw on arrival."""
-    d = D.decode(messages)
+    """Decoded inverter readings with the watermark each one saw on arrival.
+
+    Text fields count only when they are JSON strings: a numeric device_type or
+    ps_key is NULL here, so such a message never contributes.
+    """
+    d = D.decode(messages, numbers_as_text=False)
     timed = d.filter(F.col("time_stamp").isNotNull()).select(
         "msg_offset", "ps_key", "device_type", "result_data", "time_stamp"
     )
@@ -167,6 +171,7 @@ WITH d AS ({DEVICE_DECODED_SQL}), t AS (
   FROM d WHERE time_stamp IS NOT NULL
 )
 SELECT * FROM t WHERE device_type = '1' AND ps_key IS NOT NULL
+  AND json_type(value, '$.device_type') = 'VARCHAR' AND json_type(value, '$.ps_key') = 'VARCHAR'
 """
 
 _WINDOWED_SQL = f"""
@@ -234,7 +239,7 @@ def windows_stream(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
     inverter condition is applied inside the aggregate rather than as a filter,
     so every reading advances event time and windows of quiet devices still close.
     """
-    d = D.decode(stream).filter(F.col("time_stamp").isNotNull()).withWatermark("time_stamp", delay)
+    d = D.decode(stream, numbers_as_text=False).filter(F.col("time_stamp").isNotNull()).withWatermark("time_stamp", delay)
     inverter = (F.col("device_type") == "1") & F.col("ps_key").isNotNull()
     part = F.struct("time_stamp", "msg_offset", F.coalesce(D.sorted_json(F.col("result_data")), F.lit("")).alias("j"))
     g = d.groupBy("ps_key", F.window("time_stamp", f"{SIZE} seconds", f"{SLIDE} seconds").alias("w")).agg(

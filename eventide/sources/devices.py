@@ -21,10 +21,11 @@ TEXT_FIELDS = ["device_name", "ps_key", "ps_id", "device_type", "result_code"]
 FIELDS = ["device_name", "ps_key", "ps_id", "result_data", "device_type", "result_code", "time_stamp"]
 
 
-def _text(v: Column, name: str) -> Column:
+def _text(v: Column, name: str, numbers_as_text: bool = True) -> Column:
     raw = J.field(v, name)
     t = J.json_type(raw)
-    return F.when(J.is_string(t) | J.is_number(t), F.variant_get(raw, "$", "string"))
+    accepted = J.is_string(t) | J.is_number(t) if numbers_as_text else J.is_string(t)
+    return F.when(accepted, F.variant_get(raw, "$", "string"))
 
 
 def _string_map(v: Column, name: str) -> Column:
@@ -35,13 +36,17 @@ def _string_map(v: Column, name: str) -> Column:
     return F.when(J.is_object(raw) & all_strings, as_text)
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Decoded messages (msg_offset, arrival_ts and the seven fields); unusable ones dropped."""
+def decode(messages: DataFrame, numbers_as_text: bool = True) -> DataFrame:
+    """Decoded messages (msg_offset, arrival_ts and the seven fields); unusable ones dropped.
+
+    With ``numbers_as_text`` False a text field holding a JSON number is NULL
+    (the stricter reading the window jobs use).
+    """
     staged = messages.withColumn("_v", J.parse(F.col("value")))
     v = F.col("_v")
     ts_raw = J.field(v, "time_stamp")
     ts_text = F.when(J.is_string(J.json_type(ts_raw)), F.variant_get(ts_raw, "$", "string"))
-    cols = {n: _text(v, n) for n in TEXT_FIELDS}
+    cols = {n: _text(v, n, numbers_as_text) for n in TEXT_FIELDS}
     cols["result_data"] = _string_map(v, "result_data")
     cols["time_stamp"] = utc_millis(ts_text)
     kept = [c for c in messages.columns if c != "value"]

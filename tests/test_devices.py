@@ -64,3 +64,11 @@ def test_readings_long(spark):
     v = ['{"ps_key": "k", "result_data": {"a": "1.5", "b": "n/a", "c": ""}, "time_stamp": "2024-03-04 09:00:00"}']
     got = rows(Dv.device_readings_long(msgs(spark, v)).select("field", "raw", "reading"))
     assert got == [("a", "1.5", 1.5), ("b", "n/a", None), ("c", "", None)]
+
+
+def test_windows_need_string_fields(spark):
+    # Made-up readings: a numeric device_type does not mark an inverter in the window jobs.
+    v = ['{"ps_key": "k", "device_type": 1, "result_data": {"a": "1"}, "time_stamp": "2024-03-04 08:20:00"}',
+         '{"ps_key": 7, "device_type": "1", "result_data": {"a": "1"}, "time_stamp": "2024-03-04 08:20:00"}']
+    assert Dv.device_window_payloads(msgs(spark, v)).count() == 0
+    assert {r["ps_key"] for r in D.decode(msgs(spark, v)).collect()} == {"k", "7"}
