@@ -51,12 +51,14 @@ def user_action_running_count_query(spark: SparkSession, root: str) -> DataFrame
     return user_action_running_count(load(spark, root))
 
 
-def user_idle_counts(actions: DataFrame, gap_seconds: int = GAP_SECONDS, block_seconds: int = 3600) -> DataFrame:
+def user_idle_counts(actions: DataFrame, gap_seconds: int = GAP_SECONDS, block_seconds: int = 60) -> DataFrame:
     """A user's cumulative action count each time the user then stays idle for more than the gap.
 
     Emits (name, count, fire_time) for every action whose next action by the
     same name is more than ``gap_seconds`` later, or that has none; fire_time
-    is the action's time plus the gap.  Counts never reset.
+    is the action's time plus the gap.  Counts never reset.  Each user's actions
+    are scanned in ``block_seconds`` spans, which bounds what one task holds
+    even for a user with a large share of all actions.
     """
     t = timed(actions).select("action_id", "name", "t")
     block = ordered.time_block("t", block_seconds)
@@ -74,7 +76,7 @@ def user_idle_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return user_idle_counts(load(spark, root))
 
 
-def user_sessions(actions: DataFrame, gap_seconds: int = GAP_SECONDS, block_seconds: int = 3600) -> DataFrame:
+def user_sessions(actions: DataFrame, gap_seconds: int = GAP_SECONDS, block_seconds: int = 60) -> DataFrame:
     """Sessions per user: a new one starts at an action more than the gap after the previous one."""
     t = timed(actions).select("action_id", "name", "t", "action", "is_delete")
     block = ordered.time_block("t", block_seconds)

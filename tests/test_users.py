@@ -31,9 +31,11 @@ def test_idle_counts_literal(spark):
 
 
 def test_idle_counts_across_time_blocks(spark, sf001):
-    small = U.user_idle_counts(U.load(spark, sf001), block_seconds=60)
+    small = U.user_idle_counts(U.load(spark, sf001), block_seconds=7)
     assert_same(small, sf001, U.USER_IDLE_COUNTS_SQL)
-    assert_same(U.user_sessions(U.load(spark, sf001), block_seconds=60), sf001, U.USER_SESSIONS_SQL)
+    assert_same(U.user_sessions(U.load(spark, sf001), block_seconds=7), sf001, U.USER_SESSIONS_SQL)
+    big = U.user_idle_counts(U.load(spark, sf001), block_seconds=86400)
+    assert_same(big, sf001, U.USER_IDLE_COUNTS_SQL)
 
 
 def test_sessions_literal(spark):
