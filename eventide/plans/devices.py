@@ -183,13 +183,13 @@ SELECT * FROM x WHERE wm IS NULL OR ws + INTERVAL 15 MINUTE > wm
 """
 
 DEVICE_WINDOW_STATS_SQL = f"""
-SELECT ps_key, ws AS start_time, ws + INTERVAL 15 MINUTE AS end_time, COUNT(*) AS readings,
+SELECT ps_key, ws::TIMESTAMP AS start_time, (ws + INTERVAL 15 MINUTE)::TIMESTAMP AS end_time, COUNT(*) AS readings,
   AVG(CAST(a AS DECIMAL(30,10)))::DOUBLE AS mean_a
 FROM ({_WINDOWED_SQL}) GROUP BY ps_key, ws
 """
 
 DEVICE_WINDOW_PAYLOADS_SQL = f"""
-SELECT ps_key, ws AS start_time, ws + INTERVAL 15 MINUTE AS end_time,
+SELECT ps_key, ws::TIMESTAMP AS start_time, (ws + INTERVAL 15 MINUTE)::TIMESTAMP AS end_time,
   string_agg(COALESCE(rd_json, ''), '' ORDER BY time_stamp, msg_offset) AS example_data
 FROM ({_WINDOWED_SQL}) GROUP BY ps_key, ws
 """
@@ -202,7 +202,7 @@ WITH c AS ({_CONTRIB_SQL}), x AS (
           + INTERVAL 15 MINUTE <= wm) AS dropped
   FROM c
 )
-SELECT msg_offset, ps_key, time_stamp, wm AS watermark, dropped::INTEGER AS windows_dropped FROM x WHERE dropped >= 1
+SELECT msg_offset, ps_key, time_stamp::TIMESTAMP AS time_stamp, wm::TIMESTAMP AS watermark, dropped::INTEGER AS windows_dropped FROM x WHERE dropped >= 1
 """
 
 DEVICE_LATEST_STATE_SQL = f"""
@@ -210,7 +210,7 @@ WITH d AS ({DEVICE_DECODED_SQL}), r AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY ps_key ORDER BY time_stamp DESC, msg_offset DESC) AS rn
   FROM d WHERE ps_key IS NOT NULL AND time_stamp IS NOT NULL
 )
-SELECT ps_key, time_stamp, device_type, rd_json AS result_data, msg_offset FROM r WHERE rn = 1
+SELECT ps_key, time_stamp::TIMESTAMP AS time_stamp, device_type, rd_json AS result_data, msg_offset FROM r WHERE rn = 1
 """
 
 

@@ -426,7 +426,7 @@ WITH d AS ({VALID_PAYMENTS_SQL}), u AS (
   SELECT w.*, to_timestamp((FLOOR(epoch(et) / 300) * 300 - k * 300)::DOUBLE) AS window_start
   FROM w, range(0, 3) r(k)
 )
-SELECT province, window_start, window_start + INTERVAL 15 MINUTE AS window_end, COUNT(*) AS payments,
+SELECT province, window_start::TIMESTAMP AS window_start, (window_start + INTERVAL 15 MINUTE)::TIMESTAMP AS window_end, COUNT(*) AS payments,
   CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
 FROM x WHERE wm IS NULL OR window_start + INTERVAL 15 MINUTE > wm
 GROUP BY province, window_start
@@ -536,7 +536,7 @@ WITH d AS ({VALID_PAYMENTS_SQL}), v AS (
   SELECT *, TRY_CAST(TRY_STRPTIME(createTime, '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) AS created
   FROM d WHERE reason IS NULL AND regexp_full_match(createTime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
 )
-SELECT province, date_trunc('hour', created) AS hour, COUNT(*) AS payments,
+SELECT province, date_trunc('hour', created)::TIMESTAMP AS hour, COUNT(*) AS payments,
   CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount,
   COUNT(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(created) > 60000000) AS late_payments
 FROM v WHERE created IS NOT NULL GROUP BY province, date_trunc('hour', created)

@@ -162,7 +162,7 @@ WITH t AS ({_TIMED_SQL}), r AS (
     LEAD(t) OVER (PARTITION BY name ORDER BY t, action_id) AS next_t
   FROM t
 )
-SELECT name, count, t + INTERVAL 60 SECOND AS fire_time FROM r
+SELECT name, count, (t + INTERVAL 60 SECOND)::TIMESTAMP AS fire_time FROM r
 WHERE next_t IS NULL OR epoch_us(next_t) - epoch_us(t) > 60000000
 """
 
@@ -174,7 +174,7 @@ WITH t AS ({_TIMED_SQL}), p AS (
     OVER (PARTITION BY name ORDER BY t, action_id ROWS UNBOUNDED PRECEDING) AS sid
   FROM p
 )
-SELECT name, MIN(t) AS session_start, MAX(t) + INTERVAL 60 SECOND AS session_end, COUNT(*) AS actions,
+SELECT name, MIN(t)::TIMESTAMP AS session_start, (MAX(t) + INTERVAL 60 SECOND)::TIMESTAMP AS session_end, COUNT(*) AS actions,
   COUNT(*) FILTER (WHERE lower(action) = 'click') AS clicks, COUNT(*) FILTER (WHERE is_delete = 1) AS deletes
 FROM s GROUP BY name, sid
 """
@@ -187,7 +187,7 @@ WITH t AS ({_TIMED_SQL}), w AS (
   SELECT w.*, to_timestamp((FLOOR(epoch(t) / 300) * 300 - k * 300)::DOUBLE) AS ws
   FROM w, range(0, 3) r(k) WHERE is_delete IS NULL OR is_delete <> 1
 )
-SELECT name, ws AS window_start, ws + INTERVAL 15 MINUTE AS window_end,
+SELECT name, ws::TIMESTAMP AS window_start, (ws + INTERVAL 15 MINUTE)::TIMESTAMP AS window_end,
   COUNT(*) FILTER (WHERE lower(action) = 'click') AS clicks, COUNT(*) FILTER (WHERE lower(action) = 'scroll') AS scrolls,
   COUNT(*) AS total
 FROM x WHERE wm IS NULL OR ws + INTERVAL 15 MINUTE > wm GROUP BY name, ws
