@@ -101,3 +101,28 @@ def test_distinct_clients_within_bounds(spark, sf001):
     for r in cdn.cdn_distinct_clients_approx_query(spark, sf001).collect():
         want = exact[(r["province"], r["day"])]
         assert abs(r["clients"] - want) <= 0.05 * want
+
+
+def test_decoder_matches_python_csv_on_random_records(spark):
+    import csv
+    import io
+    import random
+
+    rnd = random.Random(5)
+    alphabet = ["a", "b", "1", "-", ",", '"', " ", "/", "?", "=", "é"]
+
+    def field():
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6)))
+
+    values, expected = [], {}
+    for i in range(400):
+        fields = [field() for _ in range(5)]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        values.append((i, buf.getvalue()))
+        expected[i] = fields
+    df = spark.createDataFrame(values, "msg_offset long, value string")
+    got = {r["msg_offset"]: r for r in C.decode(df).collect()}
+    for i, fields in expected.items():
+        r = got[i]
+        assert [r[f"_t_{n}"] for n in C.FIELDS] == fields, values[i]
