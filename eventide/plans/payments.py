@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.lookups import province_name
 from eventide.functions.times import utc_seconds
 from eventide.operators import ordered, topk, windows
-from eventide.operators.rows import spread
+from eventide.operators.rows import keep, spread
 from eventide.session import read_table, table_path, use_utc
 from eventide.sinks import keyed
 from eventide.sources import payments as P
@@ -453,10 +453,29 @@ LEFT JOIN r ON r.province IS NOT DISTINCT FROM g.province AND r.rn = s.rank
 
 
 def documents(totals: DataFrame) -> DataFrame:
-    """Totals as index documents: doc_id (keys joined by '$', NULL as 'n/a') and a JSON body."""
+    """Totals as index documents: doc_id (keys joined by '$', NULL as 'n/a') and a JSON body.
+
+    Columns beyond province and pay_amount (running sums kept with the document) pass through.
+    """
     doc_id = F.concat_ws("$", F.coalesce(F.col("province").cast("string"), F.lit("n/a")))
     body = F.to_json(F.struct("province", "pay_amount"), {"ignoreNullFields": "false"})
-    return totals.select(doc_id.alias("doc_id"), "province", "pay_amount", body.alias("body"))
+    extra = [c for c in totals.columns if c not in ("province", "pay_amount")]
+    return totals.select(doc_id.alias("doc_id"), "province", "pay_amount", body.alias("body"), *extra)
+
+
+def _partial_totals(valid: DataFrame) -> DataFrame:
+    """Per-batch partial totals per province: exact decimal sum and how many amounts it holds."""
+    return with_province(valid).groupBy("province").agg(
+        F.sum(F.col("payAmount").cast(MONEY)).alias("_sum"), F.count("payAmount").alias("_amounts")
+    )
+
+
+def _add_totals(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge rule for the document table: add a batch's partial totals to the stored ones."""
+    both = current.select("province", "_sum", "_amounts").unionByName(incoming.select("province", "_sum", "_amounts"))
+    totals = both.groupBy("province").agg(F.sum("_sum").alias("_sum"), F.sum("_amounts").alias("_amounts"))
+    amount = F.when(F.col("_amounts") > 0, F.col("_sum").cast("double"))
+    return documents(totals.select("province", amount.alias("pay_amount"), "_sum", "_amounts"))
 
 
 def run_payment_totals_stream(
@@ -465,16 +484,38 @@ def run_payment_totals_stream(
 ) -> None:
     """Continuous roll-up: messages from ``source`` (Parquet files, read as a stream)
     update per-province documents in the keyed table ``sink``; malformed messages
-    are appended to ``quarantine_sink``.  Restarting from ``checkpoint`` resumes
-    without losing or double-counting a message."""
-    from eventide.streaming import replay, sinks
+    go to ``quarantine_sink``.  Restarting from ``checkpoint`` resumes without
+    losing or double-counting a message.
+
+    Each micro-batch is decoded once: its malformed messages are written to
+    ``quarantine_sink/batch=<id>`` and its partial totals (exact decimal sums) are
+    added to the previous version of the document table.  The table is the
+    state: version ``id`` is computed from version ``id - 1`` and batch ``id``, so a
+    replayed batch rewrites the same files.
+    """
+    from eventide.streaming import replay
 
     use_utc(spark)
     stream = replay.table_stream(spark, source, max_files_per_trigger)
-    totals = documents(payment_totals(stream))
-    q1 = sinks.upsert(totals, sink, ["doc_id"], f"{checkpoint}/totals", trigger=trigger)
-    q2 = sinks.append_files(P.quarantine(stream), quarantine_sink, f"{checkpoint}/quarantine", trigger=trigger)
-    sinks.run_to_end(q1, q2)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = P.decode(batch).persist()
+        try:
+            bad = keep(decoded, F.col("reason").isNotNull()).select("msg_offset", "reason", "value")
+            bad.write.mode("overwrite").parquet(f"{quarantine_sink.rstrip('/')}/batch={batch_id}")
+            valid = keep(decoded, F.col("reason").isNull())
+            partial = _partial_totals(valid).select(
+                "province", F.lit(None).cast("double").alias("pay_amount"), "_sum", "_amounts"
+            )
+            keyed.merge(spark, documents(partial), sink, batch_id, _add_totals)
+        finally:
+            decoded.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    q = writer.trigger(**(trigger or {"availableNow": True})).start()
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
 
 
 def payment_totals_stream_query(spark: SparkSession, root: str) -> DataFrame:
