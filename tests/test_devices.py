@@ -72,3 +72,59 @@ def test_windows_need_string_fields(spark):
          '{"ps_key": 7, "device_type": "1", "result_data": {"a": "1"}, "time_stamp": "2024-03-04 08:20:00"}']
     assert Dv.device_window_payloads(msgs(spark, v)).count() == 0
     assert {r["ps_key"] for r in D.decode(msgs(spark, v)).collect()} == {"k", "7"}
+
+
+def _expected_decode(value):
+    """Brute-force reading of one message by the lenient rules, with Python's json module."""
+    import datetime as dt
+    import json
+    import re
+
+    if value is None:
+        return None
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+
+    def text(v):
+        if isinstance(v, bool) or v is None:
+            return None
+        if isinstance(v, str):
+            return v
+        if isinstance(v, int):
+            return str(v)
+        return None
+
+    rd = obj.get("result_data")
+    rd = rd if isinstance(rd, dict) and all(isinstance(x, str) for x in rd.values()) else None
+    ts = obj.get("time_stamp")
+    stamp = None
+    if isinstance(ts, str) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?", ts):
+        base, _, frac = ts.partition(".")
+        try:
+            stamp = dt.datetime.strptime(base, "%Y-%m-%d %H:%M:%S").replace(
+                microsecond=int((frac + "000")[:3]) * 1000 if frac else 0)
+        except ValueError:
+            stamp = None
+    fields = {n: text(obj.get(n)) for n in ["device_name", "ps_key", "ps_id", "device_type", "result_code"]}
+    fields["result_data"], fields["time_stamp"] = rd, stamp
+    return fields if any(v is not None for v in fields.values()) else None
+
+
+def test_decode_matches_python_json_on_every_message(spark, sf001):
+    raw = Dv.load(spark, sf001).select("msg_offset", "value").collect()
+    got = {r["msg_offset"]: r for r in D.decode(Dv.load(spark, sf001)).collect()}
+    for r in raw:
+        want = _expected_decode(r["value"])
+        if want is None:
+            assert r["msg_offset"] not in got
+            continue
+        g = got[r["msg_offset"]]
+        for name, v in want.items():
+            have = g[name]
+            if name == "time_stamp" and have is not None:
+                have = have.replace(tzinfo=None)
+            assert have == v, (r["value"], name, have, v)

@@ -26,3 +26,13 @@ def test_quality_and_reload(spark, sf001, tmp_path):
     assert sorted(trained.collect()) == sorted(again.collect())
     conf = T.confusion(PipelineModel.load(path), samples)
     assert sum(r["samples"] for r in conf.collect()) == n
+
+
+def test_held_out_accuracy(spark, sf001):
+    samples = T.training_rows(T.load(spark, sf001))
+    train = samples.filter(F.col("sample_id") % 2 == 0)
+    test = samples.filter(F.col("sample_id") % 2 == 1)
+    model = T.fit(train)
+    scored = T.score(model, test).join(test.select("sample_id", "label"), "sample_id")
+    n = scored.count()
+    assert n > 0 and scored.filter(F.col("prediction") == F.col("label")).count() >= 0.95 * n
