@@ -16,6 +16,7 @@ from eventide.sources import payments as P
 
 DEFAULT_SEED = 42
 _TS = "yyyy-MM-dd HH:mm:ss"
+EPOCH = "1970-01-01 00:00:00"
 
 
 def generated_rows(spark: SparkSession, token_rows: DataFrame, n: int, seed: int = DEFAULT_SEED,
@@ -24,8 +25,8 @@ def generated_rows(spark: SparkSession, token_rows: DataFrame, n: int, seed: int
     """``n`` rows shaped like token_rows; lo and hi default to the range of its non-null a."""
     if lo is None or hi is None:
         r = token_rows.agg(F.min("a").alias("lo"), F.max("a").alias("hi")).first()
-        lo = r["lo"] if lo is None else lo
-        hi = r["hi"] if hi is None else hi
+        lo = (r["lo"] if r["lo"] is not None else 0) if lo is None else lo
+        hi = (r["hi"] if r["hi"] is not None else lo) if hi is None else hi
     return G.rows(spark, n, seed, int(lo), int(hi), length, alphabet)
 
 
@@ -66,8 +67,9 @@ def generate_payments(messages: DataFrame, n: int, seed: int = DEFAULT_SEED, sta
         v = P.valid(messages)
         created = utc_seconds_or_t(F.regexp_replace(F.col("createTime"), "Z$", ""))
         r = v.agg(F.max("orderId").alias("o"), F.date_format(F.max(created), _TS).alias("t")).first()
-        start_order_id = r["o"] if start_order_id is None else start_order_id
-        start_time = r["t"] if start_time is None else start_time
+        # With no accepted message to continue, ids start at 1 and times at the epoch.
+        start_order_id = (r["o"] if r["o"] is not None else 0) if start_order_id is None else start_order_id
+        start_time = (r["t"] if r["t"] is not None else EPOCH) if start_time is None else start_time
     i = F.col("id")
     start = F.unix_seconds(utc_seconds_or_t(F.lit(start_time)))
     created = F.date_format(F.timestamp_seconds(start + F.floor(i / F.lit(per_second))), _TS)
@@ -121,9 +123,10 @@ def generate_user_actions(actions: DataFrame, n: int, seed: int = DEFAULT_SEED,
     i = F.col("id")
     x = G.uniform(seed, i, "user") * F.lit(acc)
     who = F.least(F.size(F.filter(cum, lambda c: c <= x)), F.lit(users - 1))
-    start = F.lit(int(r["t"]))
+    start = F.lit(int(r["t"]) if r["t"] is not None else 0)
+    last_id = int(r["m"]) if r["m"] is not None else 0
     return spark.range(n).select(
-        (F.lit(int(r["m"])) + 1 + i).cast("long").alias("action_id"),
+        (F.lit(last_id) + 1 + i).cast("long").alias("action_id"),
         F.date_format(F.timestamp_seconds(start + F.floor(i / F.lit(per_second))), _TS).alias("ts"),
         F.get(names, who).alias("name"),
         F.get(sexes, who).alias("sex"),

@@ -45,3 +45,14 @@ def test_user_actions_shares(spark, sf001):
     st = gen.agg(F.avg((F.col("action") == "click").cast("double")), F.avg("is_delete")).first()
     assert abs(st[0] - 0.9) <= 0.01 and abs(st[1] - 0.1) <= 0.01
     assert gen.agg(F.min("action_id")).first()[0] == base.agg(F.max("action_id")).first()[0] + 1
+
+
+def test_generators_without_usable_source_rows(spark):
+    # Made-up source tables with nothing to continue from.
+    msgs = spark.createDataFrame([(1, None, "not json")], "msg_offset long, arrival_ts timestamp, value string")
+    got = Gn.generate_payments(msgs, 3).collect()
+    assert [r["orderId"] for r in got] == [1, 2, 3] and all(r["createTime"].startswith("1970-01-01") for r in got)
+    actions = spark.createDataFrame([], "action_id long, ts string, name string, sex string, action string, is_delete int")
+    assert [r["action_id"] for r in Gn.generate_user_actions(actions, 2).collect()] == [1, 2]
+    tokens = spark.createDataFrame([(1, None, "x")], "row_id long, a int, b string")
+    assert all(r["a"] == 0 for r in Gn.generated_rows(spark, tokens, 5).collect())
