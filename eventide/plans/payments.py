@@ -43,7 +43,7 @@ def approx_distinct(col: str, lg_k: int = 14):
 
 def money_sum(col: str = "payAmount"):
     """Exact decimal sum of a DOUBLE column, returned as DOUBLE (NULL when all are NULL)."""
-    return F.sum(F.col(col).cast(MONEY)).cast("double")
+    return F.sum(F.col(col).try_cast(MONEY)).cast("double")
 
 
 # ---------------------------------------------------------------- roll-ups
@@ -131,7 +131,7 @@ def payment_platform_share(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payments"),
         F.count_if(p1).alias("platform1"),
         F.count("payPlatform").alias("_known"),
-        F.sum(F.when(p1, F.col("payAmount").cast(MONEY))).cast("double").alias("platform1_amount"),
+        F.sum(F.when(p1, F.col("payAmount").try_cast(MONEY))).cast("double").alias("platform1_amount"),
     )
     share = F.try_divide(F.col("platform1").cast("double"), F.col("_known").cast("double"))
     return agg.select("province", "payments", "platform1", share.alias("platform1_share"), "platform1_amount")
@@ -209,7 +209,7 @@ def payment_running_totals(messages: DataFrame, rows_per_block: int = 1 << 16) -
     v = with_province(P.valid(messages)).select("msg_offset", "province", "payAmount")
     out = ordered.running(
         v, ["province"], ["msg_offset"], ordered.offset_block("msg_offset", rows_per_block),
-        F.col("payAmount").cast(MONEY), "sum", "running_total",
+        F.col("payAmount").try_cast(MONEY), "sum", "running_total",
     )
     return out.select("msg_offset", "province", F.col("running_total").cast("double").alias("running_total"))
 
@@ -352,7 +352,7 @@ FROM f
 
 PAYMENT_TOTALS_SQL = f"""
 WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL)
-SELECT province, CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
+SELECT province, CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
 FROM v GROUP BY province
 """
 
@@ -377,7 +377,7 @@ k AS (
   ) WHERE rn = 1
   UNION ALL SELECT *, 1 AS rn FROM v WHERE orderId IS NULL
 )
-SELECT province, COUNT(*) AS orders, CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
+SELECT province, COUNT(*) AS orders, CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
 FROM k GROUP BY province
 """
 
@@ -387,7 +387,7 @@ SELECT province, COUNT(*) AS payments,
   COUNT(*) FILTER (WHERE payPlatform = 1) AS platform1,
   CASE WHEN COUNT(payPlatform) = 0 THEN NULL
        ELSE (COUNT(*) FILTER (WHERE payPlatform = 1))::DOUBLE / COUNT(payPlatform) END AS platform1_share,
-  CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) FILTER (WHERE payPlatform = 1) AS DOUBLE) AS platform1_amount
+  CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) FILTER (WHERE payPlatform = 1) AS DOUBLE) AS platform1_amount
 FROM v GROUP BY province
 """
 
@@ -410,7 +410,7 @@ FROM v GROUP BY orderId HAVING COUNT(*) >= 2
 PAYMENT_RUNNING_TOTALS_SQL = f"""
 WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL)
 SELECT msg_offset, province,
-  CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) OVER (PARTITION BY province ORDER BY msg_offset
+  CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) OVER (PARTITION BY province ORDER BY msg_offset
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_total
 FROM v
 """
@@ -427,7 +427,7 @@ WITH d AS ({VALID_PAYMENTS_SQL}), u AS (
   FROM w, range(0, 3) r(k)
 )
 SELECT province, window_start::TIMESTAMP AS window_start, (window_start + INTERVAL 15 MINUTE)::TIMESTAMP AS window_end, COUNT(*) AS payments,
-  CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
+  CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
 FROM x WHERE wm IS NULL OR window_start + INTERVAL 15 MINUTE > wm
 GROUP BY province, window_start
 """
@@ -466,7 +466,7 @@ def documents(totals: DataFrame) -> DataFrame:
 def _partial_totals(valid: DataFrame) -> DataFrame:
     """Per-batch partial totals per province: exact decimal sum and how many amounts it holds."""
     return with_province(valid).groupBy("province").agg(
-        F.sum(F.col("payAmount").cast(MONEY)).alias("_sum"), F.count("payAmount").alias("_amounts")
+        F.sum(F.col("payAmount").try_cast(MONEY)).alias("_sum"), F.count("payAmount").alias("_amounts")
     )
 
 
@@ -578,7 +578,7 @@ WITH d AS ({VALID_PAYMENTS_SQL}), v AS (
   FROM d WHERE reason IS NULL AND regexp_full_match(createTime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
 )
 SELECT province, date_trunc('hour', created)::TIMESTAMP AS hour, COUNT(*) AS payments,
-  CAST(SUM(CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount,
+  CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount,
   COUNT(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(created) > 60000000) AS late_payments
 FROM v WHERE created IS NOT NULL GROUP BY province, date_trunc('hour', created)
 """

@@ -173,3 +173,9 @@ def test_publish_to_folder_round_trip(spark, sf001, tmp_path):
     back = spark.read.parquet(str(tmp_path / "topic"))
     assert back.columns == ["key", "value"]
     assert back.count() == P.valid(pp.load(spark, sf001)).count()
+
+
+def test_out_of_range_amount_does_not_fail_the_roll_up(spark):
+    # Made-up messages: one amount beyond the decimal money range.
+    got = rows(pp.payment_totals(msgs(spark, ['{"payAmount": 1e30, "provinceId": 0}', '{"payAmount": 2.5, "provinceId": 0}'])))
+    assert got == [("Beijing", 2.5)]
