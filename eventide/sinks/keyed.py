@@ -9,7 +9,9 @@ same batch id is harmless, and a half-written version is never read.
 This keeps upsert semantics on any Hadoop-compatible store without a table
 format.  Every merge rewrites the whole table, which suits keyed aggregates (one
 row per province, region, device...); a table format with MERGE is the tool
-for very large targets.  Old versions are kept; retention is left to the operator.
+for very large targets.  A merge removes versions that the same process wrote
+earlier once ``keep`` newer ones have finished, so a long-running stream keeps a
+bounded number of versions; versions written by other runs are left alone.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "version="
+# Versions this process has written, per table path, oldest first.
+_WRITTEN: dict[str, list[int]] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -77,6 +81,7 @@ def merge(
     version: int,
     rule: Callable[[DataFrame, DataFrame], DataFrame],
     partitions: int | None = None,
+    keep: int = 2,
 ) -> None:
     """Write version ``version`` = rule(newest version below it, incoming)."""
     current = read(spark, path, before=version)
@@ -86,3 +91,20 @@ def merge(
     if partitions:
         merged = merged.repartition(partitions)
     merged.write.mode("overwrite").parquet(_version_path(path, version))
+    _retire(spark, path, version, keep)
+
+
+def _retire(spark: SparkSession, path: str, version: int, keep: int) -> None:
+    """Delete versions this process wrote that are older than the ``keep`` newest finished ones."""
+    written = _WRITTEN.setdefault(path, [])
+    if version not in written:
+        written.append(version)
+    finished = [v for v in versions(spark, path) if v <= version]
+    if len(finished) <= keep:
+        return
+    cutoff = finished[-keep]
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, path)
+    for v in [v for v in written if v < cutoff]:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(_version_path(path, v)), True)
+        written.remove(v)

@@ -179,3 +179,12 @@ def test_out_of_range_amount_does_not_fail_the_roll_up(spark):
     # Made-up messages: one amount beyond the decimal money range.
     got = rows(pp.payment_totals(msgs(spark, ['{"payAmount": 1e30, "provinceId": 0}', '{"payAmount": 2.5, "provinceId": 0}'])))
     assert got == [("Beijing", 2.5)]
+
+
+def test_keyed_table_keeps_a_bounded_number_of_its_own_versions(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rule = keyed.replace_by_key(["k"])
+    for v in range(5):
+        keyed.merge(spark, spark.createDataFrame([("a", float(v))], "k string, v double"), path, v, rule)
+    assert keyed.versions(spark, path) == [3, 4]
+    assert rows(keyed.read(spark, path)) == [("a", 4.0)]
