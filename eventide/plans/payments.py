@@ -74,6 +74,26 @@ def run_payment_totals(spark: SparkSession, source: str, sink: str, quarantine_s
 # ---------------------------------------------------------------- decoding
 
 
+def run_payment_decode(spark: SparkSession, source: str, valid_sink: str, quarantine_sink: str) -> None:
+    """Parse the message feed once: validated, typed payments to ``valid_sink``
+    (partitioned by UTC arrival date) and malformed messages to ``quarantine_sink``.
+
+    Every payment job accepts the valid table in place of raw messages (except
+    those that need the message text: quarantine, redeliveries and publishing),
+    so many reports over the same feed share one parse.
+    """
+    use_utc(spark)
+    decoded = P.decode(spark.read.parquet(source)).withColumn("arrival_date", F.to_date("arrival_ts"))
+    decoded = decoded.persist()
+    try:
+        keep(decoded, F.col("reason").isNotNull()).select("msg_offset", "reason", "value").write.mode(
+            "overwrite").parquet(quarantine_sink)
+        good = keep(decoded, F.col("reason").isNull()).drop("reason", "value")
+        good.write.mode("overwrite").partitionBy("arrival_date").parquet(valid_sink)
+    finally:
+        decoded.unpersist()
+
+
 def payment_parse_lenient_query(spark: SparkSession, root: str) -> DataFrame:
     return P.lenient(load(spark, root))
 

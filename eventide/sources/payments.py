@@ -73,8 +73,19 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
+def is_decoded(df: DataFrame) -> bool:
+    """True for a table of already validated payments (typed fields, no message text)."""
+    return "value" not in df.columns and set(FIELDS) <= set(df.columns)
+
+
 def valid(messages: DataFrame) -> DataFrame:
-    """Well-formed messages only, with typed fields."""
+    """Well-formed messages only, with typed fields.
+
+    A table written by the decode job (see ``eventide.plans.payments.run_payment_decode``)
+    is already valid and typed, and is returned as it is, so jobs over it skip the JSON parse.
+    """
+    if is_decoded(messages):
+        return messages
     return keep(decode(messages), F.col("reason").isNull()).drop("reason")
 
 

@@ -188,3 +188,14 @@ def test_keyed_table_keeps_a_bounded_number_of_its_own_versions(spark, tmp_path)
         keyed.merge(spark, spark.createDataFrame([("a", float(v))], "k string, v double"), path, v, rule)
     assert keyed.versions(spark, path) == [3, 4]
     assert rows(keyed.read(spark, path)) == [("a", 4.0)]
+
+
+def test_jobs_over_the_decoded_table_equal_jobs_over_messages(spark, sf001, tmp_path):
+    valid_path, quarantine_path = str(tmp_path / "valid"), str(tmp_path / "quarantine")
+    pp.run_payment_decode(spark, f"{sf001}/payment_msg.parquet", valid_path, quarantine_path)
+    decoded = spark.read.parquet(valid_path)
+    raw = pp.load(spark, sf001)
+    for job in (pp.payment_totals, pp.payment_dedup_totals, pp.payment_running_totals, pp.payment_late_messages,
+                pp.payment_sliding_totals, pp.top2_payments_per_province):
+        assert rows(job(decoded)) == rows(job(raw)), job.__name__
+    assert spark.read.parquet(quarantine_path).count() == P.quarantine(raw).count()
