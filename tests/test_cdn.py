@@ -126,3 +126,14 @@ def test_decoder_matches_python_csv_on_random_records(spark):
     for i, fields in expected.items():
         r = got[i]
         assert [r[f"_t_{n}"] for n in C.FIELDS] == fields, values[i]
+
+
+def test_jobs_over_the_parsed_table_equal_jobs_over_messages(spark, sf001, tmp_path):
+    parsed_path, quarantine_path = str(tmp_path / "parsed"), str(tmp_path / "quarantine")
+    cdn.run_cdn_decode(spark, f"{sf001}/cdn_access_log.parquet", parsed_path, quarantine_path)
+    parsed = spark.read.parquet(parsed_path)
+    log, rng = cdn.load(spark, sf001)
+    for job in (cdn.cdn_access_stats, cdn.cdn_hourly_stats, cdn.cdn_top_uris, cdn.cdn_unknown_ip_report):
+        assert rows(job(parsed, rng)) == rows(job(log, rng)), job.__name__
+    assert rows(cdn.cdn_heavy_clients(parsed)) == rows(cdn.cdn_heavy_clients(log))
+    assert spark.read.parquet(quarantine_path).count() == C.quarantine(log).count()
