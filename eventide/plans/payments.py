@@ -547,6 +547,37 @@ def payment_totals_stream_query(spark: SparkSession, root: str) -> DataFrame:
     return keyed.read(spark, f"{work}/docs").select("doc_id", "province", "pay_amount")
 
 
+def sliding_totals_stream(stream: DataFrame, size_seconds: int = 900, slide_seconds: int = 300,
+                          delay: str = "10 minutes") -> DataFrame:
+    """Streaming form of :func:`payment_sliding_totals` on Spark's event-time watermark:
+    each (province, window) is emitted once, when the watermark passes its end."""
+    v = with_province(P.valid(stream)).withColumn("_et", utc_seconds(F.col("createTime")))
+    timed = v.filter(F.col("_et").isNotNull()).withWatermark("_et", delay)
+    w = F.window("_et", f"{size_seconds} seconds", f"{slide_seconds} seconds").alias("w")
+    agg = timed.groupBy("province", w).agg(F.count(F.lit(1)).alias("payments"), money_sum().alias("pay_amount"))
+    return agg.select("province", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "payments", "pay_amount")
+
+
+def run_sliding_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                              trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Continuously append closed payment windows read from ``source`` to ``sink``."""
+    from eventide.streaming import replay, sinks
+
+    use_utc(spark)
+    stream = replay.table_stream(spark, source, max_files_per_trigger)
+    sinks.run_to_end(sinks.append_files(sliding_totals_stream(stream), sink, checkpoint, trigger=trigger))
+
+
+def payment_sliding_totals_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    """Windows the continuous job has closed and emitted after reading the whole table once."""
+    from eventide.session import run_dir
+
+    work = run_dir(spark, "payment-sliding-stream")
+    run_sliding_totals_stream(spark, table_path(root, "payment_msg"), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
 def top2_stream(stream: DataFrame) -> DataFrame:
     """Streaming top-2 per province: (province, rank, pay_amount) updates, two values of state per group."""
     from eventide.streaming.state import TopTwo

@@ -159,3 +159,25 @@ def test_device_windows_stream_one_message_per_batch(spark, tmp_path):
     msgs = spark.createDataFrame(list(enumerate(values, 1)), "msg_offset long, value string")
     closed_by_last = F.col("end_time") <= F.lit("2024-03-04 10:00:00").cast("timestamp")
     assert rows(spark.read.parquet(out)) == rows(devices.device_window_payloads(msgs).filter(closed_by_last))
+
+
+def test_payment_sliding_stream_one_message_per_batch(spark, tmp_path):
+    # Made-up payments, one per micro-batch, each followed by an undecodable spacer message;
+    # the third is more than the 10-minute delay behind the second.
+    def pay(ts, amount):
+        return '{"createTime": "%s", "orderId": 1, "payAmount": %s, "payPlatform": 0, "provinceId": 2}' % (ts, amount)
+
+    spacer = "not json"
+    values = [pay("2024-03-04 08:20:00", 1.5), spacer, pay("2024-03-04 09:00:00", 2.0), spacer,
+              pay("2024-03-04 08:40:00", 4.0), spacer, pay("2024-03-04 10:00:00", 8.0), spacer]
+    src = tmp_path / "src"
+    for i, v in enumerate(values):
+        p = str(tmp_path / f"m{i}")
+        spark.createDataFrame([(i + 1, None, v)], "msg_offset long, arrival_ts timestamp, value string").coalesce(1).write.parquet(p)
+        stage([p], str(src))
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    payments.run_sliding_totals_stream(spark, str(src), out, chk, max_files_per_trigger=1)
+    msgs = spark.createDataFrame([(i + 1, None, v) for i, v in enumerate(values)],
+                                 "msg_offset long, arrival_ts timestamp, value string")
+    closed = F.col("window_end") <= F.lit("2024-03-04 09:50:00").cast("timestamp")
+    assert rows(spark.read.parquet(out)) == rows(payments.payment_sliding_totals(msgs).filter(closed))
