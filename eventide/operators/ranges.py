@@ -35,6 +35,19 @@ def table_bytes(df: DataFrame, text_cols: Sequence[str], fixed_width: int = 32)
     return int(df.agg(F.coalesce(F.sum(width), F.lit(0))).first()[0])
 
 
+def fits_broadcast(
+    ranges: DataFrame,
+    lo: str,
+    hi: str,
+    payload: Sequence[str],
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+) -> bool:
+    """Whether the bucketed range table is small enough to broadcast (measured, not estimated)."""
+    right = bucketed(ranges.select(lo, hi, *payload), lo, hi, bucket_bits)
+    return table_bytes(right, payload) <= broadcast_max_bytes
+
+
 def lookup(
     points: DataFrame,
     point_col: str,
@@ -44,13 +57,19 @@ def lookup(
     payload: Sequence[str],
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+    broadcast: bool | None = None,
 ) -> DataFrame:
-    """Left-join each point to the range containing it, adding the ``payload`` columns (NULL if none)."""
+    """Left-join each point to the range containing it, adding the ``payload`` columns (NULL if none).
+
+    ``broadcast`` passes a decision already taken with :func:`fits_broadcast`.
+    """
     right = bucketed(ranges.select(lo, hi, *payload), lo, hi, bucket_bits)
     right = right.select(
         F.col("_bucket").alias("_r_bucket"), F.col(lo).alias("_r_lo"), F.col(hi).alias("_r_hi"), *payload
     )
-    if table_bytes(right, payload) <= broadcast_max_bytes:
+    if broadcast is None:
+        broadcast = table_bytes(right, payload) <= broadcast_max_bytes
+    if broadcast:
         right = F.broadcast(right)
     left = points.withColumn("_bucket", F.shiftright(F.col(point_col), bucket_bits))
     cond = (

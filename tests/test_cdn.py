@@ -137,3 +137,11 @@ def test_jobs_over_the_parsed_table_equal_jobs_over_messages(spark, sf001, tmp_p
         assert rows(job(parsed, rng)) == rows(job(log, rng)), job.__name__
     assert rows(cdn.cdn_heavy_clients(parsed)) == rows(cdn.cdn_heavy_clients(log))
     assert spark.read.parquet(quarantine_path).count() == C.quarantine(log).count()
+
+
+@pytest.mark.parametrize("name", ["cdn_log_enriched", "cdn_access_stats", "cdn_hourly_stats", "cdn_top_uris",
+                                  "cdn_unknown_ip_report"])
+def test_large_range_table_path_matches_sql(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(cdn, "BROADCAST_MAX_BYTES", 0)
+    assert not cdn.small_ranges(cdn.load(spark, sf001)[1])
+    assert_same(getattr(cdn, f"{name}_query")(spark, sf001), sf001, getattr(cdn, f"{name.upper()}_SQL"))
