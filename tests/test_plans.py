@@ -27,3 +27,14 @@ def test_no_nested_loop_or_cartesian_joins(spark, sf001):
                users.user_sessions_query(spark, sf001), payments.payment_running_totals_query(spark, sf001)):
         p = plan(df)
         assert "NestedLoop" not in p and "Cartesian" not in p
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from eventide.operators.rows import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(1000).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(1000))
