@@ -205,13 +205,18 @@ def payment_late_messages_query(spark: SparkSession, root: str) -> DataFrame:
 def payment_redeliveries(messages: DataFrame) -> DataFrame:
     """Orders delivered in two or more valid messages; ``identical`` when all texts match."""
     v = P.valid(messages).filter(F.col("orderId").isNotNull())
+    # Per (order, exact text) first, then per order: both steps hash-aggregate, and
+    # the texts are identical exactly when an order has one distinct text.
+    per_text = v.groupBy("orderId", "value").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("msg_offset").alias("_first"), F.max("msg_offset").alias("_last")
+    )
     return (
-        v.groupBy("orderId")
+        per_text.groupBy("orderId")
         .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            (F.min("value") == F.max("value")).alias("identical"),
+            F.sum("_n").alias("deliveries"),
+            F.min("_first").alias("first_offset"),
+            F.max("_last").alias("last_offset"),
+            (F.count(F.lit(1)) == 1).alias("identical"),
         )
         .filter(F.col("deliveries") >= 2)
     )
