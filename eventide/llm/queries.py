@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import mixture, packing, quality, secrets, simhash
+from eventide.llm import embeddings, mixture, packing, personal, quality, secrets, simhash
 from eventide.llm.tables import corpus
 
 BASE_SECRETS = ("assign", "access", "hex")
@@ -50,6 +50,28 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places(F.col("findings")).alias("spans"))
 
 
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts of the base kinds, a digest of their places, and all places."""
+    found = personal.personal_data(corpus(spark, root).select("doc_id", "text"))
+    names = F.array(*map(F.lit, personal.KINDS))
+
+    def places(items: Column) -> Column:
+        return F.array_join(F.transform(items, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def of_kind(number: int) -> Column:
+        return F.filter("spans", lambda s: s["kind"] == number)
+
+    counts = [F.size(of_kind(i)).cast("long").alias(f"n_{k}") for i, k in enumerate(personal.BASE_KINDS)]
+    base = F.filter("spans", lambda s: s["base"])
+    return found.select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of equal label with a cosine of 0.93 or more: links, component, and which one to keep."""
+    found = embeddings.near_vectors(corpus(spark, root, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(corpus(spark, root).select("doc_id", "text"))
