@@ -16,9 +16,9 @@ def _rank(node: Column, turn: int) -> Column:
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Component of every node that has a link: ``(node, component_id)``.
 
-    ``component_id`` is the smallest node reachable.  Each turn merges every node into the first of
-    its neighbours (itself included) in a random order, which leaves about half of the nodes of a
-    chain and one node of a star; links between merged nodes carry over.  Turns grow with the
+    ``component_id`` is the smallest node reachable.  Each turn merges every node into the first, in
+    a random order, of the nodes within two links (itself included), which leaves about a third of the
+    nodes of a chain and one node of a star; links between merged nodes carry over.  Turns grow with the
     logarithm of the longest chain.  Links with a null end, and from a node to itself, count as none.
     """
     pairs = links.select(F.col(a).alias("x"), F.col(b).alias("y")).where("x != y")
@@ -26,10 +26,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     merges = []
     while not edges.isEmpty():
         turn = len(merges)
-        merged = keep_rows(
-            edges.groupBy("x").agg(F.min(_rank(F.col("y"), turn)).alias("first"))
-            .select("x", F.when(F.col("first") < _rank(F.col("x"), turn), F.col("first.node")).otherwise(F.col("x")).alias("into"))
-        )
+        first = F.least(F.min(_rank(F.col("y"), turn)), F.min(_rank(F.col("x"), turn))).alias("first")
+        near = edges.groupBy("x").agg(first).withColumnRenamed("x", "y")
+        merged = keep_rows(edges.join(near, "y").groupBy("x").agg(F.min("first").getField("node").alias("into")))
         merges.append(merged)
         edges = keep_rows(
             edges.join(merged.withColumnRenamed("into", "p"), "x")

@@ -26,7 +26,7 @@ _SLACK = 1e-9
 _GRID = 4096
 
 
-def principal_axes(vectors: DataFrame, rows: int = 20_000) -> dict[int, np.ndarray]:
+def principal_axes(vectors: DataFrame, rows: int = 2_000) -> dict[int, np.ndarray]:
     """For each vector length, orthogonal axes in descending order of variance.
 
     Fitted on at most ``rows`` vectors, those with the smallest hashes.  Any orthogonal axes give the
