@@ -15,8 +15,15 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def parse(text: Column) -> Column:
-    """VARIANT for a JSON text; NULL when the text is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT for a JSON text; NULL when the text is null or not one valid JSON value.
+
+    The parser stops after the first value.  Inside an array, text after it is an error or another
+    element; a text that closes the array itself fails inside an object.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = F.variant_get(items, "$[1]", "variant").isNull()
+    closes = F.contains(text, F.lit("]")) & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
+    return F.when(one & ~closes, F.variant_get(items, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:

@@ -88,10 +88,8 @@ def running(
     end = Window.currentRow if inclusive else -1
     part = Window.partitionBy(*keys, n["blk"]).orderBy(*order)
     scanned = staged.withColumn(n["in"], agg(n["val"]).over(part.rowsBetween(Window.unboundedPreceding, end)))
-    scanned = scanned.withColumn(
-        n["tot"], agg(n["val"]).over(part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    )
-    per_block = scanned.groupBy(*keys, n["blk"]).agg(F.first(n["tot"]).alias(n["tot"]))
+    # summed up before the shuffle, so only one row per block moves
+    per_block = staged.groupBy(*keys, n["blk"]).agg(agg(n["val"]).alias(n["tot"]))
     combine = _COMBINE[how]
     if levels > 1:
         prefix = running(
@@ -111,7 +109,7 @@ def running(
         result = F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0))
     else:
         result = F.greatest(before, inside)
-    return joined.withColumn(out, result).drop(*keys, n["blk"], n["val"], n["in"], n["tot"], n["before"])
+    return joined.withColumn(out, result).drop(*keys, n["blk"], n["val"], n["in"], n["before"])
 
 
 def neighbour(

@@ -78,7 +78,7 @@ def device_window_stats(messages: DataFrame) -> DataFrame:
     w = windowed(messages).withColumn("_a", D.reading(F.col("result_data")["a"]))
     return w.groupBy("ps_key", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.avg(F.col("_a").try_cast("decimal(30,10)")).cast("double").alias("mean_a"),
+        F.avg("_a").alias("mean_a"),
     ).select("ps_key", F.col("window_start").alias("start_time"), F.col("window_end").alias("end_time"),
              "readings", "mean_a")
 
@@ -184,7 +184,7 @@ SELECT * FROM x WHERE wm IS NULL OR ws + INTERVAL 15 MINUTE > wm
 
 DEVICE_WINDOW_STATS_SQL = f"""
 SELECT ps_key, ws::TIMESTAMP AS start_time, (ws + INTERVAL 15 MINUTE)::TIMESTAMP AS end_time, COUNT(*) AS readings,
-  AVG(TRY_CAST(a AS DECIMAL(30,10)))::DOUBLE AS mean_a
+  AVG(a) AS mean_a
 FROM ({_WINDOWED_SQL}) GROUP BY ps_key, ws
 """
 

@@ -15,11 +15,10 @@ from eventide.functions.lookups import province_name
 from eventide.functions.times import utc_seconds
 from eventide.operators import ordered, topk, windows
 from eventide.operators.rows import keep, spread
-from eventide.session import read_table, table_path, use_utc
+from eventide.session import read_table, run_dir, table_path, use_utc
 from eventide.sinks import keyed
 from eventide.sources import payments as P
 
-MONEY = P.MONEY
 
 
 def load(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +41,8 @@ def approx_distinct(col: str, lg_k: int = 14):
 
 
 def money_sum(col: str = "payAmount"):
-    """Exact decimal sum of a DOUBLE column, returned as DOUBLE (NULL when all are NULL)."""
-    return F.sum(F.col(col).try_cast(MONEY)).cast("double")
+    """Sum of amounts of any size as DOUBLE (NULL when all are NULL)."""
+    return F.sum(F.col(col).cast("double"))
 
 
 # ---------------------------------------------------------------- roll-ups
@@ -62,7 +61,7 @@ def payment_totals_query(spark: SparkSession, root: str) -> DataFrame:
     return payment_totals(load(spark, root))
 
 
-def run_payment_totals(spark: SparkSession, source: str, sink: str, quarantine_sink: str, version: int = 0) -> None:
+def run_payment_totals(spark: SparkSession, source: str, sink: str, quarantine_sink: str, version: int | None = None) -> None:
     """Batch job: read messages from ``source`` (Parquet), write malformed ones to
     ``quarantine_sink`` and upsert the totals into the keyed table at ``sink``."""
     use_utc(spark)
@@ -103,9 +102,11 @@ def payment_parse_strict_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_payment_parse_strict(spark: SparkSession, source: str, sink: str) -> None:
-    """Write typed rows to ``sink``; the job fails, writing nothing, on any malformed message."""
+    """Write typed rows to ``sink``; the job fails on any malformed message and leaves earlier output as it was."""
     use_utc(spark)
-    P.strict(spark.read.parquet(source)).write.mode("overwrite").parquet(sink)
+    checked = run_dir(spark, "payments-strict")
+    P.strict(spark.read.parquet(source)).write.parquet(checked)
+    spark.read.parquet(checked).write.mode("overwrite").parquet(sink)
 
 
 def payment_quarantine_query(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +152,7 @@ def payment_platform_share(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payments"),
         F.count_if(p1).alias("platform1"),
         F.count("payPlatform").alias("_known"),
-        F.sum(F.when(p1, F.col("payAmount").try_cast(MONEY))).cast("double").alias("platform1_amount"),
+        F.sum(F.when(p1, F.col("payAmount"))).alias("platform1_amount"),
     )
     share = F.try_divide(F.col("platform1").cast("double"), F.col("_known").cast("double"))
     return agg.select("province", "payments", "platform1", share.alias("platform1_share"), "platform1_amount")
@@ -234,7 +235,7 @@ def payment_running_totals(messages: DataFrame, rows_per_block: int = 1 << 16) -
     v = with_province(P.valid(messages)).select("msg_offset", "province", "payAmount")
     out = ordered.running(
         v, ["province"], ["msg_offset"], ordered.offset_block("msg_offset", rows_per_block),
-        F.col("payAmount").try_cast(MONEY), "sum", "running_total",
+        F.col("payAmount"), "sum", "running_total",
     )
     return out.select("msg_offset", "province", F.col("running_total").cast("double").alias("running_total"))
 
@@ -377,7 +378,7 @@ FROM f
 
 PAYMENT_TOTALS_SQL = f"""
 WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL)
-SELECT province, CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
+SELECT province, CAST(SUM(payAmount) AS DOUBLE) AS pay_amount
 FROM v GROUP BY province
 """
 
@@ -402,7 +403,7 @@ k AS (
   ) WHERE rn = 1
   UNION ALL SELECT *, 1 AS rn FROM v WHERE orderId IS NULL
 )
-SELECT province, COUNT(*) AS orders, CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
+SELECT province, COUNT(*) AS orders, CAST(SUM(payAmount) AS DOUBLE) AS pay_amount
 FROM k GROUP BY province
 """
 
@@ -412,7 +413,7 @@ SELECT province, COUNT(*) AS payments,
   COUNT(*) FILTER (WHERE payPlatform = 1) AS platform1,
   CASE WHEN COUNT(payPlatform) = 0 THEN NULL
        ELSE (COUNT(*) FILTER (WHERE payPlatform = 1))::DOUBLE / COUNT(payPlatform) END AS platform1_share,
-  CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) FILTER (WHERE payPlatform = 1) AS DOUBLE) AS platform1_amount
+  CAST(SUM(payAmount) FILTER (WHERE payPlatform = 1) AS DOUBLE) AS platform1_amount
 FROM v GROUP BY province
 """
 
@@ -435,7 +436,7 @@ FROM v GROUP BY orderId HAVING COUNT(*) >= 2
 PAYMENT_RUNNING_TOTALS_SQL = f"""
 WITH d AS ({VALID_PAYMENTS_SQL}), v AS (SELECT * FROM d WHERE reason IS NULL)
 SELECT msg_offset, province,
-  CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) OVER (PARTITION BY province ORDER BY msg_offset
+  CAST(SUM(payAmount) OVER (PARTITION BY province ORDER BY msg_offset
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_total
 FROM v
 """
@@ -452,7 +453,7 @@ WITH d AS ({VALID_PAYMENTS_SQL}), u AS (
   FROM w, range(0, 3) r(k)
 )
 SELECT province, window_start::TIMESTAMP AS window_start, (window_start + INTERVAL 15 MINUTE)::TIMESTAMP AS window_end, COUNT(*) AS payments,
-  CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount
+  CAST(SUM(payAmount) AS DOUBLE) AS pay_amount
 FROM x WHERE wm IS NULL OR window_start + INTERVAL 15 MINUTE > wm
 GROUP BY province, window_start
 """
@@ -489,9 +490,9 @@ def documents(totals: DataFrame) -> DataFrame:
 
 
 def _partial_totals(valid: DataFrame) -> DataFrame:
-    """Per-batch partial totals per province: exact decimal sum and how many amounts it holds."""
+    """Per-batch partial totals per province: their sum and how many amounts it holds."""
     return with_province(valid).groupBy("province").agg(
-        F.sum(F.col("payAmount").try_cast(MONEY)).alias("_sum"), F.count("payAmount").alias("_amounts")
+        F.sum(F.col("payAmount")).alias("_sum"), F.count("payAmount").alias("_amounts")
     )
 
 
@@ -513,7 +514,7 @@ def run_payment_totals_stream(
     losing or double-counting a message.
 
     Each micro-batch is decoded once: its malformed messages are written to
-    ``quarantine_sink/batch=<id>`` and its partial totals (exact decimal sums) are
+    ``quarantine_sink/batch=<id>`` and its partial totals are
     added to the previous version of the document table.  The table is the
     state: version ``id`` is computed from version ``id - 1`` and batch ``id``, so a
     replayed batch rewrites the same files.
@@ -544,8 +545,6 @@ def run_payment_totals_stream(
 
 
 def payment_totals_stream_query(spark: SparkSession, root: str) -> DataFrame:
-    from eventide.session import run_dir
-
     work = run_dir(spark, "payment-totals-stream")
     run_payment_totals_stream(spark, table_path(root, "payment_msg"), f"{work}/docs", f"{work}/quarantine",
                               f"{work}/checkpoint")
@@ -576,8 +575,6 @@ def run_sliding_totals_stream(spark: SparkSession, source: str, sink: str, check
 
 def payment_sliding_totals_stream_query(spark: SparkSession, root: str) -> DataFrame:
     """Windows the continuous job has closed and emitted after reading the whole table once."""
-    from eventide.session import run_dir
-
     work = run_dir(spark, "payment-sliding-stream")
     run_sliding_totals_stream(spark, table_path(root, "payment_msg"), f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
@@ -610,8 +607,6 @@ def run_top2_stream(spark: SparkSession, source: str, sink: str, checkpoint: str
 
 
 def top2_payments_stream_query(spark: SparkSession, root: str) -> DataFrame:
-    from eventide.session import run_dir
-
     work = run_dir(spark, "top2-stream")
     run_top2_stream(spark, table_path(root, "payment_msg"), f"{work}/top2", f"{work}/checkpoint")
     return keyed.read(spark, f"{work}/top2")
@@ -634,7 +629,7 @@ WITH d AS ({VALID_PAYMENTS_SQL}), v AS (
   FROM d WHERE reason IS NULL AND regexp_full_match(createTime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
 )
 SELECT province, date_trunc('hour', created)::TIMESTAMP AS hour, COUNT(*) AS payments,
-  CAST(SUM(TRY_CAST(payAmount AS DECIMAL(38,16))) AS DOUBLE) AS pay_amount,
+  CAST(SUM(payAmount) AS DOUBLE) AS pay_amount,
   COUNT(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(created) > 60000000) AS late_payments
 FROM v WHERE created IS NOT NULL GROUP BY province, date_trunc('hour', created)
 """

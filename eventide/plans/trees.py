@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +31,18 @@ def training_rows(samples: DataFrame) -> DataFrame:
 
 def fit(samples: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> PipelineModel:
     """Fit the tree on every row with both x and label."""
-    rows = training_rows(samples).withColumn("_label", F.col("label").cast("double"))
+    rows = training_rows(samples)
+    # classes are numbered from 0, whatever the labels are
+    labels = sorted(r[0] for r in rows.select(F.col("label").cast("long")).distinct().collect())
+    number = F.array_position(F.array(*[F.lit(x) for x in labels]).cast("array<bigint>"), F.col("label").cast("long")) - 1
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["x"], outputCol="_features", handleInvalid="keep"),
-        DecisionTreeClassifier(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
+        DecisionTreeClassifier(featuresCol="_features", labelCol="_label", predictionCol="_class",
                                rawPredictionCol="_raw", probabilityCol="_probability",
                                maxDepth=max_depth, maxBins=max_bins, seed=0),
+        IndexToString(inputCol="_class", outputCol="_prediction", labels=[str(x) for x in labels]),
     ])
-    return pipeline.fit(rows)
+    return pipeline.fit(rows.withColumn("_label", number.cast("double")))
 
 
 def train(samples: DataFrame, model_path: str, **params) -> PipelineModel:

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-UTC_CONF = {"spark.sql.session.timeZone": "UTC"}
+JOB_CONF = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Jobs read and write wall-clock times as UTC, whatever the cluster default."""
-    for key, value in UTC_CONF.items():
+    """Jobs read and write wall-clock times as UTC, and take the last of repeated JSON keys, whatever the cluster default."""
+    for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
 
@@ -21,14 +20,14 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can reach, for checkpoints, sink tables and models.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session names none
-    (a local test session) is a fresh temporary folder created and registered.
+    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session names none is a
+    new folder in the warehouse, which is shared as well, registered instead.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="eventide-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared-{uuid.uuid4().hex[:12]}"
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return base

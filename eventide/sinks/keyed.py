@@ -78,12 +78,17 @@ def merge(
     spark: SparkSession,
     incoming: DataFrame,
     path: str,
-    version: int,
+    version: int | None,
     rule: Callable[[DataFrame, DataFrame], DataFrame],
     partitions: int | None = None,
     keep: int = 2,
 ) -> None:
-    """Write version ``version`` = rule(newest version below it, incoming)."""
+    """Write version ``version`` = rule(newest version below it, incoming).
+
+    Without a version, the one after the newest finished one is written, so each run adds to the table.
+    """
+    if version is None:
+        version = max(versions(spark, path), default=-1) + 1
     current = read(spark, path, before=version)
     if current is None:
         current = spark.createDataFrame([], incoming.schema)

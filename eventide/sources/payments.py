@@ -17,10 +17,6 @@ from eventide.operators.rows import keep
 
 SCHEMA_DDL = "createTime STRING, orderId BIGINT, payAmount DOUBLE, payPlatform INT, provinceId INT"
 FIELDS = ["createTime", "orderId", "payAmount", "payPlatform", "provinceId"]
-# Money is summed as an exact decimal and turned into DOUBLE last, so totals do not
-# depend on the order in which partial sums meet.  An amount beyond the type's range
-# (about 1e22) is left out of decimal sums rather than failing the job.
-MONEY = "decimal(38,16)"
 
 
 def _typed_fields(v: Column) -> dict[str, tuple[Column, Column]]:

@@ -1,7 +1,7 @@
 import json
 
 import pytest
-from helpers import assert_same, rows
+from helpers import assert_equal, assert_same, rows
 from pyspark.sql import functions as F
 
 from eventide.plans import payments as pp
@@ -149,7 +149,7 @@ def test_udf_in_sql_rolls_up_to_totals(spark, sf001):
 
     df = udfs.udf_in_sql_query(spark, sf001).join(P.valid(pp.load(spark, sf001)).select("msg_offset", "payAmount"), "msg_offset")
     summed = df.groupBy("province").agg(pp.money_sum().alias("pay_amount"))
-    assert rows(summed) == rows(pp.payment_totals_query(spark, sf001))
+    assert_equal(rows(summed), rows(pp.payment_totals_query(spark, sf001)))
 
 
 def test_kafka_records_map_to_messages(spark):
@@ -175,10 +175,10 @@ def test_publish_to_folder_round_trip(spark, sf001, tmp_path):
     assert back.count() == P.valid(pp.load(spark, sf001)).count()
 
 
-def test_out_of_range_amount_does_not_fail_the_roll_up(spark):
-    # Made-up messages: one amount beyond the decimal money range.
+def test_a_huge_amount_counts_in_the_roll_up(spark):
+    # Made-up messages: one amount beyond what a decimal holds.
     got = rows(pp.payment_totals(msgs(spark, ['{"payAmount": 1e30, "provinceId": 0}', '{"payAmount": 2.5, "provinceId": 0}'])))
-    assert got == [("Beijing", 2.5)]
+    assert got == [("Beijing", 1e30)]
 
 
 def test_keyed_table_keeps_a_bounded_number_of_its_own_versions(spark, tmp_path):
@@ -197,5 +197,5 @@ def test_jobs_over_the_decoded_table_equal_jobs_over_messages(spark, sf001, tmp_
     raw = pp.load(spark, sf001)
     for job in (pp.payment_totals, pp.payment_dedup_totals, pp.payment_running_totals, pp.payment_late_messages,
                 pp.payment_sliding_totals, pp.top2_payments_per_province):
-        assert rows(job(decoded)) == rows(job(raw)), job.__name__
+        assert_equal(rows(job(decoded)), rows(job(raw)))
     assert spark.read.parquet(quarantine_path).count() == P.quarantine(raw).count()
