@@ -126,7 +126,8 @@ def postings(documents: DataFrame, trigrams: set[str]) -> DataFrame:
     """The index: ``(trigram, doc_id)`` for each of these trigrams and the documents that hold it."""
     text = F.lower("text")
     held = F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in sorted(trigrams)]))
-    return documents.select("doc_id", F.explode(held).alias("trigram"))
+    # two steps, so that each text is put in lower case once
+    return documents.select("doc_id", held.alias("held")).select("doc_id", F.explode("held").alias("trigram"))
 
 
 def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
