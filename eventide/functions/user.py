@@ -23,8 +23,10 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 
@@ -170,19 +172,21 @@ def _partials(df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs: Sequ
     schema = StructType(key_fields + [StructField("_acc", BinaryType(), False)])
     cols = keys + inputs + ([retract_col] if retract_col else [])
 
-    def emit(states: dict) -> pd.DataFrame:
-        out = {k: [key[i] for key in states] for i, k in enumerate(keys)}
-        out["_acc"] = [pickle.dumps(s) for s in states.values()]
-        return pd.DataFrame(out, columns=[*keys, "_acc"])
+    arrow_schema = to_arrow_schema(schema)
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def emit(states: dict) -> pa.RecordBatch:
+        columns = [[key[i] for key in states] for i in range(len(keys))] + [[pickle.dumps(s) for s in states.values()]]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow_schema)], schema=arrow_schema)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow keeps whole numbers exact beside nulls, and NaN apart from null.
         # Partial accumulators are flushed whenever a partition holds too many keys;
         # the merge step combines any number of partials per key.
         states: dict = {}
-        for pdf in batches:
-            for row in zip(*[pdf[c] for c in cols]):
-                key = tuple(_py(v) for v in row[: len(keys)])
-                values = [_py(v) for v in row[len(keys): len(keys) + len(inputs)]]
+        for batch in batches:
+            for row in zip(*[batch.column(i).to_pylist() for i in range(len(cols))]):
+                key = row[: len(keys)]
+                values = row[len(keys): len(keys) + len(inputs)]
                 state = states.get(key)
                 if state is None:
                     state = acc.create()
@@ -197,7 +201,7 @@ def _partials(df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs: Sequ
         if states:
             yield emit(states)
 
-    return df.select(*cols).mapInPandas(fold, schema)
+    return df.select(*cols).mapInArrow(fold, schema)
 
 
 def _merged(partials: DataFrame, keys: Sequence[str], acc: Accumulator, finish, schema: StructType) -> DataFrame:
@@ -210,7 +214,7 @@ def _merged(partials: DataFrame, keys: Sequence[str], acc: Accumulator, finish,
             state = s if state is None else acc.merge(state, s)
         key = [_py(pdf[k].iloc[0]) for k in keys]
         rows = finish(state)
-        return pd.DataFrame([key + list(r) for r in rows], columns=[f.name for f in schema.fields])
+        return pd.DataFrame([key + list(r) for r in rows], columns=[f.name for f in schema.fields], dtype=object)
 
     return partials.groupBy(*keys).applyInPandas(combine, schema)
 

@@ -78,3 +78,21 @@ def test_top2_accumulator_edge_cases(spark):
                                "province string, payAmount double")
     got = rows(user.table_aggregate(df.repartition(3), ["province"], udfs.Top2(), ["payAmount"], "value double"))
     assert got == [("a", 7.0), ("a", 7.0), ("b", 5.0), ("c", None)]
+
+
+def test_accumulators_get_exact_numbers_and_tell_nan_from_null(spark):
+    class Seen(user.Accumulator):
+        def create(self):
+            return []
+
+        def accumulate(self, acc, n, x):
+            return acc + [f"{n}/{x}"]
+
+        def merge(self, acc, other):
+            return acc + other
+
+        def result(self, acc):
+            return ",".join(sorted(acc))
+
+    data = spark.createDataFrame([("a", 2**53 + 1, 1.0), ("a", None, float("nan")), ("a", 3, None)], "k string, n bigint, x double")
+    assert rows(user.aggregate(data, ["k"], Seen(), ["n", "x"], "seen", "string")) == [("a", "3/None,9007199254740993/1.0,None/nan")]
