@@ -40,6 +40,6 @@ def test_held_out_accuracy(spark, sf001):
 
 def test_labels_may_be_any_integers(spark):
     data = spark.createDataFrame([(i, float(i % 3), (-1, 150, 7)[i % 3]) for i in range(60)] + [(99, None, 7)], "sample_id long, x float, label int")
-    model = trees.fit(data)
-    got = {(r.x, r.prediction) for r in trees.score(model, data).collect()}
+    model = T.fit(data)
+    got = {(r.x, r.prediction) for r in T.score(model, data).collect()}
     assert got == {(0.0, -1.0), (1.0, 150.0), (2.0, 7.0), (None, None)}
