@@ -3,7 +3,7 @@ several micro-batches, a stop and restart from the checkpoint, and a replayed ba
 
 import os
 
-from helpers import rows
+from helpers import assert_equal, rows
 from pyspark.sql import functions as F
 
 from eventide.plans import cdn, devices, payments, trees, users
@@ -52,10 +52,10 @@ def test_payment_totals_stream_restart_and_replay(spark, sf001, tmp_path):
     payments.run_payment_totals_stream(spark, src, sink, quar, chk, max_files_per_trigger=1)
     expected = rows(payments.payment_totals_query(spark, sf001).select(
         F.coalesce("province", F.lit("n/a")).alias("doc_id"), "province", "pay_amount"))
-    assert rows(keyed.read(spark, sink).select("doc_id", "province", "pay_amount")) == expected
+    assert_equal(rows(keyed.read(spark, sink).select("doc_id", "province", "pay_amount")), expected)
     forget_last_commit(chk)
     payments.run_payment_totals_stream(spark, src, sink, quar, chk, max_files_per_trigger=1)
-    assert rows(keyed.read(spark, sink).select("doc_id", "province", "pay_amount")) == expected
+    assert_equal(rows(keyed.read(spark, sink).select("doc_id", "province", "pay_amount")), expected)
     assert spark.read.parquet(quar).count() == payments.payment_quarantine_query(spark, sf001).count()
 
 
