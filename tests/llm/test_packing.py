@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer as Reference
+from tokenizers import Tokenizer as PublicTokenizer
 
 from eventide.llm.packing import best_fit_decreasing, cut, fewest_sequences, pack, token_pieces
 from eventide.llm.tokens import Tokenizer
@@ -19,7 +19,7 @@ TEXTS = [
 
 @pytest.fixture(scope="module")
 def plain():
-    t = Reference.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    t = PublicTokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
