@@ -22,6 +22,17 @@ def keep(df: DataFrame, condition: Column) -> DataFrame:
     return df.select("*", F.explode(marker).alias("_keep")).drop("_keep")
 
 
+def refuse(df: DataFrame, what: str) -> DataFrame:
+    """``df`` without its ``reason``; the query fails on a row that has one, naming its ``msg_offset``.
+
+    The failure happens inside the tasks, so a writer that consumes this DataFrame aborts its job
+    and commits no output.
+    """
+    message = F.concat(F.lit(f"malformed {what} at msg_offset "), F.coalesce(F.col("msg_offset").cast("string"), F.lit("null")),
+                       F.lit(": "), F.col("reason"))
+    return keep(df, F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))).drop("reason")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Redistribute a batch input that has fewer partitions than the cluster has cores.
 

@@ -25,12 +25,18 @@ def with_watermark(
     delay_seconds: int = 0,
     out: str = "watermark",
     rows_per_block: int = 1 << 16,
+    earlier: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: max(time_col) over rows with a lower ``order_col``, minus the delay (NULL for none)."""
+    """Add ``out``: max(time_col) over rows with a lower ``order_col``, minus the delay (NULL for none).
+
+    ``earlier`` is the latest time, in microseconds, of rows that came before all of these.
+    """
     scanned = ordered.running(
         df, [], [order_col], ordered.offset_block(order_col, rows_per_block),
         F.col(time_col), "max", "_wm_max", inclusive=False,
     )
+    if earlier is not None:
+        scanned = scanned.withColumn("_wm_max", F.greatest("_wm_max", F.timestamp_micros(F.lit(earlier))))
     if delay_seconds:
         scanned = scanned.withColumn("_wm_max", F.col("_wm_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
     return scanned.withColumnRenamed("_wm_max", out)

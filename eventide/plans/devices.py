@@ -9,13 +9,13 @@ that closed before it arrived (watermark: the largest earlier time_stamp).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import windows
-from eventide.operators.rows import spread
-from eventide.session import read_table, use_utc
-from eventide.sinks import keyed
+from eventide.operators.rows import keep, spread
+from eventide.session import read_table, run_dir, table_path, use_utc
+from eventide.sinks import files, keyed
 from eventide.sources import devices as D
 
 SIZE, SLIDE = 900, 300
@@ -41,32 +41,44 @@ def device_readings_long_query(spark: SparkSession, root: str) -> DataFrame:
     return device_readings_long(load(spark, root))
 
 
-def contributions(messages: DataFrame, delay_seconds: int = 0) -> DataFrame:
-    """Decoded inverter readings with the watermark each one saw on arrival.
+def timed_readings(messages: DataFrame) -> DataFrame:
+    """Decoded messages with an event time, of all device types.
 
     Text fields count only when they are JSON strings: a numeric device_type or
     ps_key is NULL here, so such a message never contributes.
     """
     d = D.decode(messages, numbers_as_text=False)
-    timed = d.filter(F.col("time_stamp").isNotNull()).select(
-        "msg_offset", "ps_key", "device_type", "result_data", "time_stamp"
-    )
-    marked = windows.with_watermark(timed, "msg_offset", "time_stamp", delay_seconds, "watermark")
+    return d.filter(F.col("time_stamp").isNotNull()).select("msg_offset", "ps_key", "device_type", "result_data", "time_stamp")
+
+
+def contributions(timed: DataFrame, earlier: int | None = None) -> DataFrame:
+    """Inverter readings with the watermark each one saw on arrival."""
+    marked = windows.with_watermark(timed, "msg_offset", "time_stamp", out="watermark", earlier=earlier)
     return marked.filter((F.col("device_type") == "1") & F.col("ps_key").isNotNull())
 
 
-def windowed(messages: DataFrame) -> DataFrame:
-    c = contributions(messages)
-    return windows.sliding_windows(c, "time_stamp", SIZE, SLIDE, "watermark")
+def windowed(readings: DataFrame) -> DataFrame:
+    return windows.sliding_windows(readings, "time_stamp", SIZE, SLIDE, "watermark")
 
 
-def device_window_payloads(messages: DataFrame) -> DataFrame:
+def payload_parts(timed: DataFrame, earlier: int | None = None) -> DataFrame:
+    """Each inverter reading as JSON in each of its windows."""
+    c = contributions(timed, earlier)
+    text = F.coalesce(D.sorted_json(F.col("result_data")), F.lit("")).alias("j")
+    # rendered before a row is repeated for its windows
+    rendered = c.select("ps_key", "time_stamp", "watermark", F.struct("time_stamp", "msg_offset", text).alias("part"))
+    return windowed(rendered).select("ps_key", "window_start", "window_end", "part")
+
+
+def joined_payloads(parts: DataFrame) -> DataFrame:
     """Per (ps_key, window): the readings' JSON objects concatenated in time order."""
-    w = windowed(messages).withColumn("_json", D.sorted_json(F.col("result_data")))
-    parts = F.array_sort(F.collect_list(F.struct("time_stamp", "msg_offset", F.coalesce("_json", F.lit("")).alias("j"))))
-    return w.groupBy("ps_key", "window_start", "window_end").agg(
-        F.array_join(F.transform(parts, lambda x: x["j"]), "").alias("example_data")
-    ).select("ps_key", F.col("window_start").alias("start_time"), F.col("window_end").alias("end_time"), "example_data")
+    in_order = F.transform(F.array_sort(F.collect_list("part")), lambda x: x["j"])
+    return parts.groupBy("ps_key", F.col("window_start").alias("start_time"), F.col("window_end").alias("end_time")).agg(
+        F.array_join(in_order, "").alias("example_data"))
+
+
+def device_window_payloads(messages: DataFrame) -> DataFrame:
+    return joined_payloads(payload_parts(timed_readings(messages)))
 
 
 def device_window_payloads_query(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +87,8 @@ def device_window_payloads_query(spark: SparkSession, root: str) -> DataFrame:
 
 def device_window_stats(messages: DataFrame) -> DataFrame:
     """Per (ps_key, window): readings counted and the mean of reading 'a'."""
-    w = windowed(messages).withColumn("_a", D.reading(F.col("result_data")["a"]))
+    c = contributions(timed_readings(messages))
+    w = windowed(c.select("ps_key", "time_stamp", "watermark", D.reading(F.col("result_data")["a"]).alias("_a")))
     return w.groupBy("ps_key", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("_a").alias("mean_a"),
@@ -89,7 +102,7 @@ def device_window_stats_query(spark: SparkSession, root: str) -> DataFrame:
 
 def device_late_readings(messages: DataFrame) -> DataFrame:
     """Inverter readings that missed at least one window, with the watermark they met."""
-    c = contributions(messages)
+    c = contributions(timed_readings(messages))
     dropped = windows.windows_closed(F.col("time_stamp"), F.col("watermark"), SIZE, SLIDE)
     return c.select("msg_offset", "ps_key", "time_stamp", "watermark", dropped.alias("windows_dropped")).filter(
         F.col("windows_dropped") >= 1
@@ -100,6 +113,54 @@ def device_late_readings_query(spark: SparkSession, root: str) -> DataFrame:
     return device_late_readings(load(spark, root))
 
 
+def run_device_ingest(spark: SparkSession, source: str, sink: str, rejected_sink: str) -> None:
+    """Decode the feed once: usable messages to ``sink``, which every device job accepts in place of
+    raw messages, and the others with their outcome and text to ``rejected_sink``.
+
+    Both tables are partitioned by UTC arrival day; loading messages again adds nothing.
+    """
+    use_utc(spark)
+    decoded = D.outcomes(spark.read.parquet(source)).withColumn("day", F.to_date("arrival_ts")).persist()
+    try:
+        good = keep(decoded, F.col("outcome") == "decoded").drop("outcome", "value")
+        files.append_new(good, sink, "msg_offset", "day")
+        bad = keep(decoded, F.col("outcome") != "decoded").select("msg_offset", "outcome", "value", "day")
+        files.append_new(bad, rejected_sink, "msg_offset", "day")
+    finally:
+        decoded.unpersist()
+
+
+def device_ingest_query(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every message, read back from the two tables of a first load."""
+    work = run_dir(spark, "device-ingest")
+    run_device_ingest(spark, table_path(root, "device_msg"), f"{work}/decoded", f"{work}/rejected")
+    columns = ["msg_offset", "day", "outcome", *D.FIELDS]
+    good = spark.read.parquet(f"{work}/decoded").withColumn("outcome", F.lit("decoded")).select(*columns)
+    return good.unionByName(spark.read.parquet(f"{work}/rejected").select(*columns[:3]), allowMissingColumns=True)
+
+
+def device_outages(messages: DataFrame, period_seconds: int = SLIDE) -> DataFrame:
+    """Runs of periods in which a device sent nothing: (ps_key, silent_from, back_at, missed).
+
+    A run ends at the next period with a reading.  A device that is silent up to the latest period of
+    any device has a last run with ``back_at`` null.  Readings are first summed up as one row per device
+    and period, so a device's history is as long as its time, however often it reports.
+    """
+    d = D.decode(messages).filter(F.col("ps_key").isNotNull() & F.col("time_stamp").isNotNull())
+    periods = d.select("ps_key", F.floor(F.unix_micros("time_stamp") / F.lit(period_seconds * 1_000_000)).alias("p")).distinct()
+    latest = periods.agg(F.max("p") + 1).scalar()
+    following = F.lead("p").over(Window.partitionBy("ps_key").orderBy("p"))
+    missed = F.coalesce("_next", latest) - F.col("p") - 1
+    return periods.withColumn("_next", following).select(
+        "ps_key", F.timestamp_seconds((F.col("p") + 1) * period_seconds).alias("silent_from"),
+        F.timestamp_seconds(F.col("_next") * period_seconds).alias("back_at"), missed.alias("missed"),
+    ).filter("missed > 0")
+
+
+def device_outages_query(spark: SparkSession, root: str) -> DataFrame:
+    return device_outages(load(spark, root))
+
+
 def run_device_windows(spark: SparkSession, source: str, sink: str, late_sink: str) -> None:
     """Batch job: window payloads to ``sink`` and late readings to the side table ``late_sink``."""
     use_utc(spark)
@@ -231,40 +292,28 @@ def run_latest_state_stream(spark: SparkSession, source: str, sink: str, checkpo
     sinks.run_to_end(q)
 
 
-def windows_stream(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Streaming form of :func:`device_window_payloads` with Spark's event-time watermark.
+def run_windows_stream(spark: SparkSession, source: str, sink: str, state: str, checkpoint: str,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Continuously append closed inverter windows read from ``source`` to ``sink``; see :func:`open_payloads`."""
+    from eventide.streaming import replay
+    from eventide.streaming import state as S
 
-    Each (ps_key, window) is emitted once, when the watermark passes its end;
-    readings for windows already closed are dropped by the watermark.  The
-    inverter condition is applied inside the aggregate rather than as a filter,
-    so every reading advances event time and windows of quiet devices still close.
-    """
-    d = D.decode(stream, numbers_as_text=False).filter(F.col("time_stamp").isNotNull()).withWatermark("time_stamp", delay)
-    inverter = (F.col("device_type") == "1") & F.col("ps_key").isNotNull()
-    part = F.struct("time_stamp", "msg_offset", F.coalesce(D.sorted_json(F.col("result_data")), F.lit("")).alias("j"))
-    g = d.groupBy("ps_key", F.window("time_stamp", f"{SIZE} seconds", f"{SLIDE} seconds").alias("w")).agg(
-        F.collect_list(F.when(inverter, part)).alias("_parts"), F.count_if(inverter).alias("_n")
-    )
-    return g.filter(F.col("_n") > 0).select(
-        "ps_key", F.col("w.start").alias("start_time"), F.col("w.end").alias("end_time"),
-        F.array_join(F.transform(F.array_sort("_parts"), lambda x: x["j"]), "").alias("example_data"),
-    )
+    use_utc(spark)
+    step = S.closing_windows("time_stamp", payload_parts, joined_payloads)
+    S.run_steps(timed_readings(replay.table_stream(spark, source, max_files_per_trigger)), step, sink, state, checkpoint, trigger)
 
 
-def run_windows_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "0 seconds",
-                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Continuously append closed inverter windows read from ``source`` to ``sink``."""
-    from eventide.streaming import replay, sinks
+def open_payloads(spark: SparkSession, state: str) -> DataFrame:
+    """Windows that the continuous job has not closed yet, as they stand."""
+    from eventide.streaming import state as S
 
-    use_utc(spark)
-    stream = replay.table_stream(spark, source, max_files_per_trigger)
-    sinks.run_to_end(sinks.append_files(windows_stream(stream, delay), sink, checkpoint, trigger=trigger))
+    return joined_payloads(S.held(spark, state)[0])
 
 
 def device_window_payloads_stream_query(spark: SparkSession, root: str) -> DataFrame:
-    """Windows the continuous job has closed and emitted after reading the whole table once."""
-    from eventide.session import run_dir, table_path
+    """Closed and open windows of the continuous job after reading the whole table once."""
+    from eventide.streaming import state as S
 
     work = run_dir(spark, "device-windows-stream")
-    run_windows_stream(spark, table_path(root, "device_msg"), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    run_windows_stream(spark, table_path(root, "device_msg"), f"{work}/out", f"{work}/state", f"{work}/checkpoint")
+    return S.output(spark, f"{work}/out").unionByName(open_payloads(spark, f"{work}/state"))

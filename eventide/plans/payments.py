@@ -8,6 +8,8 @@ otherwise.  Repeated deliveries count each time unless a job says otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from eventide.sinks import keyed
 from eventide.sources import payments as P
 
 
+# Seconds that a message may lag behind the latest creation time and still count in every window.
+WINDOW_DELAY = 600
+
 
 def load(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
@@ -244,23 +249,31 @@ def payment_running_totals_query(spark: SparkSession, root: str) -> DataFrame:
     return payment_running_totals(load(spark, root))
 
 
-def payment_sliding_totals(
-    messages: DataFrame, size_seconds: int = 900, slide_seconds: int = 300, delay_seconds: int = 600
-) -> DataFrame:
-    """Payments and amount per province in sliding windows of creation time.
+def usable_payments(messages: DataFrame) -> DataFrame:
+    """Valid messages with province and a readable creation time ``_et``."""
+    v = with_province(P.valid(messages)).withColumn("_et", utc_seconds(F.col("createTime")))
+    return v.filter(F.col("_et").isNotNull()).select("msg_offset", "province", "payAmount", "_et")
+
+
+def sliding_parts(usable: DataFrame, earlier: int | None = None, size_seconds: int = 900, slide_seconds: int = 300,
+                  delay_seconds: int = WINDOW_DELAY) -> DataFrame:
+    """Payments and amount per province and window of these messages.
 
     A message is left out of windows that closed before it arrived: those ending
     at or before the largest earlier creation time minus ``delay_seconds``.
     """
-    v = with_province(P.valid(messages)).withColumn("_et", utc_seconds(F.col("createTime")))
-    usable = v.filter(F.col("_et").isNotNull()).select("msg_offset", "province", "payAmount", "_et")
-    marked = windows.with_watermark(usable, "msg_offset", "_et", delay_seconds, "_wm")
+    marked = windows.with_watermark(usable, "msg_offset", "_et", delay_seconds, "_wm", earlier=earlier)
     w = windows.sliding_windows(marked, "_et", size_seconds, slide_seconds, "_wm")
     return w.groupBy("province", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("payments"), money_sum().alias("pay_amount")
     )
 
 
+def payment_sliding_totals(messages: DataFrame) -> DataFrame:
+    """Payments and amount per province in 15-minute windows of creation time, sliding every 5."""
+    return sliding_parts(usable_payments(messages))
+
+
 def payment_sliding_totals_query(spark: SparkSession, root: str) -> DataFrame:
     return payment_sliding_totals(load(spark, root))
 
@@ -478,38 +491,29 @@ LEFT JOIN r ON r.province IS NOT DISTINCT FROM g.province AND r.rn = s.rank
 # ---------------------------------------------------------------- continuous jobs
 
 
-def documents(totals: DataFrame) -> DataFrame:
-    """Totals as index documents: doc_id (keys joined by '$', NULL as 'n/a') and a JSON body.
+def documents(totals: DataFrame, keys: Sequence[str] = ("province",), figures: Sequence[str] = ("pay_amount",)) -> DataFrame:
+    """Totals as index documents: doc_id (keys joined by '$', NULL as 'n/a') and a JSON body of keys and figures.
 
-    Columns beyond province and pay_amount (running sums kept with the document) pass through.
+    Other columns (running sums kept with the document) pass through.
     """
-    doc_id = F.concat_ws("$", F.coalesce(F.col("province").cast("string"), F.lit("n/a")))
-    body = F.to_json(F.struct("province", "pay_amount"), {"ignoreNullFields": "false"})
-    extra = [c for c in totals.columns if c not in ("province", "pay_amount")]
-    return totals.select(doc_id.alias("doc_id"), "province", "pay_amount", body.alias("body"), *extra)
-
-
-def _partial_totals(valid: DataFrame) -> DataFrame:
-    """Per-batch partial totals per province: their sum and how many amounts it holds."""
-    return with_province(valid).groupBy("province").agg(
-        F.sum(F.col("payAmount")).alias("_sum"), F.count("payAmount").alias("_amounts")
-    )
+    doc_id = F.concat_ws("$", *[F.coalesce(F.col(k).cast("string"), F.lit("n/a")) for k in keys])
+    body = F.to_json(F.struct(*keys, *figures), {"ignoreNullFields": "false"})
+    return totals.select(doc_id.alias("doc_id"), *keys, *figures, body.alias("body"), *[c for c in totals.columns if c not in (*keys, *figures)])
 
 
-def _add_totals(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge rule for the document table: add a batch's partial totals to the stored ones."""
-    both = current.select("province", "_sum", "_amounts").unionByName(incoming.select("province", "_sum", "_amounts"))
-    totals = both.groupBy("province").agg(F.sum("_sum").alias("_sum"), F.sum("_amounts").alias("_amounts"))
-    amount = F.when(F.col("_amounts") > 0, F.col("_sum").cast("double"))
-    return documents(totals.select("province", amount.alias("pay_amount"), "_sum", "_amounts"))
+def _summed(parts: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """Documents from partial totals: amounts, how many there are, and payments."""
+    totals = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("_sum", "_amounts", "payments")])
+    return documents(totals.withColumn("pay_amount", F.when(F.col("_amounts") > 0, F.col("_sum"))), keys, figures)
 
 
 def run_payment_totals_stream(
     spark: SparkSession, source: str, sink: str, quarantine_sink: str, checkpoint: str, trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, keys: Sequence[str] = ("province",), figures: Sequence[str] = ("pay_amount",),
 ) -> None:
     """Continuous roll-up: messages from ``source`` (Parquet files, read as a stream)
-    update per-province documents in the keyed table ``sink``; malformed messages
+    update the documents in the keyed table ``sink``, one per combination of ``keys``
+    (province, platform) with ``figures`` (payments, pay_amount); malformed messages
     go to ``quarantine_sink``.  Restarting from ``checkpoint`` resumes without
     losing or double-counting a message.
 
@@ -529,11 +533,11 @@ def run_payment_totals_stream(
         try:
             bad = keep(decoded, F.col("reason").isNotNull()).select("msg_offset", "reason", "value")
             bad.write.mode("overwrite").parquet(f"{quarantine_sink.rstrip('/')}/batch={batch_id}")
-            valid = keep(decoded, F.col("reason").isNull())
-            partial = _partial_totals(valid).select(
-                "province", F.lit(None).cast("double").alias("pay_amount"), "_sum", "_amounts"
-            )
-            keyed.merge(spark, documents(partial), sink, batch_id, _add_totals)
+            valid = with_province(keep(decoded, F.col("reason").isNull())).withColumnRenamed("payPlatform", "platform")
+            partial = valid.groupBy(*keys).agg(
+                F.sum("payAmount").alias("_sum"), F.count("payAmount").alias("_amounts"), F.count("*").alias("payments"))
+            keyed.merge(spark, _summed(partial, keys, figures), sink, batch_id,
+                        lambda current, incoming: _summed(current.unionByName(incoming), keys, figures))
         finally:
             decoded.unpersist()
 
@@ -551,59 +555,62 @@ def payment_totals_stream_query(spark: SparkSession, root: str) -> DataFrame:
     return keyed.read(spark, f"{work}/docs").select("doc_id", "province", "pay_amount")
 
 
-def sliding_totals_stream(stream: DataFrame, size_seconds: int = 900, slide_seconds: int = 300,
-                          delay: str = "10 minutes") -> DataFrame:
-    """Streaming form of :func:`payment_sliding_totals` on Spark's event-time watermark:
-    each (province, window) is emitted once, when the watermark passes its end."""
-    v = with_province(P.valid(stream)).withColumn("_et", utc_seconds(F.col("createTime")))
-    timed = v.filter(F.col("_et").isNotNull()).withWatermark("_et", delay)
-    w = F.window("_et", f"{size_seconds} seconds", f"{slide_seconds} seconds").alias("w")
-    agg = timed.groupBy("province", w).agg(F.count(F.lit(1)).alias("payments"), money_sum().alias("pay_amount"))
-    return agg.select("province", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "payments", "pay_amount")
+def platform_pay_amount_index_query(spark: SparkSession, root: str) -> DataFrame:
+    """The index of payments and amount per province and platform after reading the whole feed as a stream."""
+    work = run_dir(spark, "platform-index")
+    run_payment_totals_stream(spark, table_path(root, "payment_msg"), f"{work}/docs", f"{work}/quarantine", f"{work}/checkpoint",
+                              keys=("province", "platform"), figures=("payments", "pay_amount"))
+    return keyed.read(spark, f"{work}/docs").select("doc_id", "province", "platform", "payments", "pay_amount")
+
+
+def merged_windows(parts: DataFrame) -> DataFrame:
+    """Window totals from partial ones."""
+    return parts.groupBy("province", "window_start", "window_end").agg(
+        F.sum("payments").alias("payments"), F.sum("pay_amount").alias("pay_amount"))
 
 
-def run_sliding_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+def run_sliding_totals_stream(spark: SparkSession, source: str, sink: str, state: str, checkpoint: str,
                               trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Continuously append closed payment windows read from ``source`` to ``sink``."""
-    from eventide.streaming import replay, sinks
+    """Continuously append closed payment windows read from ``source`` to ``sink``; see :func:`open_windows`."""
+    from eventide.streaming import replay
+    from eventide.streaming import state as S
 
     use_utc(spark)
-    stream = replay.table_stream(spark, source, max_files_per_trigger)
-    sinks.run_to_end(sinks.append_files(sliding_totals_stream(stream), sink, checkpoint, trigger=trigger))
+    step = S.closing_windows("_et", sliding_parts, merged_windows, WINDOW_DELAY)
+    S.run_steps(usable_payments(replay.table_stream(spark, source, max_files_per_trigger)), step, sink, state, checkpoint, trigger)
 
 
-def payment_sliding_totals_stream_query(spark: SparkSession, root: str) -> DataFrame:
-    """Windows the continuous job has closed and emitted after reading the whole table once."""
-    work = run_dir(spark, "payment-sliding-stream")
-    run_sliding_totals_stream(spark, table_path(root, "payment_msg"), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+def open_windows(spark: SparkSession, state: str) -> DataFrame:
+    """Windows that the continuous job has not closed yet, as they stand."""
+    from eventide.streaming import state as S
 
+    return merged_windows(S.held(spark, state)[0])
 
-def top2_stream(stream: DataFrame) -> DataFrame:
-    """Streaming top-2 per province: (province, rank, pay_amount) updates, two values of state per group."""
-    from eventide.streaming.state import TopTwo
 
-    v = with_province(P.valid(stream))
-    group_key = F.concat_ws("$", F.coalesce(F.col("province"), F.lit("n/a")))
-    keyed_rows = v.select(group_key.alias("group_key"), F.col("payAmount").alias("value"))
-    out = keyed_rows.groupBy("group_key").transformWithStateInPandas(
-        TopTwo(), outputStructType="group_key string, rank int, value double", outputMode="Update", timeMode="None"
-    )
-    province = F.when(F.col("group_key") != "n/a", F.col("group_key"))
-    return out.select(province.alias("province"), "rank", F.col("value").alias("pay_amount"))
+def payment_sliding_totals_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    """Closed and open windows of the continuous job after reading the whole table once."""
+    from eventide.streaming import state as S
+
+    work = run_dir(spark, "payment-sliding-stream")
+    run_sliding_totals_stream(spark, table_path(root, "payment_msg"), f"{work}/out", f"{work}/state", f"{work}/checkpoint")
+    return S.output(spark, f"{work}/out").unionByName(open_windows(spark, f"{work}/state"))
 
 
 def run_top2_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: dict | None = None,
                     max_files_per_trigger: int | None = None) -> None:
-    """Continuously maintained top-2 amounts per province, upserted by (province, rank)."""
-    from eventide.streaming import replay, sinks, state
+    """Continuously maintained top-2 amounts per province in the keyed table ``sink`` (province, rank, pay_amount).
+
+    Each micro-batch is cut down to two values per province before it meets the stored ones.
+    """
+    from eventide.streaming import replay, sinks
+
+    def best(current: DataFrame, incoming: DataFrame) -> DataFrame:
+        return topk.top_values(current.unionByName(incoming), ["province"], "pay_amount", 2).select("province", "rank", "pay_amount")
 
     use_utc(spark)
-    state.use_rocksdb(spark)
-    q = sinks.upsert(top2_stream(replay.table_stream(spark, source, max_files_per_trigger)), sink, ["province", "rank"], checkpoint,
-                     trigger=trigger)
-    sinks.run_to_end(q)
+    paid = with_province(P.valid(replay.table_stream(spark, source, max_files_per_trigger)))
+    rows = paid.select("province", F.lit(1).alias("rank"), F.col("payAmount").alias("pay_amount"))
+    sinks.run_to_end(sinks.upsert(rows, sink, ["province", "rank"], checkpoint, output_mode="append", rule=best, trigger=trigger))
 
 
 def top2_payments_stream_query(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ saved to a folder; training is deterministic for the same rows and settings.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, VectorAssembler
@@ -82,12 +84,8 @@ def tree_score_query(spark: SparkSession, root: str) -> DataFrame:
 
 def confusion(model: PipelineModel, samples: DataFrame) -> DataFrame:
     """Rows per (label, prediction) over labelled samples with x."""
-    s = score(model, training_rows(samples).select("sample_id", "x")).join(
-        training_rows(samples).select("sample_id", "label"), "sample_id"
-    )
-    return s.groupBy("label", F.col("prediction").cast("int").alias("prediction")).agg(
-        F.count(F.lit(1)).alias("samples")
-    )
+    scored = model.transform(training_rows(samples).select("x", "label"))
+    return scored.groupBy("label", F.col("_prediction").cast("int").alias("prediction")).agg(F.count("*").alias("samples"))
 
 
 def tree_evaluate_query(spark: SparkSession, root: str) -> DataFrame:
@@ -97,6 +95,26 @@ def tree_evaluate_query(spark: SparkSession, root: str) -> DataFrame:
     return confusion(PipelineModel.load(path), samples)
 
 
+def tree_holdout(samples: DataFrame, folds: int = 5) -> DataFrame:
+    """Each labelled sample predicted by a tree that never saw its fold: (sample_id, fold, label, prediction).
+
+    ``prediction`` is NULL where the other folds hold no rows.
+    """
+    rows = training_rows(samples).select("sample_id", "x", "label", F.pmod("sample_id", F.lit(folds)).cast("int").alias("fold"))
+    held = []
+    for fold in range(folds):
+        others, own = rows.filter(F.col("fold") != fold), rows.filter(F.col("fold") == fold)
+        if others.isEmpty():
+            held.append(own.withColumn("_prediction", F.lit(None).cast("string")))
+        else:
+            held.append(fit(others).transform(own).select(*rows.columns, "_prediction"))
+    return reduce(DataFrame.unionByName, held).select("sample_id", "fold", "label", F.col("_prediction").cast("int").alias("prediction"))
+
+
+def tree_holdout_query(spark: SparkSession, root: str) -> DataFrame:
+    return tree_holdout(load(spark, root))
+
+
 def run_tree_score_stream(spark: SparkSession, source: str, model_path: str, sink: str, checkpoint: str,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
     """Score samples arriving as a stream with the saved model (loaded once per run);

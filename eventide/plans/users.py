@@ -18,6 +18,7 @@ from eventide.operators import ordered, windows
 from eventide.session import read_table, use_utc
 
 GAP_SECONDS = 60
+IDLE_DELAY = 900
 
 
 def load(spark: SparkSession, root: str) -> DataFrame:
@@ -197,79 +198,95 @@ FROM x WHERE wm IS NULL OR ws + INTERVAL 15 MINUTE > wm GROUP BY name, ws
 # ---------------------------------------------------------------- continuous job
 
 
-def running_count_stream(stream: DataFrame) -> DataFrame:
-    """Streaming form of :func:`user_action_running_count`: one output per action.
+def run_running_count_stream(spark: SparkSession, source: str, sink: str, state: str, checkpoint: str,
+                             trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Continuously append (action_id, name, count) for every action read from ``source`` in action_id order."""
+    from eventide.streaming import replay
+    from eventide.streaming import state as S
+
+    use_utc(spark)
+    named = replay.table_stream(spark, source, max_files_per_trigger).filter("name is not null").select("action_id", "name")
+    S.run_steps(named, S.running_sum("name", ["action_id"], F.lit(1).cast("long"), "count"), sink, state, checkpoint, trigger)
+
+
+def user_action_running_count_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    from eventide.session import run_dir, table_path
+    from eventide.streaming import state as S
 
-    Per-name counts live in keyed state; within a micro-batch a name's actions
-    are counted in action_id order, so the rows do not depend on batch boundaries
-    as long as actions arrive in action_id order.
+    work = run_dir(spark, "running-count-stream")
+    run_running_count_stream(spark, table_path(root, "user_actions"), f"{work}/out", f"{work}/state", f"{work}/checkpoint")
+    return S.output(spark, f"{work}/out")
+
+
+def idle_events(rows: DataFrame, before: int | None, until: int | None, gap_seconds: int) -> DataFrame:
+    """Gaps after ``rows (name, t, action_id, n, old)`` that became certain between two watermarks (in microseconds).
+
+    ``n`` is how many actions a row stands for: 1, or for an ``old`` row all up to a user's last counted
+    action.  Without ``until`` no more actions follow.  An action that came after the watermark had passed
+    it counts, but no gap starts there.
     """
-    from eventide.streaming.state import RunningCount
+    block = ordered.time_block("t", 60)
+    counted = ordered.running(rows, ["name"], ["t", "action_id"], block, F.col("n"), "sum", "count")
+    linked = ordered.neighbour(counted, ["name"], ["t", "action_id"], ordered.time_block("t", 60), F.col("t"), "next", "_next")
+    fire = F.unix_micros("t") + gap_seconds * 1_000_000
+    idle = F.when(F.col("_next").isNotNull(), F.unix_micros("_next") > fire).otherwise(F.lit(True) if until is None else fire <= until)
+    if before is not None:  # what fired by then was emitted by then
+        idle = idle & (fire > before) & (F.col("old") | (F.unix_micros("t") > before))
+    return linked.where(idle).select("name", F.col("count").cast("long").alias("count"), F.timestamp_micros(fire).alias("fire_time"))
 
-    named = stream.filter(F.col("name").isNotNull()).select(
-        F.col("name").alias("group_key"), F.col("action_id").alias("seq")
-    )
-    out = named.groupBy("group_key").transformWithStateInPandas(
-        RunningCount(), outputStructType="seq long, group_key string, count long", outputMode="Append", timeMode="None"
-    )
-    return out.select(F.col("seq").alias("action_id"), F.col("group_key").alias("name"), "count")
 
+def idle_step(gap_seconds: int, delay_seconds: int):
+    """Emit each gap once, when the watermark shows that no action falls into it."""
+    from eventide.streaming import state as S
 
-def run_running_count_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                             trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Continuously emit (action_id, name, count) for every action read from ``source``."""
-    from eventide.streaming import replay, sinks, state
+    def step(batch: DataFrame, held: DataFrame | None, latest: int | None) -> tuple:
+        new = batch.select("name", "t", "action_id", F.lit(1).cast("long").alias("n"), F.lit(False).alias("old"))
+        rows = new if held is None else held.unionByName(new)
+        before, latest = watermark(latest, delay_seconds), S.later(latest, new, "t")
+        until = watermark(latest, delay_seconds)
+        ready = F.lit(False) if until is None else F.unix_micros("t") <= until
+        last = rows.where(ready).groupBy("name").agg(F.max(F.struct("t", "action_id")).alias("last"), F.sum("n").alias("n"))
+        carried = last.select("name", "last.t", "last.action_id", "n", F.lit(True).alias("old"))
+        return idle_events(rows.where(ready), before, until, gap_seconds), carried.unionByName(rows.where(~ready)), latest
 
-    use_utc(spark)
-    state.use_rocksdb(spark)
-    stream = replay.table_stream(spark, source, max_files_per_trigger)
-    sinks.run_to_end(sinks.append_files(running_count_stream(stream), sink, checkpoint, trigger=trigger))
+    return step
 
 
-def idle_counts_stream(stream: DataFrame, gap_seconds: int = GAP_SECONDS, delay: str = "15 minutes") -> DataFrame:
-    """Streaming form of :func:`user_idle_counts` with per-user state and event-time timers.
+def watermark(latest: int | None, delay_seconds: int) -> int | None:
+    return None if latest is None else latest - delay_seconds * 1_000_000
 
-    ``delay`` bounds how far out of order actions may arrive; later ones are dropped by the watermark.
-    """
-    from eventide.streaming.state import IdleTimer
-
-    t = timed(stream).withWatermark("t", delay)
-    rows = t.select(F.col("name").alias("group_key"), F.col("t"),
-                    (F.unix_micros("t") / 1000).cast("long").alias("t_ms"), F.col("action_id").alias("seq"))
-    out = rows.groupBy("group_key").transformWithStateInPandas(
-        IdleTimer(gap_seconds * 1000), outputStructType="group_key string, count long, fire_time timestamp",
-        outputMode="Append", timeMode="EventTime",
-    )
-    return out.select(F.col("group_key").alias("name"), "count", "fire_time")
 
+def run_idle_counts_stream(spark: SparkSession, source: str, sink: str, state: str, checkpoint: str, gap_seconds: int = GAP_SECONDS,
+                           delay_seconds: int = IDLE_DELAY, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Continuously append (name, count, fire_time) idle events for actions read from ``source``.
 
-def run_idle_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, gap_seconds: int = GAP_SECONDS,
-                           delay: str = "15 minutes", trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None) -> None:
-    """Continuously append (name, count, fire_time) idle events for actions read from ``source``."""
-    from eventide.streaming import replay, sinks, state
+    ``delay_seconds`` is how far out of order actions of different micro-batches may come.
+    """
+    from eventide.streaming import replay
+    from eventide.streaming import state as S
 
     use_utc(spark)
-    state.use_rocksdb(spark)
-    stream = replay.table_stream(spark, source, max_files_per_trigger)
-    sinks.run_to_end(sinks.append_files(idle_counts_stream(stream, gap_seconds, delay), sink, checkpoint, trigger=trigger))
+    stream = timed(replay.table_stream(spark, source, max_files_per_trigger))
+    S.run_steps(stream, idle_step(gap_seconds, delay_seconds), sink, state, checkpoint, trigger)
 
 
-def user_idle_counts_stream_query(spark: SparkSession, root: str) -> DataFrame:
-    """Idle events the continuous job has emitted after reading the whole table once."""
-    from eventide.session import run_dir, table_path
+def pending_idle_counts(spark: SparkSession, state: str, gap_seconds: int = GAP_SECONDS, delay_seconds: int = IDLE_DELAY) -> DataFrame:
+    """Idle events that the continuous job would still emit if no more actions came."""
+    from eventide.streaming import state as S
 
-    work = run_dir(spark, "idle-stream")
-    run_idle_counts_stream(spark, table_path(root, "user_actions"), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    rows, latest = S.held(spark, state)
+    return idle_events(rows, watermark(latest, delay_seconds), None, gap_seconds)
 
 
-def user_action_running_count_stream_query(spark: SparkSession, root: str) -> DataFrame:
+def user_idle_counts_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    """Idle events of the continuous job after reading the whole table once, pending ones included."""
     from eventide.session import run_dir, table_path
+    from eventide.streaming import state as S
+
+    work = run_dir(spark, "idle-stream")
+    run_idle_counts_stream(spark, table_path(root, "user_actions"), f"{work}/out", f"{work}/state", f"{work}/checkpoint")
+    return S.output(spark, f"{work}/out").unionByName(pending_idle_counts(spark, f"{work}/state"))
 
-    work = run_dir(spark, "running-count-stream")
-    run_running_count_stream(spark, table_path(root, "user_actions"), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
 
 USER_DAILY_ACTIVITY_SQL = f"""
 WITH t AS ({_TIMED_SQL})

@@ -143,36 +143,22 @@ FROM ({_TOKENS}) WHERE a IS NOT NULL
 """
 
 
-def token_running_sums_stream(stream: DataFrame) -> DataFrame:
-    """Streaming form of :func:`token_running_sums`: per-token totals in keyed state,
-    one output per token; rows must arrive in row_id order across micro-batches."""
-    from eventide.streaming.state import RunningSum
-
-    t = tokens(stream.filter(F.col("a").isNotNull()))
-    rows = t.select(F.col("token").alias("group_key"), F.col("row_id").alias("seq"), F.col("pos").cast("long").alias("pos"),
-                    (F.col("a") + 1).cast("long").alias("inc"))
-    out = rows.groupBy("group_key").transformWithStateInPandas(
-        RunningSum(), outputStructType="seq long, pos long, group_key string, total long", outputMode="Append",
-        timeMode="None",
-    )
-    return out.select(F.col("seq").alias("row_id"), F.col("pos").cast("int").alias("pos"),
-                      F.col("group_key").alias("token"), "total")
-
-
-def run_token_running_sums_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+def run_token_running_sums_stream(spark: SparkSession, source: str, sink: str, state: str, checkpoint: str,
                                   trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Continuously append (row_id, pos, token, total) for token rows read from ``source``."""
-    from eventide.streaming import replay, sinks, state
+    """Continuously append (row_id, pos, token, total) for token rows read from ``source`` in row_id order."""
+    from eventide.streaming import replay
+    from eventide.streaming import state as S
 
     use_utc(spark)
-    state.use_rocksdb(spark)
-    stream = replay.table_stream(spark, source, max_files_per_trigger)
-    sinks.run_to_end(sinks.append_files(token_running_sums_stream(stream), sink, checkpoint, trigger=trigger))
+    rows = tokens(replay.table_stream(spark, source, max_files_per_trigger).filter("a is not null"))
+    step = S.running_sum("token", ["row_id", "pos"], (F.col("a") + 1).cast("long"), "total")
+    S.run_steps(rows, step, sink, state, checkpoint, trigger)
 
 
 def token_running_sums_stream_query(spark: SparkSession, root: str) -> DataFrame:
     from eventide.session import run_dir, table_path
+    from eventide.streaming import state as S
 
     work = run_dir(spark, "token-sums-stream")
-    run_token_running_sums_stream(spark, table_path(root, "token_rows"), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    run_token_running_sums_stream(spark, table_path(root, "token_rows"), f"{work}/out", f"{work}/state", f"{work}/checkpoint")
+    return S.output(spark, f"{work}/out").select("row_id", "pos", "token", "total")

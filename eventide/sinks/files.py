@@ -37,3 +37,20 @@ def write_lines(df: DataFrame, path: str, order_col: str | None = None) -> None:
     if order_col is not None:
         out = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
     out.select(F.col("line")).write.mode("overwrite").option("lineSep", "\n").text(path)
+
+
+def append_new(rows: DataFrame, path: str, key: str, day: str) -> None:
+    """Append to the Parquet table at ``path``, partitioned by ``day``, the rows whose ``key`` it lacks.
+
+    Loading the same rows again adds nothing.  Of the stored table only the keys of the days that
+    ``rows`` spans are read.
+    """
+    spark = rows.sparkSession
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        span = rows.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+        stored = spark.read.schema(rows.schema).parquet(path)
+        stored = stored.where(F.col(day).isNull() | F.col(day).between(F.lit(span["first"]), F.lit(span["last"])))
+        known = stored.select(F.struct(key).alias("_key"))
+        rows = rows.withColumn("_key", F.struct(key)).join(known, "_key", "left_anti").drop("_key")
+    rows.write.mode("append").partitionBy(day).parquet(path)

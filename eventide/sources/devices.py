@@ -36,11 +36,11 @@ def _string_map(v: Column, name: str) -> Column:
     return F.when(J.is_object(raw) & all_strings, as_text)
 
 
-def decode(messages: DataFrame, numbers_as_text: bool = True) -> DataFrame:
-    """Decoded messages (msg_offset, arrival_ts and the seven fields); unusable ones dropped.
+def outcomes(messages: DataFrame, numbers_as_text: bool = True) -> DataFrame:
+    """Every message with the seven fields and ``outcome``; columns other than ``value`` pass through.
 
-    With ``numbers_as_text`` False a text field holding a JSON number is NULL
-    (the stricter reading the window jobs use).
+    outcome is the first of 'null', 'not_json', 'not_object' and 'no_field' that applies, else
+    'decoded'.  ``numbers`` lists the text fields that the message gives as JSON numbers.
     """
     staged = messages.withColumn("_v", J.parse(F.col("value")))
     v = F.col("_v")
@@ -49,13 +49,30 @@ def decode(messages: DataFrame, numbers_as_text: bool = True) -> DataFrame:
     cols = {n: _text(v, n, numbers_as_text) for n in TEXT_FIELDS}
     cols["result_data"] = _string_map(v, "result_data")
     cols["time_stamp"] = utc_millis(ts_text)
-    kept = [c for c in messages.columns if c != "value"]
-    decoded = staged.select(*kept, *[cols[n].alias(n) for n in FIELDS], J.is_object(v).alias("_is_object"))
-    any_field = None
-    for n in FIELDS:
-        c = F.col(n).isNotNull()
-        any_field = c if any_field is None else (any_field | c)
-    return keep(decoded, F.col("_is_object") & any_field).drop("_is_object")
+    numbers = F.array_compact(F.array(*[F.when(J.is_number(J.json_type(J.field(v, n))), F.lit(n)) for n in TEXT_FIELDS]))
+    unusable = F.when(F.col("value").isNull(), "null").when(v.isNull(), "not_json").when(~J.is_object(v), "not_object")
+    decoded = staged.select(*messages.columns, *[cols[n].alias(n) for n in FIELDS], numbers.alias("numbers"), unusable.alias("_unusable"))
+    outcome = F.coalesce("_unusable", *[F.when(F.col(n).isNotNull(), "decoded") for n in FIELDS], F.lit("no_field"))
+    return decoded.withColumn("outcome", outcome).drop("_unusable")
+
+
+def is_decoded(df: DataFrame) -> bool:
+    """True for a table of already decoded messages (typed fields, no message text)."""
+    return "value" not in df.columns and {*FIELDS, "numbers"} <= set(df.columns)
+
+
+def decode(messages: DataFrame, numbers_as_text: bool = True) -> DataFrame:
+    """Decoded messages (msg_offset, arrival_ts and the seven fields); unusable ones dropped.
+
+    With ``numbers_as_text`` False a text field holding a JSON number is NULL
+    (the stricter reading the window jobs use).  A table that the ingest job stored is read
+    without parsing anything again.
+    """
+    if not is_decoded(messages):
+        return keep(outcomes(messages, numbers_as_text), F.col("outcome") == "decoded").drop("outcome", "numbers", "value")
+    if numbers_as_text:
+        return messages.drop("numbers")
+    return messages.withColumns({n: F.when(~F.array_contains("numbers", n), F.col(n)) for n in TEXT_FIELDS}).drop("numbers")
 
 
 def sorted_json(m: Column) -> Column:

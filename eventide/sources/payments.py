@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
-from eventide.operators.rows import keep
+from eventide.operators.rows import keep, refuse
 
 SCHEMA_DDL = "createTime STRING, orderId BIGINT, payAmount DOUBLE, payPlatform INT, provinceId INT"
 FIELDS = ["createTime", "orderId", "payAmount", "payPlatform", "provinceId"]
@@ -106,15 +106,5 @@ def lenient(messages: DataFrame) -> DataFrame:
 
 
 def strict(messages: DataFrame) -> DataFrame:
-    """Typed rows, failing the query on the first malformed message it meets.
-
-    The failure happens inside the tasks (``raise_error``), so a writer that
-    consumes this DataFrame aborts its job and commits no output.
-    """
-    d = decode(messages)
-    guard = F.when(
-        F.col("reason").isNotNull(),
-        F.raise_error(F.concat(F.lit("malformed payment message at msg_offset "),
-                               F.col("msg_offset").cast("string"), F.lit(": "), F.col("reason"))),
-    ).otherwise(F.lit(True))
-    return keep(d, guard).select("msg_offset", *FIELDS)
+    """Typed rows, failing the query on the first malformed message it meets."""
+    return refuse(decode(messages), "payment message").select("msg_offset", *FIELDS)

@@ -18,7 +18,9 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or not os.path.exists(path) and not path.endswith(".parquet"):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getFileStatus(place).isDirectory() if store.exists(place) else not path.endswith(".parquet"):
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
     # A one-character class turns the file name into a glob that matches only itself.

@@ -1,159 +1,92 @@
-"""Per-key state for streams with ``transformWithStateInPandas``.
+"""Jobs that carry state from micro-batch to micro-batch.
 
-Needs the RocksDB state store, which :func:`use_rocksdb` selects for queries
-started afterwards.  Each processor keeps a small fixed amount of state per key.
+Each micro-batch is an ordinary DataFrame, so a step works on it with the same native operators as the
+batch jobs; what it has to remember is a table.  Output goes to ``batch=<id>`` folders and state to
+versions numbered alike, so a micro-batch that is repeated after a failure writes the same again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from eventide.operators import ordered
+from eventide.sinks import keyed
 
+#: A step takes a micro-batch, what was held (None at first) and the latest event time so far in
+#: microseconds, and returns its output, what to hold from now on and the latest event time.
+Step = Callable[[DataFrame, DataFrame | None, int | None], tuple[DataFrame, DataFrame, int | None]]
 
-def use_rocksdb(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+# Order value of a carried total: before any row's own.
+_FIRST = -(1 << 62)
 
 
-class TopTwo(StatefulProcessor):
-    """Keeps the two largest non-null values of a key (and whether any row was seen).
+def held(spark: SparkSession, state: str, before: int | None = None) -> tuple[DataFrame | None, int | None]:
+    """What the job at ``state`` holds, and the latest event time it has seen."""
+    latest = keyed.read(spark, f"{state}/latest", before=before)
+    return keyed.read(spark, f"{state}/rows", before=before), latest.first()["latest"] if latest is not None else None
 
-    Input rows: (group_key, value).  Output rows after each batch that touched
-    the key: (group_key, rank, value) for rank 1 and, when it exists, rank 2;
-    a key with only NULL values emits rank 1 with NULL.
-    """
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        schema = StructType([StructField("v1", DoubleType()), StructField("v2", DoubleType()),
-                             StructField("seen", LongType())])
-        self.best = handle.getValueState("best", schema)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        top, seen = [], 0
-        if self.best.exists():
-            v1, v2, seen = self.best.get()
-            top = [v for v in (v1, v2) if v is not None and v == v]
-        for pdf in rows:
-            seen += len(pdf)
-            vals = pdf["value"].dropna().tolist()
-            top = sorted(top + vals, reverse=True)[:2]
-        padded = top + [None] * (2 - len(top))
-        self.best.update((padded[0], padded[1], seen))
-        out = [(key[0], 1, padded[0])] + ([(key[0], 2, padded[1])] if len(top) == 2 else [])
-        yield pd.DataFrame(out, columns=["group_key", "rank", "value"])
-
-    def close(self) -> None:
-        pass
-
-
-class RunningCount(StatefulProcessor):
-    """Per key: one output per input row with the count so far, in the order of ``seq``.
-
-    Input rows: (group_key, seq, ...).  Output: (seq, group_key, count).
-    """
+def run_steps(stream: DataFrame, step: Step, sink: str, state: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Run ``step`` on each micro-batch of ``stream``; by default until all present input is read."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            out, rows, latest = step(batch, *held(spark, state, batch_id))
+            out.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+            mark = spark.range(1).select(F.lit(latest).cast("long").alias("latest"))
+            for name, table in (("rows", rows), ("latest", mark)):
+                keyed.merge(spark, table, f"{state}/{name}", batch_id, lambda old, new: new)
+        finally:
+            batch.unpersist()
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()
+    query.awaitTermination()
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        n = self.count.get()[0] if self.count.exists() else 0
-        batch = pd.concat(list(rows)).sort_values("seq")
-        counts = range(n + 1, n + 1 + len(batch))
-        self.count.update((n + len(batch),))
-        yield pd.DataFrame({"seq": batch["seq"].to_numpy(), "group_key": key[0], "count": list(counts)})
 
-    def close(self) -> None:
-        pass
+def output(spark: SparkSession, sink: str) -> DataFrame:
+    """All rows that the job has written to ``sink``."""
+    return spark.read.parquet(sink).drop("batch")
 
 
-class RunningSum(StatefulProcessor):
-    """Per key: one output per input row with the running sum of ``inc``, in (seq, pos) order.
+def later(latest: int | None, rows: DataFrame, time: str) -> int | None:
+    """The latest event time of ``rows`` and earlier ones."""
+    return max((t for t in (latest, rows.agg(F.max(F.unix_micros(time))).first()[0]) if t is not None), default=None)
 
-    Input rows: (group_key, seq, pos, inc).  Output: (seq, pos, group_key, total).
-    """
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", StructType([StructField("t", LongType())]))
+def running_sum(key: str, order: list[str], value: Column, out: str) -> Step:
+    """Step that adds ``out``: the sum of ``value`` over this and all earlier rows of the same ``key``.
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        base = self.total.get()[0] if self.total.exists() else 0
-        batch = pd.concat(list(rows)).sort_values(["seq", "pos"])
-        totals = batch["inc"].astype("int64").cumsum() + base
-        self.total.update((int(totals.iloc[-1]),))
-        yield pd.DataFrame({"seq": batch["seq"].to_numpy(), "pos": batch["pos"].to_numpy(),
-                            "group_key": key[0], "total": totals.to_numpy()})
+    The first of ``order`` is a whole number that rises from batch to batch.  Totals so far join the
+    ordered scan as rows that come first, so a frequent key is spread over many tasks here as well.
+    """
+    def step(batch: DataFrame, totals: DataFrame | None, latest: int | None) -> tuple:
+        rows = batch.withColumn("_value", value).withColumn("_new", F.lit(True))
+        if totals is not None:
+            carried = totals.withColumns({"_new": F.lit(False), order[0]: F.lit(_FIRST)})
+            rows = rows.unionByName(carried, allowMissingColumns=True)
+        summed = ordered.running(rows, [key], order, ordered.offset_block(order[0]), F.col("_value"), "sum", out)
+        return summed.where("_new").drop("_new", "_value"), rows.groupBy(key).agg(F.sum("_value").alias("_value")), latest
 
-    def close(self) -> None:
-        pass
+    return step
 
 
-class IdleTimer(StatefulProcessor):
-    """Emits (key, count, fire_time) each time a key stays idle for more than ``gap_ms``.
+def closing_windows(time: str, place: Callable[[DataFrame, int | None], DataFrame],
+                    finish: Callable[[DataFrame], DataFrame], delay_seconds: int = 0) -> Step:
+    """Step that emits each window once, when the watermark passes its end.
 
-    Input rows: (group_key, t_ms, seq).  Rows wait in a buffer until the
-    event-time watermark passes them and are then counted in (t, seq) order, so
-    rows that arrive out of order within the watermark delay are handled as if
-    they had arrived in order.  A gap between two counted rows is emitted when
-    the later row is counted; a gap after the last row is emitted by an
-    event-time timer once the watermark passes last + gap, and never twice.
-    The count is never reset.
+    ``place`` puts rows into windows, given the latest earlier event time, and ``finish`` sums up windows.  Rows of open windows are held.  Each row meets the watermark
+    of the rows before it, as in the batch jobs, so the result doesn't depend on where batches end.
     """
-
-    def __init__(self, gap_ms: int) -> None:
-        self.gap_ms = gap_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.meta = handle.getValueState("meta", StructType([
-            StructField("count", LongType()), StructField("last", LongType()), StructField("emitted", LongType()),
-        ]))
-        self.buffer = handle.getListState("buffer", StructType([StructField("t", LongType()), StructField("seq", LongType())]))
-
-    def _advance(self, key, watermark: int) -> list:
-        count, last, emitted = self.meta.get() if self.meta.exists() else (0, None, 0)
-        pending = sorted(self.buffer.get()) if self.buffer.exists() else []
-        ready = [r for r in pending if r[0] <= watermark]
-        waiting = [r for r in pending if r[0] > watermark]
-        out = []
-        for t, _ in ready:
-            if last is not None and not emitted and t - last > self.gap_ms:
-                out.append((key[0], count, last + self.gap_ms))
-            count, last, emitted = count + 1, t, 0
-        if last is not None and not emitted and watermark >= last + self.gap_ms:
-            out.append((key[0], count, last + self.gap_ms))
-            emitted = 1
-        self.meta.update((count, last, emitted))
-        self.buffer.clear()
-        if waiting:
-            self.buffer.put(waiting)
-        if last is not None and not emitted:
-            self.handle.registerTimer(last + self.gap_ms)
-        return out
-
-    @staticmethod
-    def _frame(out) -> Iterator[pd.DataFrame]:
-        if out:
-            yield pd.DataFrame({
-                "group_key": pd.Series([o[0] for o in out], dtype=object),
-                "count": pd.Series([o[1] for o in out], dtype="int64"),
-                "fire_time": pd.to_datetime(pd.Series([o[2] for o in out], dtype="int64"), unit="ms", utc=True),
-            })
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows))
-        new = list(zip(batch["t_ms"].astype("int64").tolist(), batch["seq"].astype("int64").tolist()))
-        self.buffer.appendList(new)
-        for t in sorted({t for t, _ in new}):
-            self.handle.registerTimer(t)
-        yield from self._frame(self._advance(key, timerValues.getCurrentWatermarkInMs()))
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._frame(self._advance(key, timerValues.getCurrentWatermarkInMs()))
-
-    def close(self) -> None:
-        pass
+    def step(batch: DataFrame, open_rows: DataFrame | None, latest: int | None) -> tuple:
+        placed = place(batch, latest)
+        if open_rows is not None:
+            placed = open_rows.unionByName(placed)
+        latest = later(latest, batch, time)
+        closed = F.lit(False) if latest is None else F.unix_micros("window_end") <= latest - delay_seconds * 1_000_000
+        return finish(placed.where(closed)), placed.where(~closed), latest
+
+    return step

@@ -1,14 +1,16 @@
 """Continuous jobs: the final state after a stream equals the batch result, across
 several micro-batches, a stop and restart from the checkpoint, and a replayed batch."""
 
+import json
 import os
 
 from helpers import assert_equal, rows
 from pyspark.sql import functions as F
 
-from eventide.plans import cdn, devices, payments, trees, users
+from eventide.plans import cdn, devices, payments, trees, users, words
 from eventide.session import table_path
 from eventide.sinks import keyed
+from eventide.streaming.state import output
 
 
 def split_table(spark, root, name, order_col, parts, folder):
@@ -105,79 +107,74 @@ def test_tree_score_stream_no_duplicates_after_restart(spark, sf001, tmp_path):
     assert rows(spark.read.parquet(out)) == rows(trees.score(PipelineModel.load(model), trees.load(spark, sf001)))
 
 
+def replayed(spark, job, folder, parts, **options):
+    """Run a job over ``parts`` one file a micro-batch, with a stop after the first and the last batch repeated."""
+    src, out, state, chk = (str(folder / n) for n in ["src", "out", "state", "chk"])
+    for some in (parts[:1], parts[1:]):
+        stage(some, src)
+        job(spark, src, out, state, chk, max_files_per_trigger=1, **options)
+    forget_last_commit(chk)
+    job(spark, src, out, state, chk, max_files_per_trigger=1, **options)
+    return output(spark, out), state
+
+
 def test_running_count_stream_equals_batch(spark, sf001, tmp_path):
     parts = split_table(spark, sf001, "user_actions", "action_id", 3, str(tmp_path / "parts"))
-    src, out, chk = (str(tmp_path / n) for n in ["src", "counts", "chk"])
-    stage(parts[:1], src)
-    users.run_running_count_stream(spark, src, out, chk, max_files_per_trigger=1)
-    stage(parts[1:], src)
-    users.run_running_count_stream(spark, src, out, chk, max_files_per_trigger=1)
-    assert rows(spark.read.parquet(out)) == rows(users.user_action_running_count_query(spark, sf001))
+    out, _ = replayed(spark, users.run_running_count_stream, tmp_path, parts)
+    assert rows(out.select("action_id", "name", "count")) == rows(users.user_action_running_count_query(spark, sf001))
+
+
+def test_token_running_sums_stream(spark, sf001, tmp_path):
+    parts = split_table(spark, sf001, "token_rows", "row_id", 3, str(tmp_path / "parts"))
+    out, _ = replayed(spark, words.run_token_running_sums_stream, tmp_path, parts)
+    assert rows(out.select("row_id", "pos", "token", "total")) == rows(words.token_running_sums_query(spark, sf001))
 
 
-def test_idle_counts_stream_with_timers(spark, sf001, tmp_path):
+def test_idle_counts_stream_with_out_of_order_files(spark, sf001, tmp_path):
     parts = split_table(spark, sf001, "user_actions", "action_id", 4, str(tmp_path / "parts"))
-    src, out, chk = (str(tmp_path / n) for n in ["src", "idle", "chk"])
-    stage(parts, src)
-    # A made-up action far in the future moves the watermark past every pending gap.
-    base = spark.read.parquet(table_path(sf001, "user_actions"))
-    closing = spark.createDataFrame([(10**12, "2030-01-01 00:00:00", "zz-closing", "m", "click", 0)], base.schema)
-    closing.coalesce(1).write.parquet(str(tmp_path / "parts" / "last"))
-    stage([str(tmp_path / "parts" / "last")], src)
-    users.run_idle_counts_stream(spark, src, out, chk, max_files_per_trigger=1)
-    got = spark.read.parquet(out).filter("name <> 'zz-closing'")
+    out, state = replayed(spark, users.run_idle_counts_stream, tmp_path, parts)
+    assert out.count() > 0
+    got = out.unionByName(users.pending_idle_counts(spark, state))
     assert rows(got) == rows(users.user_idle_counts_query(spark, sf001))
 
 
-def test_token_running_sums_stream(spark, sf001, tmp_path):
-    from eventide.plans import words
+def test_idle_count_of_an_action_behind_the_watermark(spark, tmp_path):
+    # Made-up actions of one user; the third comes 40 s after its time, when the watermark has passed it.
+    parts = []
+    for i, ts in enumerate(["00:00:00", "00:10:00", "00:09:20", "00:20:00"]):
+        parts.append(str(tmp_path / f"a{i}"))
+        row = spark.createDataFrame([(i, f"2024-03-04 {ts}", "u", "m", "click", 0)],
+                                    "action_id long, ts string, name string, sex string, action string, is_delete int")
+        row.coalesce(1).write.parquet(parts[-1])
+    out, state = replayed(spark, users.run_idle_counts_stream, tmp_path, parts, delay_seconds=0)
+    got = out.unionByName(users.pending_idle_counts(spark, state, delay_seconds=0)).withColumn("fire_time", F.date_format("fire_time", "HH:mm:ss"))
+    assert rows(got) == rows(spark.createDataFrame([("u", 1, "00:01:00"), ("u", 3, "00:11:00"), ("u", 4, "00:21:00")], got.schema))
 
-    parts = split_table(spark, sf001, "token_rows", "row_id", 3, str(tmp_path / "parts"))
-    src, out, chk = (str(tmp_path / n) for n in ["src", "sums", "chk"])
+
+def test_device_windows_stream_equals_batch(spark, sf001, tmp_path):
+    parts = split_table(spark, sf001, "device_msg", "msg_offset", 3, str(tmp_path / "parts"))
+    out, state = replayed(spark, devices.run_windows_stream, tmp_path, parts)
+    assert out.count() > 0
+    got = out.unionByName(devices.open_payloads(spark, state))
+    assert rows(got) == rows(devices.device_window_payloads_query(spark, sf001))
+
+
+def test_sliding_totals_stream_equals_batch(spark, sf001, tmp_path):
+    parts = split_table(spark, sf001, "payment_msg", "msg_offset", 3, str(tmp_path / "parts"))
+    out, state = replayed(spark, payments.run_sliding_totals_stream, tmp_path, parts)
+    assert out.count() > 0
+    assert_equal(rows(out.unionByName(payments.open_windows(spark, state))), rows(payments.payment_sliding_totals_query(spark, sf001)))
+
+
+def test_platform_index_adds_up_to_the_totals(spark, sf001, tmp_path):
+    parts = split_table(spark, sf001, "payment_msg", "msg_offset", 3, str(tmp_path / "parts"))
+    src, sink, quar, chk = (str(tmp_path / n) for n in ["src", "docs", "quar", "chk"])
     stage(parts, src)
-    words.run_token_running_sums_stream(spark, src, out, chk, max_files_per_trigger=1)
-    assert rows(spark.read.parquet(out)) == rows(words.token_running_sums_query(spark, sf001))
-
-
-def test_device_windows_stream_one_message_per_batch(spark, tmp_path):
-    # Made-up readings, one per micro-batch; the third arrives late for two of its windows.
-    # Spark applies a new watermark to late rows one micro-batch after it moves, so an
-    # undecodable spacer message follows each reading.
-    def reading(ts, a):
-        return '{"ps_key": "k", "device_type": "1", "result_data": {"a": "%s"}, "time_stamp": "%s"}' % (a, ts)
-
-    spacer = "not json"
-    values = [reading("2024-03-04 08:20:00", 1), spacer, reading("2024-03-04 09:00:00", 2), spacer,
-              reading("2024-03-04 08:50:00", 3), spacer, reading("2024-03-04 10:00:00", 4), spacer]
-    src = tmp_path / "src"
-    for i, v in enumerate(values):
-        p = str(tmp_path / f"m{i}")
-        spark.createDataFrame([(i + 1, v)], "msg_offset long, value string").coalesce(1).write.parquet(p)
-        stage([p], str(src))
-    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
-    devices.run_windows_stream(spark, str(src), out, chk, max_files_per_trigger=1)
-    msgs = spark.createDataFrame(list(enumerate(values, 1)), "msg_offset long, value string")
-    closed_by_last = F.col("end_time") <= F.lit("2024-03-04 10:00:00").cast("timestamp")
-    assert rows(spark.read.parquet(out)) == rows(devices.device_window_payloads(msgs).filter(closed_by_last))
-
-
-def test_payment_sliding_stream_one_message_per_batch(spark, tmp_path):
-    # Made-up payments, one per micro-batch, each followed by an undecodable spacer message;
-    # the third is more than the 10-minute delay behind the second.
-    def pay(ts, amount):
-        return '{"createTime": "%s", "orderId": 1, "payAmount": %s, "payPlatform": 0, "provinceId": 2}' % (ts, amount)
-
-    spacer = "not json"
-    values = [pay("2024-03-04 08:20:00", 1.5), spacer, pay("2024-03-04 09:00:00", 2.0), spacer,
-              pay("2024-03-04 08:40:00", 4.0), spacer, pay("2024-03-04 10:00:00", 8.0), spacer]
-    src = tmp_path / "src"
-    for i, v in enumerate(values):
-        p = str(tmp_path / f"m{i}")
-        spark.createDataFrame([(i + 1, None, v)], "msg_offset long, arrival_ts timestamp, value string").coalesce(1).write.parquet(p)
-        stage([p], str(src))
-    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
-    payments.run_sliding_totals_stream(spark, str(src), out, chk, max_files_per_trigger=1)
-    msgs = spark.createDataFrame([(i + 1, None, v) for i, v in enumerate(values)],
-                                 "msg_offset long, arrival_ts timestamp, value string")
-    closed = F.col("window_end") <= F.lit("2024-03-04 09:50:00").cast("timestamp")
-    assert rows(spark.read.parquet(out)) == rows(payments.payment_sliding_totals(msgs).filter(closed))
+    keys, figures = ("province", "platform"), ("payments", "pay_amount")
+    payments.run_payment_totals_stream(spark, src, sink, quar, chk, max_files_per_trigger=1, keys=keys, figures=figures)
+    index = keyed.read(spark, sink)
+    total = index.groupBy("province").agg(F.sum("pay_amount").alias("pay_amount"))
+    assert_equal(rows(total), rows(payments.payment_totals_query(spark, sf001)))
+    one = index.where("province = 'Beijing' and platform = 0").first()
+    assert one["doc_id"] == "Beijing$0"
+    assert json.loads(one["body"]) == {"province": "Beijing", "platform": 0, "payments": one["payments"], "pay_amount": one["pay_amount"]}
