@@ -44,6 +44,7 @@ RULES = (
 )
 
 _MOST_WORDS = 64
+_RUN = 512
 
 
 def _all_of(parts: list):
@@ -156,10 +157,14 @@ def _counts(match: Column, rule: Rule) -> Column:
 
 
 def spans(text: Column, rule: Rule) -> Column:
-    """Places of a rule's findings in code points, end exclusive: ``array<struct<start, end>>``."""
+    """Places of a rule's findings in code points, end exclusive: ``array<struct<start, end>>``.
+
+    Places are summed up in runs of matches, so that a text with very many of them stays affordable.
+    """
     found, between = _matches(text, rule)
-    steps = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda gap, m: F.struct(
-        F.length(gap).alias("gap"), F.length(m).alias("length"), _counts(m, rule).alias("counts")))
+    # the text after the last match has none of its own
+    steps = F.zip_with(between, found, lambda gap, m: F.struct(
+        F.length(gap).alias("gap"), F.coalesce(F.length(m), F.lit(0)).alias("length"), F.coalesce(_counts(m, rule), F.lit(False)).alias("counts")))
     place = "struct<start:int,end:int>"
     state = f"struct<at:int,found:array<{place}>>"
     none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{place}>").alias("found")).cast(state)
@@ -170,7 +175,16 @@ def spans(text: Column, rule: Rule) -> Column:
         here = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(x["counts"], F.concat(done["found"], here)).otherwise(done["found"]).alias("found")).cast(state)
 
-    return F.aggregate(steps, none, step, lambda done: done["found"])
+    def join(done: Column, run: Column) -> Column:
+        moved = F.transform(run["found"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end")))
+        return F.struct((done["at"] + run["at"]).alias("at"), F.concat(done["found"], moved).alias("found")).cast(state)
+
+    def runs(every: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(every), F.lit(_RUN))
+        return F.transform(first, lambda i: F.aggregate(F.slice(every, i, F.lit(_RUN)), none, step))
+
+    # as an element of an array, the steps are computed once for all runs
+    return F.aggregate(F.flatten(F.transform(F.array(steps), runs)), none, join, lambda done: done["found"])
 
 
 def _with_candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> tuple[DataFrame, dict[str, Column]]:
