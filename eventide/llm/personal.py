@@ -13,6 +13,8 @@ estimates use every span, yet only these counts reach the driver.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -105,12 +107,15 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, bool, int]]:
         return []
     base = base_spans(text)
     out = [(*s, True, 0) for s in base]
+    starts = sorted(s for _, s, _ in base)
+    # how far the base spans reach that begin before each place
+    reach = [0, *accumulate((e for _, _, e in sorted(base, key=lambda s: s[1])), max)]
     for kind, pattern in _LOOSE:
         if kind == 4 and not re.search(r"[\[(](?:at|AT)[\])]", text):
             continue
         for m in pattern.finditer(text):
             a, b = m.span()
-            if not any(s < b and a < e for _, s, e in base):
+            if reach[bisect_left(starts, b)] <= a:
                 out.append((kind, a, b, False, _votes(text, kind, a, b)))
     return out
 

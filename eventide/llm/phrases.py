@@ -17,6 +17,7 @@ import numpy as np
 
 SLOTS = 64
 _EMPTY = "...."
+_BLOCK = 1 << 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,14 +69,28 @@ def parse(x: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _merged(x, begins, np.flatnonzero(peak))
 
 
-def fingerprints(texts: Iterable[str | None], levels: int = 3, slots: int = SLOTS) -> list[str]:
+def fingerprints(texts: Iterable[str | None], levels: int = 3, slots: int = SLOTS, block: int = _BLOCK) -> list[str]:
     """A fingerprint for each text, ``slots`` times four characters.
 
     Phrases of the last level count, about 30 characters long, together with those of the level
     below, so that short texts have some as well.  Equal texts have equal fingerprints; null and empty
     texts have one of empty slots only.
+
+    Texts are parsed together, up to about ``block`` characters at a time, which bounds the memory in
+    use; only a longer text needs more.
     """
-    texts = [t or "" for t in texts]
+    out, held, size = [], [], 0
+    for t in texts:
+        t = t or ""
+        if held and size + len(t) > block:
+            out += _fingerprints(held, levels, slots)
+            held, size = [], 0
+        held.append(t)
+        size += len(t)
+    return out + _fingerprints(held, levels, slots)
+
+
+def _fingerprints(texts: list[str], levels: int, slots: int) -> list[str]:
     sizes = np.array([len(t) for t in texts])
     some = np.flatnonzero(sizes)
     table = np.full((len(texts), slots), np.iinfo(np.uint64).max, np.uint64)

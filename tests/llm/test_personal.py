@@ -24,6 +24,13 @@ def test_long_runs_take_no_longer_than_their_length():
     assert base_spans("1" * 300_000 + " " + "a." * 200_000 + "+1" * 100_000) == []
 
 
+def test_proposals_beside_and_inside_base_spans():
+    text = "+1 212 555 0100, 212 555 0101 "
+    found = find_spans(text * 20_000)
+    assert len(found) == 40_000
+    assert [s[:4] for s in found if s[1] < 2 * len(text)] == [(3, 0, 15, True), (3, 30, 45, True), (5, 17, 29, False), (5, 47, 59, False)]
+
+
 def test_reliable_labelers_outweigh_an_unreliable_one():
     draw = np.random.default_rng(1)
     real = draw.random(20_000) < 0.4

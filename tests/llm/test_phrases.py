@@ -30,6 +30,7 @@ def test_texts_are_fingerprinted_alike_alone_and_together():
     texts = [words(i, i) for i in range(40)] + ["", None, "a", "aa", "aaaa" * 5000, "ab" * 3000, " ", "\n" * 7, words(3, 20_000)]
     together = fingerprints(texts)
     assert together == [fingerprints([t])[0] for t in texts]
+    assert together == fingerprints(texts, block=1000)
     assert all(len(f) == 256 for f in together) and together[40] == together[41] == "." * 256
     assert all(likeness(f, f) == 1 for f in together) and likeness(together[40], together[48]) == 0
     assert fingerprints([]) == [] and fingerprints([None]) == ["." * 256]
