@@ -14,11 +14,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False,
+                   line_breaks: bool = True) -> DataFrame:
     """Headerless delimited files read with a declared schema (no inference).
 
     Fields may be double-quoted, a doubled quote standing for one; an empty
     unquoted field is NULL and ``""`` is the empty string; spaces are kept.
+    Quoted fields may hold line breaks, so each file is read by one task; with ``line_breaks``
+    False they may not, and large files are split among tasks.
     """
     return (
         spark.read.schema(schema)
@@ -26,7 +29,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("nullValue", NULL_MARKER)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.strings import py_slice
 from eventide.plans import words as W
+from eventide.sinks import files
+from eventide.sources import text
 
 SQL_CHECKED = ["word_count_file", "word_slices", "token_counts", "token_pairs_lateral", "token_pairs_lateral_left",
            "token_running_sums"]
@@ -60,3 +62,16 @@ def test_word_count_file_round_trip(spark, tmp_path):
     assert {r["word"]: r["count"] for r in back.collect()} == expected
     again = W.run_word_count(spark, str(src), str(out))
     assert {r["word"]: r["count"] for r in again.collect()} == expected
+
+
+def test_large_delimited_files_are_split_where_fields_hold_no_line_breaks(spark, tmp_path):
+    rows = [(i, w) for i, w in enumerate(["plain", "a,b", 'say "x"', "", None, " kept "] * 200)]
+    files.write_delimited(spark.createDataFrame(rows, "id int, word string").coalesce(1), str(tmp_path / "csv"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        split = text.read_delimited(spark, str(tmp_path / "csv"), "id int, word string", line_breaks=False)
+        assert split.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, split.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
