@@ -100,20 +100,21 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
 
 
 def near_duplicate_classes(prints: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Component of each fingerprint in ``prints (doc_id, fingerprint)``: ``(fingerprint, component_id)``.
+    """Component of each fingerprint in ``prints (doc_id, fingerprint)``: ``(fingerprint, component_id, root)``.
 
     Equal fingerprints are one class from the start, so copies are never paired with each other.
     ``component_id`` is the smallest document id reachable through links; it is null only where no
-    member has an id.
+    member has an id.  As ids may be missing or repeated, only ``root``, one of the component's own
+    fingerprints, tells components apart.
     """
     classes = keep_rows(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     linked = connected_components(near_fingerprints(classes.select("fingerprint"), max_bits))
     linked = keep_rows(linked.select(F.col("node").alias("fingerprint"), F.col("component_id").alias("root")))
     merged = classes.join(linked, "fingerprint")
     least = merged.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    merged = merged.join(least, "root").select("fingerprint", "component_id")
+    merged = merged.join(least, "root").select("fingerprint", "component_id", "root")
     return classes.join(merged, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"), F.coalesce("root", "fingerprint").alias("root"))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
@@ -139,9 +140,8 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int =
     prints = rows.select(F.col("id").alias("doc_id"), F.col("print").alias("fingerprint"))
     classes = keep_rows(near_duplicate_classes(prints, max_bits))
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("fingerprint"))
-    group = F.coalesce(F.struct("component_id"), F.struct(F.lit(None).cast("long").alias("component_id")))
     kept = (
-        prints.join(classes, "fingerprint").groupBy(group.alias("group")).agg(F.min(order).alias("best"))
+        prints.join(classes, "fingerprint").groupBy("root").agg(F.min(order).alias("best"))
         .select(F.struct(F.col("best.doc_id").alias("id"), F.col("best.fingerprint").alias("print")).alias("key"))
     )
     once = Window.partitionBy("key").orderBy("key")

@@ -75,3 +75,13 @@ def test_one_row_of_each_component_stays(spark):
     assert kept.count() == groups.select(F.struct("component_id")).distinct().count()
     assert drop_near_duplicates(docs.limit(0)).count() == 0
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    draw = random.Random(8)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(9)]
+    ids = [None, None, None, None, 5, 5, 5, 6, 7]
+    rows = [*zip(ids, texts), (None, texts[0]), (5, texts[4]), (8, texts[1]), (9, texts[5].upper())]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.doc_id for r in kept if r.text == texts[1]} == {8}
