@@ -32,12 +32,21 @@ class Rule:
     least: int = 0
 
 
+#: A private key from its first line to its last.  Where the last line is missing, the key's lines are those
+#: of nothing but base64 characters, after headers of its own.  Line ends may be escaped, as in JSON.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:(?:[\s>]|\\[nr])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    r"(?:(?:[\s>]|\\[nr])*+(?:[A-Za-z0-9+/]{32,}+={0,2}|[A-Za-z0-9+/]++={0,2}(?=[\x20\t]*+(?:[\r\n\\\"'<]|$))))*+)"
+)
+
 #: Kinds in the order in which findings at the same place are listed.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{16,}+"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("hosting_token", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}+"),
     Rule("chat_token", r"(?:xoxb|xoxp|xoxa|xoxr)-[A-Za-z0-9-]{10,}+"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
