@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.mixture import mixed_documents
+from eventide.llm.mixture import mixed_documents, prose_weight
 from eventide.llm.packing import pack, token_pieces
 from eventide.llm.quality import train_quality
 from eventide.llm.secrets import redact_secrets
@@ -37,8 +37,8 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or thin out sources to their target shares."""
-    return mixed_documents(docs)
+    """Repeat or thin out sources to their target shares, better texts first."""
+    return mixed_documents(docs, quality=prose_weight(F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

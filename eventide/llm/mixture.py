@@ -5,28 +5,49 @@ budget is filled with a random selection.  For that, each document draws an expo
 its quality weight, and documents are taken in ascending order of their keys until the budget is used
 up (Efraimidis-Spirakis sampling).  The last document taken may contribute only its first words.
 
-Keys fall into bins, and word totals per source and bin tell at once which bins are taken whole; only
+Keys fall into bins of equal width on a logarithmic scale, and word totals per source and bin tell at once which bins are taken whole; only
 the bin where a budget ends is sorted.  So no task ever holds a whole source.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import keep_table, word_count
 
-#: Keys per source are counted in this many bins.
+#: No bin is expected to hold more than this part of a source's documents, whatever their weights are.
 BINS = 4096
+_NO_BIN = -(1 << 31)
+
+
+def prose_weight(text: Column) -> Column:
+    """Quality weight of a text: the share of letters, which junk, tables and strings of short words lack.
+
+    Blanks, digits and signs other than commas, stops and hyphens count as no letters.  The share is
+    raised to the eighth power, as good and bad texts differ by little.  Null and empty texts weigh nothing.
+    """
+    letters = F.length(F.replace(text, F.lit(" "), F.lit(""))) - F.regexp_count(text, F.lit(r"[!-+/-@\[-`{-~]"))
+    return F.coalesce(F.pow(F.try_divide(letters, F.length(text)), F.lit(8.0)), F.lit(0.0))
 
 
 def _key(quality: Column | None, seed: int) -> Column:
     """Exponential key of a document, the same in every run; a heavier document's tends to be smaller."""
     draw = (F.shiftrightunsigned(F.xxhash64("_doc.id", "_doc.size", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    weight = F.lit(1.0) if quality is None else F.greatest(F.coalesce(quality.cast("double"), F.lit(0.0)), F.lit(1e-9))
+    weight = F.lit(1.0) if quality is None else F.greatest(F.nanvl(F.coalesce(quality.cast("double"), F.lit(0.0)), F.lit(0.0)), F.lit(1e-9))
     return -F.log(draw) / weight
 
 
+def _bin(key: Column) -> Column:
+    """Bin of a key; bins ascend with keys.
+
+    The logarithm of an exponential key has a density of at most 1/e, and a weight only shifts it.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-300))) * (BINS / math.e)).cast("int")
+
+
 def source_budgets(totals: DataFrame, max_epochs: float = 3.0, words: float | None = None) -> DataFrame:
     """Words to take from each source: ``(source, weight, size) -> (source, size, target)``.
 
@@ -74,7 +95,7 @@ def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None =
         (F.lit(1.0) if quality is None else quality).alias("_quality"),
     )
     key = _key(None if quality is None else F.col("_quality"), seed)
-    rows = rows.withColumn("_key", key).withColumn("_bin", (BINS * (1 - F.exp(-F.col("_key")))).cast("int"))
+    rows = rows.withColumn("_key", key).withColumn("_bin", _bin(F.col("_key")))
     source, unnamed, size = F.col("_doc.source"), F.col("_doc.unnamed"), F.col("_doc.size")
     bins = keep_table(
         rows.groupBy(source.alias("_source"), unnamed.alias("_unnamed"), "_bin").agg(F.sum(size).alias("words")), "mix-bins")
@@ -92,7 +113,7 @@ def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None =
     )
     plan = keep_table(budgets.join(ends, ["_source", "_unnamed"], "left"), "mix-plan")
     planned = rows.join(plan, (source == F.col("_source")) & (unnamed == F.col("_unnamed")))
-    last = F.coalesce(F.col("end._bin"), F.lit(-1))
+    last = F.coalesce(F.col("end._bin"), F.lit(_NO_BIN))
     whole = planned.where(F.col("_bin") != last).withColumn("_part", F.when(F.col("_bin") < last, size).otherwise(F.lit(0)))
     in_bin = Window.partitionBy("_source", "_unnamed").orderBy("_key", "_doc.id", size).rowsBetween(Window.unboundedPreceding, -1)
     room = F.col("rest") - F.col("end.before") - F.coalesce(F.sum(size).over(in_bin), F.lit(0))

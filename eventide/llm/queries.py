@@ -22,8 +22,11 @@ def held_out() -> Column:
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a mix as large as the corpus takes from each document, sources weighing 1, 2, 3 in turn."""
-    taken = mixture.mix(corpus(spark, root).select("doc_id", "source", "text"))
+    """Words that a mix as large as the corpus takes from each document, sources weighing 1, 2, 3 in turn.
+
+    Where a source gives only a part, its better texts are preferred.
+    """
+    taken = mixture.mix(corpus(spark, root).select("doc_id", "source", "text"), quality=mixture.prose_weight(F.col("text")))
     return taken.select("document.doc_id", "size", "source_size", "target", "taken")
 
 

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm.mixture import mix, mixed_documents
+from eventide.llm.mixture import BINS, _bin, _key, mix, mixed_documents, prose_weight
+from eventide.llm.queries import source_mixture
 
 SCHEMA = "doc_id long, text string, source string, n_chars int, size string"
 
@@ -62,3 +63,23 @@ def test_mixed_documents_hold_the_words_taken(docs, spark):
     assert {k: n for k, n in want.items() if n} == {k: n for k, n in got.items() if n and n > 0}
     assert mixed_documents(docs.limit(0)).count() == 0
     assert mixed_documents(spark.createDataFrame([(1, None, None, None, None)], SCHEMA)).count() == 3
+
+
+def test_no_bin_holds_much_of_a_source_whatever_the_weights(spark):
+    keys = spark.range(200_000).select(F.struct("id", F.lit(5).alias("size")).alias("_doc"))
+    for weight in (None, F.lit(0.1), F.lit(0), F.lit(None), F.lit(float("nan")), F.lit(1e6), F.col("_doc.id") % 3):
+        bins = keys.select(_key(weight, 11).alias("key")).groupBy(_bin(F.col("key")).alias("bin")).agg(
+            F.count("*").alias("n"), F.min("key").alias("least"), F.max("key").alias("most")).orderBy("bin").collect()
+        assert sum(b.n for b in bins) == 200_000 and max(b.n for b in bins) < 3 * 200_000 / BINS
+        assert all(a.most < b.least for a, b in zip(bins, bins[1:]))
+
+
+def test_reports_prefer_better_texts(spark, tmp_path):
+    good, junk = "Many longer words make sentences, mostly.", "a## | b$$ | 17 %%% c!! | d"
+    rows = [(i, good if i % 2 else junk, f"s{i % 4 // 2}") for i in range(8000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    taken = source_mixture(spark, str(tmp_path)).where("source_size > target").groupBy((F.col("doc_id") % 2).alias("good"))
+    share = {r.good: r.share for r in taken.agg((F.sum("taken") / F.sum("size")).alias("share")).collect()}
+    assert share[1] > 0.9 and share[0] < 0.6
+    weights = spark.createDataFrame([(None,), ("",), ("  ",), ("abc",)], "text string").select(prose_weight(F.col("text"))).collect()
+    assert [w[0] for w in weights] == [0, 0, 0, 1]
