@@ -3,7 +3,7 @@
 Every source gets a budget of words.  Whole passes over a source come first; what is left of its
 budget is filled with a random selection.  For that, each document draws an exponential key, scaled by
 its quality weight, and documents are taken in ascending order of their keys until the budget is used
-up (Efraimidis-Spirakis sampling).  The last document taken may contribute only its first words.
+up (Efraimidis-Spirakis sampling).  The last document taken may count with only a part of its words.
 
 Keys fall into bins of equal width on a logarithmic scale, and word totals per source and bin tell at once which bins are taken whole; only
 the bin where a budget ends is sorted.  So no task ever holds a whole source.
@@ -128,15 +128,11 @@ def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None =
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, in the columns of ``documents``.
 
-    Where only a document's first words are taken, ``text`` ends after them and ``n_chars``, if
-    there is one, is their length.
+    Texts stay whole.  The document in which a source's budget ends is taken that last time if this
+    comes nearer to the budget than leaving it out.
     """
-    taken = mix(documents, **options).withColumn("pass", F.explode(F.expr("if(passes > 0, sequence(1, passes), array())")))
-    full = F.least(F.col("taken") - (F.col("pass") - 1) * F.col("size"), F.col("size"))
-    text = F.col("document.text")
-    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    part = full < F.col("size")
-    changed = {"text": F.when(part, F.array_join(F.slice(pieces, 1, full.cast("int")), "")).otherwise(text)}
-    if "n_chars" in documents.columns:
-        changed["n_chars"] = F.when(part, F.length(changed["text"])).otherwise(F.col("document.n_chars")).cast(documents.schema["n_chars"].dataType)
-    return taken.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns])
+    taken = mix(documents, **options)
+    part = F.col("taken") - (F.col("passes") - 1) * F.col("size")
+    times = F.col("passes") - F.when(2 * part < F.col("size"), 1).otherwise(0)
+    copies = taken.withColumn("_times", times).withColumn("_pass", F.explode(F.expr("if(_times > 0, sequence(1, _times), array())")))
+    return copies.select(*[F.col(f"document.`{c}`").alias(c) for c in documents.columns])

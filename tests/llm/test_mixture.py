@@ -1,4 +1,7 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eventide.llm.mixture import BINS, _bin, _key, mix, mixed_documents, prose_weight
@@ -55,12 +58,19 @@ def test_heavier_documents_are_taken_more_often(spark):
     assert by_weight[10] > 4 * by_weight[1]
 
 
-def test_mixed_documents_hold_the_words_taken(docs, spark):
+def test_mixed_documents_are_whole_and_as_many_as_taken(docs, spark):
     out = mixed_documents(docs)
     assert out.columns == docs.columns and out.schema.simpleString() == docs.schema.simpleString()
-    got = {r.doc_id: r.n for r in out.groupBy("doc_id").agg(F.sum(F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))).alias("n")).collect()}
-    want = {r.doc_id: r.n for r in mix(docs).groupBy("document.doc_id").agg(F.sum("taken").alias("n")).collect()}
-    assert {k: n for k, n in want.items() if n} == {k: n for k, n in got.items() if n and n > 0}
+    rows, copies = [r.asDict(True) for r in mix(docs).collect()], Counter(map(str, out.collect()))
+    assert set(copies) <= {str(r) for r in docs.collect()}
+    want, last = Counter(), {}
+    for r in rows:
+        times, part = divmod(r["taken"], r["size"]) if r["size"] else (r["passes"], 0)
+        want[str(Row(**r["document"]))] += times + (2 * part >= r["size"] > 0)
+        if part:
+            last.setdefault(r["document"]["source"], []).append(part)
+    assert copies == +want
+    assert last and all(len(parts) == 1 for parts in last.values())
     assert mixed_documents(docs.limit(0)).count() == 0
     assert mixed_documents(spark.createDataFrame([(1, None, None, None, None)], SCHEMA)).count() == 3
 
@@ -83,3 +93,9 @@ def test_reports_prefer_better_texts(spark, tmp_path):
     assert share[1] > 0.9 and share[0] < 0.6
     weights = spark.createDataFrame([(None,), ("",), ("  ",), ("abc",)], "text string").select(prose_weight(F.col("text"))).collect()
     assert [w[0] for w in weights] == [0, 0, 0, 1]
+
+
+def test_a_long_last_document_is_taken_whole_or_not_at_all(spark):
+    docs = spark.createDataFrame([(1, "x " * 1000, "s")], "doc_id long, text string, source string")
+    for words, copies in ((400, 0), (600, 1), (1400, 1), (1600, 2)):
+        assert [r.text for r in mixed_documents(docs, words=words).collect()] == ["x " * 1000] * copies
