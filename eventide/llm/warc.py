@@ -1,8 +1,8 @@
 """WARC archives as a Spark data source: ``spark.read.format("warc")`` and ``df.write.format("warc")``.
 
 Rows are records with the columns of ``SCHEMA``.  Every record is a gzip member of its own whose header
-states the member's length, so a reader can jump over it; members and plain records from other writers
-work as well.  Reading looks at a record's header first.  Conditions on its columns are tested there, and
+states the member's length, so a reader can jump over it; plain records and members of any number of
+records from other writers work as well.  Reading looks at a record's header first.  Conditions on its columns are tested there, and
 payloads of unwanted records are neither unpacked nor decoded.  ``payload=false`` leaves out all payloads.
 
 Options: ``path``; ``payload`` (default true); ``split_mb``, how much one task reads at least (default 32).
@@ -11,6 +11,7 @@ Options: ``path``; ``payload`` (default true); ``split_mb``, how much one task r
 from __future__ import annotations
 
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -34,6 +35,7 @@ FIELDS = {
 SCHEMA = ", ".join(f"{c} string" for c in FIELDS) + ", payload binary"
 _MANIFEST = "_committed.json"
 _CHUNK = 1 << 16
+_GZIP, _VERSION = b"\x1f\x8b", b"WARC/"
 
 
 def _place(path: str) -> tuple[fs.FileSystem, str]:
@@ -59,71 +61,103 @@ def _header(text: bytes) -> dict[str, str]:
 
 
 class _Source:
-    """Bytes of the record at the file's current place, unpacked as far as they are asked for."""
+    """Unpacked bytes from a place in the file on: those of a gzip member, or plain ones.
 
-    def __init__(self, file, start: int):
-        self.file, self.start, self.end, self.data, self.packed = file, start, None, b"", None
+    Either may hold any number of records.  ``data`` from ``at`` on is unpacked but not used yet.
+    """
+
+    def __init__(self, file, start: int, size: int):
+        self.file, self.size, self.end, self.data, self.at, self.packed = file, size, None, b"", 0, None
         file.seek(start)
         head = file.read(24)
-        if head[:2] == b"\x1f\x8b":
+        if head[:2] == _GZIP:
             self.packed = zlib.decompressobj(31)
             if len(head) == 24 and head[3] & 4 and head[12:14] == b"sl" and head[14:16] == b"\x08\0":
-                self.end = start + struct.unpack("<Q", head[16:24])[0]
+                end = start + struct.unpack("<Q", head[16:24])[0]
+                # other writers may put other numbers there
+                self.end = end if start < end <= size else None
         file.seek(start)
 
     def more(self) -> bool:
         if self.packed and self.packed.eof:
             return False
         chunk = self.file.read(_CHUNK)
-        self.data += self.packed.decompress(chunk) if self.packed else chunk
+        if self.packed and not chunk:
+            raise ValueError("the archive ends inside a gzip member")
+        self.data = self.data[self.at:] + (self.packed.decompress(chunk) if self.packed else chunk)
+        self.at = 0
         return bool(chunk)
 
-    def until(self, mark: bytes) -> int:
-        at = 0
-        while (found := self.data.find(mark, at)) < 0:
-            at = max(0, len(self.data) - len(mark))
+    def header(self) -> dict[str, str] | None:
+        """Header of the next record; None where the member, or the plain part of the file, ends."""
+        while True:
+            while self.at < len(self.data) and self.data[self.at] in b"\r\n\0":
+                self.at += 1
+            if self.at < len(self.data):
+                break
             if not self.more():
-                return -1
-        return found
-
-    def take(self, begin: int, size: int) -> bytes:
-        parts, have = [self.data], len(self.data)
-        while have < begin + size:
-            self.data = b""
+                return None
+        while len(self.data) - self.at < len(_VERSION) and self.more():
+            pass
+        if not self.packed and self.data.startswith(_GZIP, self.at):
+            return None
+        if not self.data.startswith(_VERSION, self.at):
+            raise ValueError(f"no WARC record starts with {self.data[self.at:self.at + 40]!r}")
+        seen = 0
+        while (end := self.data.find(b"\r\n\r\n", self.at + seen)) < 0:
+            seen = max(0, len(self.data) - self.at - 3)
             if not self.more():
-                break
-            parts.append(self.data)
-            have += len(self.data)
-        self.data = b"".join(parts)
-        return self.data[begin:begin + size]
+                raise ValueError("the archive ends inside a record's header")
+        fields = _header(self.data[self.at:end])
+        if not re.fullmatch("[0-9]+", fields.get("content-length", "")):
+            raise ValueError(f"a record's header states no length: {self.data[self.at:end][:400]!r}")
+        self.at = end + 4
+        return fields
+
+    def take(self, size: int, keep: bool = True) -> bytes:
+        """The next ``size`` bytes, or none if they are only to be passed over."""
+        parts = []
+        while size > (have := len(self.data) - self.at):
+            if keep:
+                parts.append(self.data[self.at:])
+            size -= have
+            self.data, self.at = b"", 0
+            if not keep and not self.packed and self.file.tell() + size <= self.size:
+                self.file.seek(self.file.tell() + size)
+                return b""
+            if not self.more():
+                raise ValueError("the archive ends inside a record")
+        self.at += size
+        return b"".join([*parts, self.data[self.at - size:self.at]]) if keep else b""
 
-    def after(self, begin: int, size: int) -> int:
-        """Where the next record starts; skips what was not read."""
+    def after(self) -> int:
+        """Where the file goes on after this member or plain part."""
         if self.end:
             return self.end
-        if not self.packed:
-            return self.start + begin + size + 4
-        while not self.packed.eof:
-            self.data = b""
-            if not self.more():
-                break
-        return self.file.tell() - len(self.packed.unused_data)
+        return self.file.tell() - (len(self.packed.unused_data) if self.packed else len(self.data) - self.at)
 
 
 def read_records(file, wanted=lambda values: True, payload: bool = True) -> Iterator[dict]:
-    """Records of an open archive whose header columns ``wanted`` accepts."""
+    """Records of an open archive whose header columns ``wanted`` accepts.
+
+    Gzip members without a record are passed over.  A broken header or an incomplete record is an error.
+    """
     at, size = 0, file.size()
     while at < size:
-        source = _Source(file, at)
-        end = source.until(b"\r\n\r\n")
-        if end < 0:
-            return
-        header = _header(source.data[:end])
-        length = int(header.get("content-length", 0))
-        values = {c: header.get(name.lower()) for c, name in FIELDS.items()}
-        if wanted(values):
-            yield values | {"payload": source.take(end + 4, length) if payload else None}
-        at = source.after(end + 4, length)
+        source = _Source(file, at, size)
+        while (header := source.header()) is not None:
+            length = int(header["content-length"])
+            values = {c: header.get(name.lower()) for c, name in FIELDS.items()}
+            keep = wanted(values)
+            if keep and payload:
+                yield values | {"payload": source.take(length)}
+            elif keep:
+                yield values | {"payload": None}
+            if source.end:
+                break
+            if not (keep and payload):
+                source.take(length, keep=False)
+        at = source.after()
 
 
 @dataclass

@@ -27,6 +27,28 @@ def test_archives_of_other_writers(packed):
     assert [(r["record_id"], r["payload"]) for r in only] == [("<r2>", None)]
 
 
+@pytest.mark.parametrize("data", [
+    gzip.compress(PLAIN), gzip.compress(b"") + gzip.compress(PLAIN), gzip.compress(PLAIN) + gzip.compress(b"\r\n") + b"\0" * 9,
+    PLAIN[:PLAIN.index(b"WARC/", 9)] + gzip.compress(b"") + gzip.compress(PLAIN[PLAIN.index(b"WARC/", 9):]),
+])
+def test_members_hold_any_number_of_records(data):
+    rows = list(warc.read_records(opened(data)))
+    assert [(r["record_id"], len(r["payload"])) for r in rows] == [("<r0>", 0), ("<r1>", 240_000), ("<r2>", 9)]
+    only = list(warc.read_records(opened(data), lambda v: v["record_type"] != "response", payload=False))
+    assert [(r["record_id"], r["payload"]) for r in only] == [("<r0>", None), ("<r2>", None)]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("payload", [True, False])
+def test_broken_archives_are_errors(pack, payload):
+    # Archives damaged on purpose for the test.
+    for data in (PLAIN + b"WARC/1.0\r\nWARC-Type: request\r\n", PLAIN + b"stray text", PLAIN[:-12], PLAIN.replace(b"Content-Length: 9", b"Content-Length: x")):
+        with pytest.raises(ValueError):
+            list(warc.read_records(opened(pack(data)), payload=payload))
+    with pytest.raises(ValueError):
+        list(warc.read_records(opened(gzip.compress(PLAIN)[:-20]), payload=payload))
+
+
 def test_unwanted_payloads_are_jumped_over():
     big = warc.encode_record({"record_type": "response"}, bytes(range(256)) * 40_000)
     data, read = big * 3 + warc.encode_record({"record_type": "request"}, b"x"), []
