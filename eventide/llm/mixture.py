@@ -75,7 +75,7 @@ def repeating_weights(totals: DataFrame, weights: tuple[float, ...] = (1, 2, 3))
     return totals.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int")))
 
 
-def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None = None,
+def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None = None, size: Column | None = None,
         max_epochs: float = 3.0, words: float | None = None, seed: int = 11) -> DataFrame:
     """Decide how much of each document the mix takes.
 
@@ -83,6 +83,7 @@ def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None =
     ``size`` (its words), ``source_size``, ``target`` (both of its source), ``passes`` (how often it is
     taken, a last partial time included) and ``taken`` (words in all).  ``weigh`` adds a ``weight`` to
     ``(source, size)``; ``quality`` is a column of ``documents``, by default equal for all.
+    With ``size``, a column that holds each document's words, ``text`` isn't needed.
 
     Null texts have no words; null sources are a source of their own.  A document without words is
     taken as often as its source has full passes.  Repeated rows count one by one.  An empty table
@@ -91,7 +92,7 @@ def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None =
     rows = documents.select(
         F.struct(*[documents[c] for c in documents.columns]).alias("document"),
         F.struct(documents["doc_id"].alias("id"), F.coalesce(documents["source"], F.lit("")).alias("source"),
-                 documents["source"].isNull().alias("unnamed"), word_count(documents["text"]).alias("size")).alias("_doc"),
+                 documents["source"].isNull().alias("unnamed"), (word_count(documents["text"]) if size is None else size).alias("size")).alias("_doc"),
         (F.lit(1.0) if quality is None else quality).alias("_quality"),
     )
     key = _key(None if quality is None else F.col("_quality"), seed)

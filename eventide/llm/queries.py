@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import embeddings, mixture, packing, personal, quality, secrets, simhash
-from eventide.llm.tables import corpus
+from eventide.llm.tables import corpus, keep_table, word_count
 
 BASE_SECRETS = ("assign", "access", "hex")
 
@@ -26,7 +26,11 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 
     Where a source gives only a part, its better texts are preferred.
     """
-    taken = mixture.mix(corpus(spark, root).select("doc_id", "source", "text"), quality=mixture.prose_weight(F.col("text")))
+    text = F.col("text")
+    # the mix reads its rows several times, texts are looked at once
+    measured = keep_table(corpus(spark, root).select(
+        "doc_id", "source", word_count(text).alias("words"), mixture.prose_weight(text).alias("weight")), "mix-documents")
+    taken = mixture.mix(measured, quality=F.col("weight"), size=F.col("words"))
     return taken.select("document.doc_id", "size", "source_size", "target", "taken")
 
 
