@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import embeddings, mixture, packing, personal, quality, secrets, simhash
+from eventide.llm import conversations, embeddings, licenses, mixture, packing, personal, quality, repeats, secrets, simhash
 from eventide.llm.tables import corpus, keep_table, word_count
 
 BASE_SECRETS = ("assign", "access", "hex")
@@ -89,3 +89,43 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of at most 2048 tokens."""
     pieces = packing.token_pieces(corpus(spark, root).select("doc_id", "text"), os.environ["TOKENIZER_DIR"])
     return packing.pack(pieces)
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """How often each of ``documents (doc_id, text)`` repeats the same few words, the strongest run, and digests.
+
+    The strongest run has the most repetitions; of equal ones the first counts.
+    """
+    runs = F.col("found.runs")
+
+    def stronger(a: Column, b: Column) -> Column:
+        # lengths and periods are exact whole numbers, unlike their ratio
+        return a["length"].cast("decimal(19,0)") * b["period"] > b["length"].cast("decimal(19,0)") * a["period"]
+
+    best = F.aggregate(runs, F.get(runs, F.lit(0)), lambda best, r: F.when(stronger(r, best), r).otherwise(best))
+    lines = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = documents.select("doc_id", repeats.periodic_runs(F.col("text")).alias("found"))
+    return found.select("doc_id", "found", best.alias("best"), lines.alias("lines")).select(
+        "doc_id", F.size("found.runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("found.collapsed", 256).alias("collapsed_sha256"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    found = licenses.find_licenses(F.col("text"))
+    names = F.array_join(F.array_sort(F.array_distinct(F.transform("found.mentions", lambda m: m["label"]))), ",")
+    every = F.array_join(F.array_sort(F.array_distinct(F.concat(
+        F.transform("found.mentions", lambda m: m["label"]), F.transform("found.quotes", lambda q: q["label"])))), ",")
+    places = F.transform("found.mentions", lambda m: m["start"])
+    return corpus(spark, root).select("doc_id", found.alias("found")).select(
+        "doc_id", "found.n_words", F.size("found.mentions").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        names.alias("base_labels"), every.alias("labels"), "found.score")
+
+
+def conversation_repairs(turns: DataFrame, conversations_table: DataFrame) -> DataFrame:
+    """Faults of each conversation, the cheapest edits that mend it, and a digest of the mended turns."""
+    mended = conversations.repair(turns, conversations_table)
+    lines = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return mended.select(*[c for c in mended.columns if c != "repaired"], F.sha2(lines, 256).alias("repaired_sha256"))
