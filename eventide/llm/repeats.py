@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Words in a block; a longer text is a block of its own.
-_BLOCK = 1 << 19
+_BLOCK = 1 << 17
 RUNS = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
 
 
