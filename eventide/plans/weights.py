@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.sums import as_double, exact
 from eventide.session import read_table, use_utc
 
 
@@ -21,13 +22,13 @@ def load(spark: SparkSession, root: str) -> DataFrame:
 def weighted_avg(value: Column, weight: Column, sign: Column | None = None) -> Column:
     """sum(sign * value * weight) / sum(sign * weight) as DOUBLE, 0.0 when the weights sum to 0.
 
-    A row with a NULL value or weight is left out of both sums.
+    A row with a NULL value or weight is left out of both sums.  Values and weights of any size count exactly.
     """
     sign = sign if sign is not None else F.lit(1)
     usable = value.isNotNull() & weight.isNotNull()
-    num = F.sum(F.when(usable, sign * value * weight))
-    den = F.sum(F.when(usable, sign * weight))
-    return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
+    signed = F.when(usable, exact(sign * exact(weight)))
+    num = as_double(F.try_sum(exact(value) * signed), F.sum(value.cast("double") * signed.cast("double")))
+    return F.coalesce(F.try_divide(num, F.sum(signed).cast("double")), F.lit(0.0))
 
 
 def weighted_avg_by_name(changes: DataFrame) -> DataFrame:
