@@ -12,6 +12,9 @@
   partial accumulator per key (``mapInPandas``); only those partials are shuffled
   and merged per key (``applyInPandas``), so a hot key costs one partial per
   partition, not all of its rows in one task.
+* :func:`register_aggregate` - an :class:`Accumulator` that query text calls by name.
+* :func:`over_table` - a table function that sees a key's rows one by one, in order, and
+  whose output columns follow from its arguments.
 * :func:`group_reduce` - a pandas function over a whole group's column (grouped
   aggregate pandas UDF).  It brings a group to one task: use it for bounded
   groups, and an :class:`Accumulator` or a native aggregate otherwise.
@@ -24,7 +27,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -128,6 +131,17 @@ def table_function(cls: type, return_type: str):
     return F.udtf(cls, returnType=return_type, useArrow=True)
 
 
+def over_table(cls: type, df: DataFrame, keys: Sequence[str], order: Sequence[str], *args) -> DataFrame:
+    """Feed the rows of ``df`` to the table function ``cls``, each key's in ``order``.
+
+    ``cls.analyze(table, *args)`` states the output columns.  For each key, an instance's
+    ``eval(row, *args)`` is called with every row and then ``terminate()``; both may yield rows.  Rows
+    stream by, so a key may have any number of them.
+    """
+    fn = F.udtf(cls)
+    return fn(df.asTable().partitionBy(*keys).orderBy(*order), *[F.lit(a) for a in args])
+
+
 class Accumulator:
     """A user aggregate: fold rows into an accumulator, merge partial accumulators, finish.
 
@@ -234,12 +248,45 @@ def aggregate(
 
 
 def table_aggregate(
-    df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs: Sequence[str], output_schema: str
+    df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs: Sequence[str], output_schema: str, retract_col: str | None = None,
 ) -> DataFrame:
-    """Several rows per key: the tuples ``acc.result`` emits, after the key columns."""
+    """Several rows per key: the tuples ``acc.result`` emits, after the key columns.
+
+    Rows with ``retract_col`` true are withdrawn; a withdrawal may meet the accumulator before its addition does.
+    """
     out = _parse_type(output_schema)
     schema = StructType([df.schema[k] for k in keys] + list(out.fields))
-    return _merged(_partials(df, keys, acc, inputs, None), keys, acc, acc.result, schema)
+    return _merged(_partials(df, keys, acc, inputs, retract_col), keys, acc, acc.result, schema)
+
+
+def register_aggregate(spark: SparkSession, name: str, acc: Accumulator, return_type: str) -> None:
+    """Let query text call ``acc`` by name, in one step or in two.
+
+    ``name(value, ...)`` brings the values of a group to one task.  Where a group may be large, aggregate
+    parts of it with ``name_part(value, ...)``, which gives a BINARY, and those with ``name_merge(part)``::
+
+        SELECT k, name_merge(part) FROM (SELECT k, name_part(v) AS part FROM t GROUP BY k, shard) GROUP BY k
+    """
+    def fold(columns: tuple[pa.Array, ...]):
+        state = acc.create()
+        for row in zip(*[c.to_pylist() for c in columns]):
+            state = acc.accumulate(state, *row)
+        return state
+
+    def whole(*values: pa.Array) -> object:
+        return acc.result(fold(values))
+
+    def part(*values: pa.Array) -> bytes:
+        return pickle.dumps(fold(values))
+
+    def merge(parts: pa.Array) -> object:
+        state = acc.create()
+        for blob in parts.to_pylist():
+            state = acc.merge(state, pickle.loads(blob))
+        return acc.result(state)
+
+    for suffix, fn, kind in (("", whole, return_type), ("_part", part, "binary"), ("_merge", merge, return_type)):
+        spark.udf.register(name + suffix, F.arrow_udf(fn, kind))
 
 
 def group_reduce(fn: Callable[[pd.Series], object], return_type: str) -> Callable[..., Column]:

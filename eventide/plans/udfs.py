@@ -7,6 +7,7 @@ mirrors, which is how the user-function paths are checked.
 from __future__ import annotations
 
 import functools
+import heapq
 import uuid
 
 import pandas as pd
@@ -156,6 +157,22 @@ def udaf_weighted_avg_query(spark: SparkSession, root: str) -> DataFrame:
     return udaf_weighted_avg(weights.load(spark, root))
 
 
+def udaf_in_sql(spark: SparkSession, changes: DataFrame, shards: int = 32) -> DataFrame:
+    """Weighted average per name over 'add' rows, by a user aggregate that the query text calls by name.
+
+    A name's rows are dealt to ``shards`` groups first, so that a frequent name is spread over tasks.
+    """
+    user.register_aggregate(spark, "weighted_mean", WeightedAvg(), "double")
+    parts = """
+        SELECT name, weighted_mean_part(value, weight) AS part
+        FROM {changes} WHERE kind = 'add' GROUP BY name, pmod(hash(value, weight, monotonically_increasing_id()), {shards})"""
+    return spark.sql(f"SELECT name, weighted_mean_merge(part) AS weighted_avg FROM ({parts}) GROUP BY name", changes=changes, shards=shards)
+
+
+def udaf_in_sql_query(spark: SparkSession, root: str) -> DataFrame:
+    return udaf_in_sql(spark, weights.load(spark, root))
+
+
 def mean_of_values(v: pd.Series) -> float:
     """A user reducer over one group's whole column: the mean, ignoring nulls."""
     return float(v.mean()) if v.notna().any() else None
@@ -189,6 +206,41 @@ class Top2(user.Accumulator):
         return [(v,) for v in acc] if acc else [(None,)]
 
 
+class TopRemaining(user.Accumulator):
+    """The two largest values that were added more often than withdrawn, as (rank, value) rows.
+
+    How often each value remains is kept, so the next one takes the place of a withdrawn maximum.
+    """
+
+    def create(self):
+        return {}
+
+    def accumulate(self, acc, value, copies: int = 1):
+        if value is not None:
+            acc[value] = acc.get(value, 0) + copies
+            if not acc[value]:
+                del acc[value]
+        return acc
+
+    def retract(self, acc, value):
+        return self.accumulate(acc, value, -1)
+
+    def merge(self, acc, other):
+        for value, copies in other.items():
+            self.accumulate(acc, value, copies)
+        return acc
+
+    def result(self, acc):
+        left = heapq.nlargest(2, (v for v, copies in acc.items() if copies > 0))
+        return list(enumerate([v for v in left for _ in range(min(2, acc[v]))][:2] or [None], 1))
+
+
+def udtaf_top2_with_withdrawals(changes: DataFrame) -> DataFrame:
+    """(name, rank, value) by a user table aggregate that takes withdrawals."""
+    staged = changes.where("kind in ('add', 'withdraw')").withColumn("_withdraw", F.col("kind") == "withdraw")
+    return user.table_aggregate(staged, ["name"], TopRemaining(), ["value"], "rank int, value long", "_withdraw")
+
+
 def udtaf_top2(valid_payments: DataFrame) -> DataFrame:
     """(province, value) rows: the two largest payAmounts per province by a user table aggregate."""
     staged = payments.with_province(valid_payments)

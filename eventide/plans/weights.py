@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.sums import as_double, exact
+from eventide.operators import topk
 from eventide.session import read_table, use_utc
 
 
@@ -51,6 +52,59 @@ def weighted_avg_with_withdrawals_query(spark: SparkSession, root: str) -> DataF
     return weighted_avg_with_withdrawals(load(spark, root))
 
 
+def signed_values(changes: DataFrame) -> DataFrame:
+    """(name, value, copies) per change: 1 for an addition, -1 for a withdrawal."""
+    sign = F.when(F.col("kind") == "add", 1).otherwise(-1).cast("long")
+    return changes.where("kind in ('add', 'withdraw')").select("name", "value", sign.alias("copies"))
+
+
+def value_counts(signed: DataFrame) -> DataFrame:
+    """How often each value of a name remains."""
+    return signed.groupBy("name", "value").agg(F.sum("copies").alias("copies"))
+
+
+def top_remaining(counts: DataFrame, k: int = 2) -> DataFrame:
+    """Each name's ``k`` largest values that remain, copies one by one; a single null if none does."""
+    left = F.when(F.col("value").isNotNull() & (F.col("copies") > 0), F.least("copies", F.lit(k)).cast("int"))
+    each = F.coalesce(F.array_repeat("value", left), F.array(F.lit(None).cast("long")))
+    return topk.top_values(counts.select("name", F.explode(each).alias("value")), ["name"], "value", k).select("name", "rank", "value")
+
+
+def top2_values_with_withdrawals(changes: DataFrame) -> DataFrame:
+    """The two largest values of each name; a withdrawn one gives way to the next."""
+    return top_remaining(value_counts(signed_values(changes)))
+
+
+def top2_values_with_withdrawals_query(spark: SparkSession, root: str) -> DataFrame:
+    return top2_values_with_withdrawals(load(spark, root))
+
+
+def run_value_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None) -> None:
+    """Continuously add changes read from ``source`` to the counts in the keyed table ``sink``.
+
+    :func:`top_remaining` of that table is each name's current top.
+    """
+    from eventide.streaming import replay, sinks
+
+    use_utc(spark)
+    changes = signed_values(replay.table_stream(spark, source, max_files_per_trigger))
+    sinks.run_to_end(sinks.upsert(changes, sink, ["name", "value"], checkpoint, output_mode="append", trigger=trigger,
+                                  rule=lambda current, incoming: value_counts(current.unionByName(incoming))))
+
+
+TOP2_VALUES_WITH_WITHDRAWALS_SQL = """
+WITH c AS (
+  SELECT name, value, SUM(CASE kind WHEN 'add' THEN 1 ELSE -1 END) AS copies
+  FROM weighted_changes WHERE kind IN ('add', 'withdraw') GROUP BY name, value
+), r AS (
+  SELECT name, value, ROW_NUMBER() OVER (PARTITION BY name ORDER BY value DESC) AS rank
+  FROM c, range(0, 2) n(i) WHERE value IS NOT NULL AND i < copies
+)
+SELECT name, COALESCE(rank, 1)::INTEGER AS rank, value
+FROM (SELECT DISTINCT name FROM c) LEFT JOIN (SELECT * FROM r WHERE rank <= 2) USING (name)
+"""
+
 WEIGHTED_AVG_BY_NAME_SQL = """
 SELECT name, COALESCE(
   SUM(CASE WHEN value IS NOT NULL AND weight IS NOT NULL THEN value * weight END)::DOUBLE
