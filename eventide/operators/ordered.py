@@ -146,3 +146,19 @@ def neighbour(
     joined = _attach(scanned, links, [*keys, n["blk"]])
     result = F.when(F.col("_edge_row"), F.col(n["before"])).otherwise(F.col(n["in"]))
     return joined.withColumn(out, result).drop(*keys, n["blk"], n["val"], n["in"], n["tot"], n["before"], "_edge_row")
+
+
+def least_within(df: DataFrame, keys: Sequence[str], time: str, span: int, value: str, out: str, spans_per_block: int = 64) -> DataFrame:
+    """Add ``out``: the least ``value`` among rows of the same key that are later by at most ``span``.
+
+    ``time`` is a whole number.  A key's rows are cut into blocks of time; those near the beginning of a block
+    are copied to the one before, which then has all it needs.
+    """
+    length = F.lit(span * spans_per_block)
+    block = F.floor(F.col(time) / length).cast("long")
+    near = F.col(time) - block * length <= span
+    own = F.array(F.struct(block.alias("blk"), F.lit(True).alias("own")))
+    copied = F.array(F.struct((block - 1).alias("blk"), F.lit(False).alias("own")))
+    placed = df.select("*", F.explode(F.when(near, F.concat(own, copied)).otherwise(own)).alias("_at"))
+    later = Window.partitionBy(*keys, "_at.blk").orderBy(time).rangeBetween(1, span)
+    return placed.withColumn(out, F.min(value).over(later)).where("_at.own").drop("_at")

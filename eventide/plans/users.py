@@ -10,7 +10,7 @@ spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.times import utc_seconds_or_t
@@ -142,6 +142,24 @@ def user_daily_activity_query(spark: SparkSession, root: str) -> DataFrame:
     return user_daily_activity(load(spark, root))
 
 
+def user_retention(actions: DataFrame) -> DataFrame:
+    """Of the users first seen on a day, how many were active again so many days later.
+
+    Rows flagged for deletion don't count.  Actions are reduced to one row per user and day at first.
+    """
+    t = timed(actions).where("is_delete is null or is_delete != 1")
+    days = t.select("name", F.to_date("t").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("name"))
+    cohorts = days.select(first.alias("first_day"), "day").groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(
+        F.count("*").alias("users"))
+    # everyone is active on the first day
+    return cohorts.withColumn("cohort", F.max("users").over(Window.partitionBy("first_day")))
+
+
+def user_retention_query(spark: SparkSession, root: str) -> DataFrame:
+    return user_retention(load(spark, root))
+
+
 # ---------------------------------------------------------------- SQL over the same tables
 
 _TIMED_SQL = """
@@ -294,3 +312,11 @@ SELECT CAST(t AS DATE) AS day, COUNT(DISTINCT name) AS active_users, COUNT(*) AS
   COUNT(*) FILTER (WHERE lower(action) = 'click') AS clicks, COUNT(*) FILTER (WHERE is_delete = 1) AS deletes
 FROM t GROUP BY CAST(t AS DATE)
 """
+
+USER_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT name, CAST(t AS DATE) AS day FROM ({_TIMED_SQL}) WHERE is_delete IS DISTINCT FROM 1),
+f AS (SELECT name, MIN(day) AS first_day FROM d GROUP BY name)
+SELECT first_day, (day - first_day)::INTEGER AS days_later, COUNT(*) AS users,
+  (SELECT COUNT(*) FROM f g WHERE g.first_day = f.first_day) AS cohort
+FROM d JOIN f USING (name) GROUP BY first_day, day - first_day
+"""
