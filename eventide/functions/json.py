@@ -26,6 +26,15 @@ def parse(text: Column) -> Column:
     return F.when(one & ~closes, F.variant_get(items, "$[0]", "variant"))
 
 
+# Everything up to a number that is not inside a string, and the number.
+_NUMBER = r'(\G(?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def parse_number_texts(text: Column) -> Column:
+    """VARIANT for a valid JSON text in which each number is an object that holds its text as ``n``."""
+    return F.try_parse_json(F.regexp_replace(text, _NUMBER, '$1{"n":"$2"}'))
+
+
 def field(v: Column, name: str) -> Column:
     """The raw VARIANT of top-level field ``name`` (SQL NULL when absent)."""
     return F.variant_get(v, f"$.{name}", "variant")

@@ -9,9 +9,14 @@ that closed before it arrived (watermark: the largest earlier time_stamp).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.udtf import AnalyzeResult
 
+from eventide.functions import user
 from eventide.operators import windows
 from eventide.operators.rows import keep, spread
 from eventide.session import read_table, run_dir, table_path, use_utc
@@ -161,6 +166,68 @@ def device_outages_query(spark: SparkSession, root: str) -> DataFrame:
     return device_outages(load(spark, root))
 
 
+def inverter_peer_comparison(messages: DataFrame) -> DataFrame:
+    """Each inverter's mean reading 'a' per day beside that of the other inverters at its station.
+
+    Messages with the same text count once.  Readings are summed up per inverter and day first; what is
+    compared are those means, each other inverter weighing the same.
+    """
+    text = F.unhex(F.sha2("value", 256)) if "value" in messages.columns else F.col("msg_offset")
+    d = D.decode(messages.withColumn("_text", text)).where("device_type = '1' and ps_id is not null and ps_key is not null and time_stamp is not null")
+    readings = d.select("_text", "ps_id", "ps_key", F.to_date("time_stamp").alias("day"), D.reading(F.col("result_data")["a"]).alias("a"))
+    once = readings.where("a is not null").dropDuplicates(["_text"])
+    means = once.groupBy("ps_id", "ps_key", "day").agg(F.count("*").alias("readings"), F.avg("a").alias("mean_a"))
+    station = Window.partitionBy("ps_id", "day").orderBy("ps_key")
+    # the sum of all before and all after, so that an inverter's own mean never has to be subtracted
+    sides = [F.sum("mean_a").over(station.rowsBetween(*ends)) for ends in ((Window.unboundedPreceding, -1), (1, Window.unboundedFollowing))]
+    peers = F.count("*").over(Window.partitionBy("ps_id", "day")) - 1
+    others = sum((F.coalesce(s, F.lit(0.0)) for s in sides), F.lit(0.0))
+    return means.select("*", peers.alias("peers"), F.when(peers > 0, others / peers).alias("peer_mean_a"))
+
+
+def inverter_peer_comparison_query(spark: SparkSession, root: str) -> DataFrame:
+    return inverter_peer_comparison(load(spark, root))
+
+
+class LastKnown:
+    """A user table function: at each moment of a device, the last known number of each field.
+
+    Takes rows with ps_key, time_stamp and ``numbers`` (field to number), by time, and the names of the fields,
+    which become columns.  Of several rows of one moment only the state after the last is given out.
+    """
+
+    @staticmethod
+    def analyze(table, *fields):
+        key = [f for f in table.dataType.fields if f.name in ("ps_key", "time_stamp")]
+        return AnalyzeResult(StructType([*key, *[StructField(f.value, DoubleType()) for f in fields]]))
+
+    def __init__(self):
+        self.at, self.known = None, {}
+
+    def eval(self, row, *fields):
+        at = row["ps_key"], row["time_stamp"]
+        if self.at not in (None, at):
+            yield (*self.at, *map(self.known.get, self.fields))
+        self.at, self.fields = at, fields
+        self.known.update(row["numbers"])
+
+    def terminate(self):
+        if self.at:
+            yield (*self.at, *map(self.known.get, self.fields))
+
+
+def device_readings_filled(messages: DataFrame, fields: Sequence[str] = ("a", "b", "c", "d")) -> DataFrame:
+    """Complete rows per device and moment: each field with its last known number, by a user table function."""
+    d = D.decode(messages).where("ps_key is not null and time_stamp is not null")
+    numbers = F.map_filter(F.transform_values("result_data", lambda k, v: F.when(k.isin(*fields), D.reading(v))), lambda k, v: v.isNotNull())
+    rows = d.select("ps_key", "time_stamp", "msg_offset", F.coalesce(numbers, F.create_map().cast("map<string,double>")).alias("numbers"))
+    return user.over_table(LastKnown, rows, ["ps_key"], ["time_stamp", "msg_offset"], *fields)
+
+
+def device_readings_filled_query(spark: SparkSession, root: str) -> DataFrame:
+    return device_readings_filled(load(spark, root))
+
+
 def run_device_windows(spark: SparkSession, source: str, sink: str, late_sink: str) -> None:
     """Batch job: window payloads to ``sink`` and late readings to the side table ``late_sink``."""
     use_utc(spark)

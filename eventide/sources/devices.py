@@ -21,11 +21,9 @@ TEXT_FIELDS = ["device_name", "ps_key", "ps_id", "device_type", "result_code"]
 FIELDS = ["device_name", "ps_key", "ps_id", "result_data", "device_type", "result_code", "time_stamp"]
 
 
-def _text(v: Column, name: str, numbers_as_text: bool = True) -> Column:
+def _text(v: Column, name: str) -> Column:
     raw = J.field(v, name)
-    t = J.json_type(raw)
-    accepted = J.is_string(t) | J.is_number(t) if numbers_as_text else J.is_string(t)
-    return F.when(accepted, F.variant_get(raw, "$", "string"))
+    return F.when(J.is_string(J.json_type(raw)), F.variant_get(raw, "$", "string"))
 
 
 def _string_map(v: Column, name: str) -> Column:
@@ -42,16 +40,19 @@ def outcomes(messages: DataFrame, numbers_as_text: bool = True) -> DataFrame:
     outcome is the first of 'null', 'not_json', 'not_object' and 'no_field' that applies, else
     'decoded'.  ``numbers`` lists the text fields that the message gives as JSON numbers.
     """
-    staged = messages.withColumn("_v", J.parse(F.col("value")))
     v = F.col("_v")
+    numbers = F.array_compact(F.array(*[F.when(J.is_number(J.json_type(J.field(v, n))), F.lit(n)) for n in TEXT_FIELDS]))
+    staged = messages.withColumn("_v", J.parse(F.col("value"))).withColumn("numbers", numbers)
+    # parsed anew only where a number's text is asked for
+    asked = F.size("numbers") > 0 if numbers_as_text else F.lit(False)
+    staged = staged.withColumn("_n", F.when(asked, J.parse_number_texts(F.col("value"))))
     ts_raw = J.field(v, "time_stamp")
     ts_text = F.when(J.is_string(J.json_type(ts_raw)), F.variant_get(ts_raw, "$", "string"))
-    cols = {n: _text(v, n, numbers_as_text) for n in TEXT_FIELDS}
+    cols = {n: F.coalesce(_text(v, n), F.try_variant_get("_n", f"$.{n}.n", "string")) for n in TEXT_FIELDS}
     cols["result_data"] = _string_map(v, "result_data")
     cols["time_stamp"] = utc_millis(ts_text)
-    numbers = F.array_compact(F.array(*[F.when(J.is_number(J.json_type(J.field(v, n))), F.lit(n)) for n in TEXT_FIELDS]))
     unusable = F.when(F.col("value").isNull(), "null").when(v.isNull(), "not_json").when(~J.is_object(v), "not_object")
-    decoded = staged.select(*messages.columns, *[cols[n].alias(n) for n in FIELDS], numbers.alias("numbers"), unusable.alias("_unusable"))
+    decoded = staged.select(*messages.columns, *[cols[n].alias(n) for n in FIELDS], "numbers", unusable.alias("_unusable"))
     outcome = F.coalesce("_unusable", *[F.when(F.col(n).isNotNull(), "decoded") for n in FIELDS], F.lit("no_field"))
     return decoded.withColumn("outcome", outcome).drop("_unusable")
 
