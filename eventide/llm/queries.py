@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import conversations, embeddings, licenses, mixture, packing, personal, quality, repeats, secrets, simhash
+from eventide.llm import conversations, embeddings, licenses, mixture, packing, personal, quality, repeats, secrets, simhash, warc
 from eventide.llm.tables import corpus, keep_table, word_count
+from eventide.session import run_dir
 
 BASE_SECRETS = ("assign", "access", "hex")
 
@@ -129,3 +130,13 @@ def conversation_repairs(turns: DataFrame, conversations_table: DataFrame) -> Da
     mended = conversations.repair(turns, conversations_table)
     lines = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
     return mended.select(*[c for c in mended.columns if c != "repaired"], F.sha2(lines, 256).alias("repaired_sha256"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, equal ones once, and check what was stored: responses by their payloads, revisits by header."""
+    warc.register(spark)
+    path = run_dir(spark, "warc")
+    warc.capture(corpus(spark, root, "pages"), "page_id", "url", "html").write.format("warc").mode("append").save(path)
+    responses = spark.read.format("warc").load(path).where("record_type = 'response'")
+    revisits = spark.read.format("warc").option("payload", "false").load(path).where("record_type = 'revisit'")
+    return warc.read_back(responses.unionByName(revisits)).withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import tiktoken
@@ -14,22 +16,30 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _VERY_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]{10000,}")
 
 
+@lru_cache(maxsize=4)
+def _encoding(folder: str, vocabulary: str) -> tiktoken.Encoding:
+    with open(os.path.join(folder, f"{vocabulary}.tiktoken"), "rb") as f:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    with open(os.path.join(folder, f"{vocabulary}.json"), encoding="utf-8") as f:
+        added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding(vocabulary, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+
 class Tokenizer:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
-    ``folder`` holds the vocabulary's rank file.  Names of control tokens in a text are ordinary text.
+    ``folder`` holds the vocabulary's rank file and its description.  Tokens that the description adds, such
+    as ``<|endoftext|>``, have ids of their own wherever their names stand in a text.
     """
 
-    def __init__(self, folder: str, vocabulary: str = "byte_bpe_50k.tiktoken"):
-        with open(os.path.join(folder, vocabulary), "rb") as f:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self._encoding = tiktoken.Encoding(vocabulary, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, folder: str, vocabulary: str = "byte_bpe_50k"):
+        self._encoding = _encoding(folder, vocabulary)
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, "<u4")
         try:
-            return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+            return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
         except ValueError:  # the split pattern gives up on very long white space
             run = _VERY_LONG_SPACE.search(text)
             if not run:

@@ -20,20 +20,23 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, StringStartsWith, WriterCommitMessage,
 )
 
-#: Column, WARC header field and type.  The last two are not part of the header.
+#: Columns and their header fields.
 FIELDS = {
     "record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI", "date": "WARC-Date",
     "content_type": "Content-Type", "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To",
-    "payload_length": "X-Payload-Length",
+    "profile": "WARC-Profile", "payload_length": "X-Payload-Length",
 }
 SCHEMA = ", ".join(f"{c} string" for c in FIELDS) + ", payload binary"
-_MANIFEST = "_committed.json"
+_MANIFEST = re.compile(r"_committed-[0-9a-f]{32}\.json")
+_OWN = re.compile(r"part-[0-9a-f]{32}\.warc\.gz")
+#: Says that a revisit's payload is that of the record it refers to.
+IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNK = 1 << 16
 _GZIP, _VERSION = b"\x1f\x8b", b"WARC/"
 
@@ -160,6 +163,20 @@ def read_records(file, wanted=lambda values: True, payload: bool = True) -> Iter
         at = source.after()
 
 
+def _archives(store: fs.FileSystem, path: str) -> list[fs.FileInfo]:
+    """The folder's archives by name, without those of unfinished writes and replaced ones."""
+    files = [i for i in store.get_file_info(fs.FileSelector(path)) if i.is_file]
+    written, replaced = set(), set()
+    for i in files:
+        if _MANIFEST.fullmatch(i.base_name):
+            with store.open_input_stream(i.path) as f:
+                manifest = json.loads(f.read())
+            written.update(manifest["files"])
+            replaced.update(manifest["replaces"])
+    found = [i for i in files if i.base_name.endswith((".warc", ".warc.gz")) and i.base_name not in replaced]
+    return sorted((i for i in found if i.base_name in written or not _OWN.fullmatch(i.base_name)), key=lambda i: i.path)
+
+
 @dataclass
 class Files(InputPartition):
     paths: list[str]
@@ -187,14 +204,8 @@ class WarcReader(DataSourceReader):
         store, path = _place(self.path)
         if store.get_file_info(path).type == fs.FileType.File:
             return [Files([path])]
-        if store.get_file_info(f"{path}/{_MANIFEST}").type == fs.FileType.File:
-            with store.open_input_stream(f"{path}/{_MANIFEST}") as f:
-                files = [f"{path}/{x}" for x in json.loads(f.read())]
-        else:
-            files = None
-        found = [i for i in store.get_file_info(fs.FileSelector(path)) if i.is_file and i.base_name.endswith((".warc", ".warc.gz"))]
         parts, held, size = [], [], 0
-        for i in sorted((i for i in found if files is None or f"{path}/{i.base_name}" in files), key=lambda i: i.path):
+        for i in _archives(store, path):
             held.append(i.path)
             size += i.size
             if size >= self.least:
@@ -226,10 +237,13 @@ class WarcReader(DataSourceReader):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Each task writes a file under a new name; only those named in the manifest at the end count."""
+    """Each task writes a file under a new name; it counts once the write as a whole has left its manifest.
 
-    def __init__(self, path: str):
-        self.path = path
+    A write that overwrites lists the archives it replaces there.  No file is ever removed.
+    """
+
+    def __init__(self, path: str, overwrite: bool = False):
+        self.path, self.overwrite = path, overwrite
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, path = _place(self.path)
@@ -244,8 +258,10 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, path = _place(self.path)
         store.create_dir(path, recursive=True)
-        with store.open_output_stream(f"{path}/{_MANIFEST}") as out:
-            out.write(json.dumps(sorted(f for m in messages if m for f in m.files)).encode())
+        replaces = [i.base_name for i in _archives(store, path)] if self.overwrite else []
+        manifest = {"files": sorted(f for m in messages if m for f in m.files), "replaces": replaces}
+        with store.open_output_stream(f"{path}/_committed-{uuid.uuid4().hex}.json") as out:
+            out.write(json.dumps(manifest).encode())
 
 
 class WarcDataSource(DataSource):
@@ -260,7 +276,7 @@ class WarcDataSource(DataSource):
         return WarcReader(self.options)
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], overwrite)
 
 
 def register(spark: SparkSession) -> None:
@@ -275,7 +291,12 @@ def capture(pages: DataFrame, record_id: str, uri: str, body: str, least_bytes:
     Of pages with equal payloads of at least ``least_bytes``, the one with the largest ``record_id`` is a
     ``response``; the others are ``revisit`` records that refer to it and have no payload.  Smaller
     payloads are always stored.  Null bodies are empty.  Only digests are compared across pages.
+
+    Record ids are URIs made from the page's id (see :func:`page_id`), all dated now.
     """
+    def uri_of(page: str) -> Column:
+        return F.concat(F.lit("<urn:page:"), F.col(page).cast("string"), F.lit(">"))
+
     payload = F.coalesce(F.col(body), F.lit("")).cast("binary")
     rows = pages.select(F.col(record_id).alias("id"), F.col(uri).alias("uri"), payload.alias("payload"), F.sha1(payload).alias("digest"))
     size = F.octet_length("payload")
@@ -283,7 +304,23 @@ def capture(pages: DataFrame, record_id: str, uri: str, body: str, least_bytes:
     joined = rows.join(first, "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("id"))
     return joined.select(
-        F.col("id").cast("string").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.col("uri").alias("target_uri"), F.lit(None).cast("string").alias("date"), F.lit("text/html").alias("content_type"),
-        F.concat(F.lit("sha1:"), "digest").alias("payload_digest"), F.when(revisit, F.col("first")).cast("string").alias("refers_to"),
+        uri_of("id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+        F.col("uri").alias("target_uri"), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), F.lit("text/html").alias("content_type"),
+        F.concat(F.lit("sha1:"), "digest").alias("payload_digest"), F.when(revisit, uri_of("first")).alias("refers_to"), F.when(revisit, IDENTICAL).alias("profile"),
         size.cast("string").alias("payload_length"), F.when(~revisit, F.col("payload")).alias("payload"))
+
+
+def page_id(uri: Column) -> Column:
+    """The page's id in a record id that :func:`capture` made."""
+    return F.regexp_extract(uri, "^<urn:page:(.*)>$", 1)
+
+
+def read_back(records: DataFrame) -> DataFrame:
+    """Pages of ``records`` that :func:`capture` made: id, size and digest of the payload, type and what it refers to."""
+    # a revisit has no payload of its own; its header states what the payload was
+    stored = F.col("record_type") == "response"
+    return records.select(
+        page_id(F.col("record_id")).alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
+        "record_type", F.when(~stored, page_id(F.col("refers_to"))).alias("refers_to"))

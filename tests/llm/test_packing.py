@@ -12,7 +12,7 @@ from eventide.llm.tokens import Tokenizer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [
-    None, "", " ", "a", "two  blanks", " lead", "trail ", "tab \t mix \n x", "it's John's", "é ü 😀 ñ", "a b  c \x1c d \x85 e", "<|endoftext|> text",
+    None, "", " ", "a", "two  blanks", " lead", "trail ", "tab \t mix \n x", "it's John's", "é ü 😀 ñ", "a b  c \x1c d \x85 e", "<|endoftext|> text", "a <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endoftext", "x<|endoftext|> \n",
     "12 345 6,7", "x" * 300, "\n\n  \n word", "word \n\n word", "中文 字 words", "ab " * 5000, "  " * 700 + "x",
 ]
 
@@ -20,7 +20,6 @@ TEXTS = [
 @pytest.fixture(scope="module")
 def plain():
     t = PublicTokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
 

@@ -1,11 +1,14 @@
 import gzip
+import hashlib
 import io
+import re
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import warc
+from eventide.llm.queries import archived_pages
 
 PLAIN = b"".join(
     b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <r%d>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (kind, i, len(body), body)
@@ -77,19 +80,20 @@ def archive(spark, tmp_path_factory):
 
 def test_round_trip_with_revisits(spark, archive):
     bodies, path = archive
-    rows = {int(r.record_id): r for r in spark.read.format("warc").load(path).collect()}
+    rows = {int(r.record_id.strip("<>").removeprefix("urn:page:")): r for r in spark.read.format("warc").load(path).collect()}
     assert set(rows) == set(bodies)
     for i, r in rows.items():
         again = i in (1, 2)
-        assert (r.record_type, r.refers_to) == (("revisit", "9") if again else ("response", None))
+        assert (r.record_type, r.refers_to, r.profile) == (("revisit", "<urn:page:9>", warc.IDENTICAL) if again else ("response", None, None))
+        assert re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z", r.date)
         assert r.payload_length == str(len(bodies[i])) and (again or bytes(r.payload) == bodies[i])
 
 
 def test_conditions_reach_the_reader(spark, archive):
     _, path = archive
     records = spark.read.format("warc").load(path)
-    assert {r.record_id for r in records.where("record_type = 'revisit'").collect()} == {"1", "2"}
-    assert {r.record_id for r in records.where(F.col("target_uri").startswith("http://a/") & F.col("record_id").isin("1", "3", "9")).collect()} == {"1", "3"}
+    assert {r.record_id for r in records.where("record_type = 'revisit'").collect()} == {"<urn:page:1>", "<urn:page:2>"}
+    assert {r.record_id for r in records.where(F.col("target_uri").startswith("http://a/") & F.col("record_id").isin(*[f"<urn:page:{i}>" for i in (1, 3, 9)])).collect()} == {"<urn:page:1>", "<urn:page:3>"}
     assert spark.read.format("warc").option("payload", "false").load(path).where("payload is not null").count() == 0
     reader = warc.WarcReader({"path": path})
     assert list(reader.pushFilters([warc.EqualTo(("record_type",), "revisit"), warc.EqualTo(("payload",), b"")])) == [warc.EqualTo(("payload",), b"")]
@@ -100,3 +104,39 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.capture(pages, "page_id", "url", "html").write.format("warc").mode("append").save(str(tmp_path / "none"))
     assert spark.read.format("warc").load(str(tmp_path / "none")).count() == 0
+
+
+def test_later_writes_add_or_replace(spark, tmp_path):
+    warc.register(spark)
+    path = str(tmp_path / "archive")
+
+    def write(i, mode):
+        pages = spark.createDataFrame([(i, f"http://a/{i}", "text")], "page_id long, url string, html string")
+        warc.capture(pages, "page_id", "url", "html").write.format("warc").mode(mode).save(path)
+
+    def ids():
+        return sorted(r.page_id for r in warc.read_back(spark.read.format("warc").load(path)).collect())
+
+    write(1, "append")
+    write(2, "append")
+    assert ids() == ["1", "2"]
+    (tmp_path / "archive" / "other.warc").write_bytes(PLAIN)
+    (tmp_path / "archive" / f"part-{'0' * 32}.warc.gz").write_bytes(b"an unfinished write")
+    write(3, "append")
+    assert ids() == ["", "", "", "1", "2", "3"]
+    write(4, "overwrite")
+    assert ids() == ["4"]
+    write(5, "append")
+    assert ids() == ["4", "5"]
+
+
+def test_all_pages_are_archived(spark, sf001):
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
+    last = {}
+    for i, b in pages.items():
+        last[b] = max(i, last.get(b, i))
+    want = {}
+    for i, b in pages.items():
+        again = len(b) >= 1000 and last[b] != i
+        want[i] = (len(b), hashlib.sha1(b).hexdigest(), "revisit" if again else "response", last[b] if again else None)
+    assert {r.page_id: tuple(r)[1:] for r in archived_pages(spark, sf001).collect()} == want
