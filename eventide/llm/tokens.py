@@ -9,7 +9,10 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: How the vocabulary's texts are split before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,3 +51,13 @@ class Tokenizer:
         end = run.end() - (run.end() < len(text))
         space = np.array(self._encoding._encode_single_piece(text[run.start():end]), dtype="<u4")
         return np.concatenate([self.encode(text[:run.start()]), space, self.encode(text[end:])])
+
+
+def token_count(text: Column, folder: str) -> Column:
+    """Tokens of each text; 0 for null."""
+    @F.arrow_udf("long")
+    def counted(texts: pa.Array) -> pa.Array:
+        tokenizer = Tokenizer(folder)
+        return pa.array([len(tokenizer.encode(t)) for t in texts.to_pylist()], pa.int64())
+
+    return counted(text)

@@ -1,8 +1,10 @@
+import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from eventide.llm.phrases import fingerprints, likeness, parse
+from eventide.llm.phrases import compare_with_next, fingerprints, likeness, parse
 
 
 def words(seed, n):
@@ -41,3 +43,25 @@ def test_likeness_follows_the_shared_part():
     whole, *mixed = fingerprints([a, *(a[:len(a) * k // 4] + b[:len(a) * (4 - k) // 4] for k in (3, 2, 1, 0))])
     got = [likeness(whole, m) for m in mixed]
     assert np.allclose(got, [0.6, 1 / 3, 1 / 7, 0], atol=0.17) and got == sorted(got, reverse=True)
+
+
+def test_texts_that_repeat_a_word_are_like_their_beginning():
+    for word in ("a ", "so ", "again ", "re-peated, "):
+        for n in (400, 401, 403, 1000):
+            text = words(n, 60) + word * n + words(n + 1, 60)
+            cut = text[:len(text) * 3 // 4] + words(n + 2, 1000)[:len(text) // 4]
+            assert likeness(*fingerprints([text, cut])) >= 0.2, (word, n)
+
+
+def test_neighbours_of_documents_with_odd_ids(spark):
+    rows = [(2**60 + 1, "one " * 30), (2**60 + 2, "two " * 9), (None, "none"), (None, None), (5, "five"), (5, "five"), (7, "x" * 9000)]
+    edit = lambda a, b: a[:2] + b
+    for n in (len(rows), 1, 0):
+        table = spark.createDataFrame(rows[:n], "doc_id long, text string").withColumn("fingerprint", F.lit(1))
+        got = compare_with_next(table.repartition(3), edit).collect()
+        ordered = sorted([(i, t or "") for i, t in rows[:n]], key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+        want = []
+        for (i, a), (_, b) in zip(ordered, ordered[1:] + ordered[:1]):
+            p, q, after = fingerprints([a, edit(a, b), b])
+            want.append((i, len(a), hashlib.sha256(edit(a, b).encode()).hexdigest(), p, q, likeness(p, q), likeness(p, after)))
+        assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
