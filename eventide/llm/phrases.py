@@ -129,7 +129,8 @@ def _fingerprints(texts: list[str], levels: int, slots: int) -> list[str]:
         x = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64)
         begins = np.concatenate(([0], np.cumsum(sizes[some])[:-1]))
         for level in range(levels):
-            places, names = _repeats(x, begins, 4 ** (levels - level))
+            # about as many names as phrases of the two last levels would have in as long a stretch
+            places, names = _repeats(x, begins, max(1, int(2 * 4.0 ** (levels - 2 - level))))
             owner = some[np.searchsorted(begins, places, side="right") - 1]
             x, begins = parse(x, begins)
             if level >= levels - 2:
