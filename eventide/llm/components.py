@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import keep_rows
 
 
+def forest(n: int, i: np.ndarray, j: np.ndarray, branches: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same of ``n`` nodes as the links ``i``-``j``, fewer than nodes.
+
+    Each group becomes a tree in which no node has more than ``branches`` + 1 links.
+    """
+    root = np.arange(n)
+    while True:
+        before = root.copy()
+        low = np.minimum(root[i], root[j])
+        np.minimum.at(root, i, low)
+        np.minimum.at(root, j, low)
+        root = root[root]
+        if (root == before).all():
+            break
+    order = np.argsort(root, kind="stable")
+    places = np.arange(n)
+    first = np.maximum.accumulate(np.where(np.append(True, np.diff(root[order]) > 0)[:n], places, 0))
+    child = places > first
+    return order[child], order[(first + (places - first - 1) // branches)[child]]
+
+
 def _rank(node: Column, turn: int) -> Column:
     """An order of the nodes that differs in each turn and is the same in every run."""
     return F.struct(F.xxhash64(node, F.lit(turn)).alias("draw"), node.alias("node"))

@@ -5,40 +5,37 @@ turning changes no cosine.  Within a tile the leading coordinates are multiplied
 can still add is at most the product of the two remaining lengths, so most pairs are ruled out after a
 few coordinates; only the others are computed in full.
 
-Vectors with equal labels are ordered by their first coordinate and cut into blocks of bounded size.
-Two blocks are compared unless their first coordinates alone are too far apart.
+Vectors with equal labels are cut into blocks of bounded size whose leading coordinates are alike.  Two
+blocks are compared unless those coordinates alone are too far apart.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from eventide.llm.components import connected_components
+from eventide.llm.components import connected_components, forest
 from eventide.llm.tables import keep_rows, keep_table
 
 _SLACK = 1e-9
-_GRID = 4096
 
 
-def principal_axes(vectors: DataFrame, rows: int = 2_000) -> dict[int, np.ndarray]:
-    """For each vector length, orthogonal axes in descending order of variance.
+def principal_axes(vectors: DataFrame, rows: int = 2_000) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
+    """For each vector length, orthogonal axes in descending order of variance, and a sample's coordinates on them.
 
     Fitted on at most ``rows`` vectors, those with the smallest hashes.  Any orthogonal axes give the
     same links; these only make the comparison faster.
     """
     sample = vectors.orderBy(F.xxhash64("embedding"), "node").limit(rows).select("embedding").toPandas()["embedding"]
-    axes = {}
+    axes, turned = {}, {}
     for size in sorted({len(v) for v in sample}):
         unit = np.array([v for v in sample if len(v) == size], float)
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
         axes[size] = np.linalg.eigh(unit.T @ unit)[1][:, ::-1]
-    return axes
+        turned[size] = unit @ axes[size]
+    return axes, turned
 
 
 def similar_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float, lead: int = 8) -> tuple[np.ndarray, np.ndarray]:
@@ -63,19 +60,6 @@ def similar_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float,
     return tuple(np.concatenate(z) if found else np.zeros(0, int) for z in (zip(*found) if found else ((), ())))
 
 
-def _groups(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For n nodes and links i-j, the smallest node that each reaches."""
-    root = np.arange(n)
-    while True:
-        before = root.copy()
-        low = np.minimum(root[i], root[j])
-        np.minimum.at(root, i, low)
-        np.minimum.at(root, j, low)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def _compare(tile: pd.DataFrame, axes: dict[int, np.ndarray], least: float) -> pd.DataFrame:
     """Links within one tile: per node, how many vectors it links to, and a node it is connected with."""
     left, right = tile[tile["side"] == 0], tile[tile["side"] == 1]
@@ -96,24 +80,51 @@ def _compare(tile: pd.DataFrame, axes: dict[int, np.ndarray], least: float) -> p
     nodes = pd.concat([left, right]) if not same else left
     node, copies = nodes["node"].to_numpy(), nodes["copies"].to_numpy()
     links = np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))
+    parent = np.arange(len(node))
+    child, at = forest(len(node), i, j)
+    parent[child] = at
     hit = links > 0
-    return pd.DataFrame({"node": node[hit], "other": node[_groups(len(node), i, j)][hit], "links": links[hit].astype("int64")})
+    return pd.DataFrame({"node": node[hit], "other": node[parent][hit], "links": links[hit].astype("int64")})
 
 
-def _tiles(classes: DataFrame, axes: dict[int, np.ndarray], least: float, block_rows: int) -> DataFrame:
-    """Rows of each tile: both blocks' vectors, the second one's with ``side`` 1."""
-    first = {size: a[:, 0] for size, a in axes.items()}
+def _placing(axes: dict[int, np.ndarray], sample: dict[int, np.ndarray], lead: int = 8, split: int = 4, bits: int = 4):
+    """Column function: a vector's leading coordinates and its cell.
 
-    @F.pandas_udf(DoubleType())
-    def leading(vectors: pd.Series) -> pd.Series:
-        def place(v):
-            v = np.asarray(v, float)
-            axis = first.get(len(v))
-            return 0.0 if axis is None else float(v @ axis / np.linalg.norm(v))
-        return vectors.map(place).astype("float64")
+    Each of the first ``split`` coordinates is cut into ranges that hold as many sample vectors each.  A cell's
+    number takes one bit of each coordinate in turn, so cells with near numbers are near each other.
+    """
+    edges = {size: np.quantile(v[:, :split], np.arange(1, 1 << bits) / (1 << bits), axis=0) for size, v in sample.items()}
 
-    placed = keep_rows(classes.withColumn("at", leading("embedding")).withColumn(
-        "cell", F.floor((F.col("at") + 1) * (_GRID / 2))).withColumn("size", F.size("embedding")))
+    @F.pandas_udf("at array<double>, cell long")
+    def placed(vectors: pd.Series) -> pd.DataFrame:
+        at, cells = [], []
+        for v in vectors:
+            v = np.asarray(v, float)
+            turn = axes.get(len(v))
+            place = np.zeros(lead)
+            cell = 0
+            if turn is not None:
+                p = v @ turn[:, :lead] / np.linalg.norm(v)
+                place[:len(p)] = p
+                ranges = (edges[len(v)] < p[:split]).sum(0).tolist()
+                for bit in range(bits - 1, -1, -1):
+                    for r in ranges:
+                        cell = cell << 1 | r >> bit & 1
+            at.append(place)
+            cells.append(cell)
+        return pd.DataFrame({"at": at, "cell": cells})
+
+    return placed
+
+
+def _tiles(classes: DataFrame, axes: dict[int, np.ndarray], sample: dict[int, np.ndarray], least: float, block_rows: int, lead: int = 8) -> DataFrame:
+    """Rows of each tile: both blocks' vectors, the second one's with ``side`` 1.
+
+    Blocks are bounded in all leading coordinates.  Two are compared unless they are too far apart for any
+    of their vectors to reach the cosine.
+    """
+    placed = keep_rows(classes.withColumn("place", _placing(axes, sample, lead)("embedding")).select(
+        *classes.columns, "place.*", F.size("embedding").alias("size")))
     group = ["label", "size"]
     cells = placed.groupBy(*group, "cell").agg(F.count("*").alias("rows"))
     before = F.sum("rows").over(Window.partitionBy(*group).orderBy("cell")) - F.col("rows")
@@ -121,10 +132,12 @@ def _tiles(classes: DataFrame, axes: dict[int, np.ndarray], least: float, block_
     # a crowded cell is cut at random, so no block is much larger than block_rows
     draw = F.pmod(F.xxhash64("node"), F.col("rows"))
     rows = keep_rows(placed.join(cells, [*group, "cell"]).withColumn("block", F.floor((F.col("before") + draw) / block_rows)).drop("cell", "rows", "before"))
-    blocks = keep_table(rows.groupBy(*group, "block").agg(F.min("at").alias("low"), F.max("at").alias("high")), "vector-blocks")
-    other = blocks.select(*group, *[F.col(c).alias(f"{c}_2") for c in ("block", "low", "high")])
-    reach = math.sqrt(max(0.0, 2 - 2 * least)) + _SLACK
-    pairs = blocks.join(other, group).where("block <= block_2").where((F.col("low_2") - F.col("high") <= reach) & (F.col("low") - F.col("high_2") <= reach))
+    bounds = [end(F.get("at", F.lit(i))).alias(f"{name}{i}") for name, end in (("low", F.min), ("high", F.max)) for i in range(lead)]
+    blocks = keep_table(rows.groupBy(*group, "block").agg(*bounds), "vector-blocks")
+    other = blocks.select(*group, *[F.col(c).alias(f"{c}_2") for c in blocks.columns if c not in group])
+    apart = [F.greatest(F.lit(0.0), F.col(f"low{i}_2") - F.col(f"high{i}"), F.col(f"low{i}") - F.col(f"high{i}_2")) for i in range(lead)]
+    reach = max(0.0, 2 - 2 * least) + _SLACK
+    pairs = blocks.join(other, group).where("block <= block_2").where(sum((x * x for x in apart), F.lit(0.0)) <= reach)
     tile = F.struct(*group, "block", "block_2").alias("tile")
     sides = F.when(F.col("block") == F.col("block_2"), F.array(F.struct(F.lit(0).alias("side"), F.col("block").alias("block")))).otherwise(
         F.array(F.struct(F.lit(0).alias("side"), F.col("block").alias("block")), F.struct(F.lit(1).alias("side"), F.col("block_2").alias("block"))))
@@ -149,9 +162,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, block_rows: int = 2048
         rows.where("key is not null").groupBy("key")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
         .withColumn("node", F.monotonically_increasing_id()))
-    axes = principal_axes(classes)
+    axes, sample = principal_axes(classes)
     found = keep_rows(
-        _tiles(classes.select("node", "copies", "label", "embedding"), axes, least, block_rows)
+        _tiles(classes.select("node", "copies", "label", "embedding"), axes, sample, least, block_rows)
         .groupBy("tile").applyInPandas(lambda tile: _compare(tile, axes, least), "node long, other long, links long"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = keep_rows(connected_components(found, "node", "other").withColumnRenamed("component_id", "root"))

@@ -11,20 +11,24 @@ kept when enough positional bytes agree, and then checked bit by bit.
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from eventide.llm.components import connected_components
+from eventide.llm.components import connected_components, forest
 from eventide.llm.tables import keep_rows, keep_table
 
 BYTES = 8
 _BLOCK = 1 << 16
+#: Buckets of up to so many fingerprints are compared together with others.
+_FEW = 64
 
 
 def simhash(data: bytes | None, shingle: int = 4, seed: int = 42) -> int:
@@ -79,8 +83,57 @@ def _byte(value: Column, position: int) -> Column:
     return F.shiftrightunsigned(value, 8 * position).bitwiseAND(F.lit(255))
 
 
-def near_fingerprints(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, of distinct fingerprints that differ in at most ``max_bits`` bits."""
+def _close(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether enough positional bytes agree, and then whether few enough bits differ."""
+    differ = a ^ b
+    # a byte's lowest bit is set here unless all of its bits agree
+    spread = differ | differ >> np.uint64(4)
+    spread |= spread >> np.uint64(2)
+    spread |= spread >> np.uint64(1)
+    return (np.bitwise_count(spread & np.uint64(0x0101010101010101)) <= max_bits) & (np.bitwise_count(differ) <= max_bits)
+
+
+def _bucket_links(key: np.ndarray, value: np.ndarray, side: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of links that connect all close fingerprints with the same key; rows are sorted by key.
+
+    Sides 1 and 2 are parts of a bucket of which only pairs across are looked at.
+    """
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    sizes = np.diff(np.append(starts, len(key)))
+    found = []
+    for s, n in zip(starts[sizes > _FEW].tolist(), sizes[sizes > _FEW].tolist()):
+        rows, groups = np.arange(s, s + n), []
+        left, right = (rows[side[rows] == k] for k in (1, 2)) if side[s] else (rows, rows)
+        step = max(1, (1 << 22) // max(1, len(right)))
+        for at in range(0, len(left), step):
+            i, j = np.nonzero(_close(value[left[at:at + step], None], value[right][None, :], max_bits))
+            i, j = left[at:at + step][i], right[j]
+            # what is connected already isn't kept pair by pair
+            groups.append(np.stack(forest(n, i - s, j - s)) + s)
+        i, j = np.concatenate(groups, axis=1) if groups else np.zeros((2, 0), int)
+        found.append(np.stack(forest(n, i - s, j - s)) + s)
+    small = np.repeat(np.where(sizes <= _FEW, starts + sizes, 0), sizes)
+    rows = np.arange(len(key))
+    pairs = []
+    for d in range(1, _FEW):
+        rows = rows[rows + d < small[rows]]
+        if not len(rows):
+            break
+        across = (side[rows] == 0) | (side[rows] != side[rows + d])
+        near = rows[across & _close(value[rows], value[rows + d], max_bits)]
+        pairs.append(np.stack((near, near + d)))
+    if pairs:
+        found.append(np.stack(forest(len(key), *np.concatenate(pairs, axis=1))))
+    return tuple(np.concatenate(found, axis=1)) if found else (np.zeros(0, int), np.zeros(0, int))
+
+
+def near_fingerprints(fingerprints: DataFrame, max_bits: int = 4, bucket_rows: int = 1 << 14) -> DataFrame:
+    """Links ``(a, b)`` with the same components as all pairs of fingerprints that differ in at most ``max_bits`` bits.
+
+    Pairs aren't listed one by one: what is connected under one key of the index is linked as a tree, whose
+    neighbours may be further apart themselves.  So there are fewer links than postings.  Keys with more than ``bucket_rows`` fingerprints are cut into parts, and
+    each two parts are compared in a task of their own.
+    """
     value = F.col("fingerprint")
     keys = []
     for i, group in enumerate(position_groups(max_bits)):
@@ -89,14 +142,33 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
             key = key * 256 + _byte(value, p)
         keys.append(key)
     postings = fingerprints.select(value, F.explode(F.array(*keys)).alias("key"))
-    other = postings.select(F.col("fingerprint").alias("b"), "key")
-    differ = F.col("a").bitwiseXOR(F.col("b"))
-    shared = sum((F.when(_byte(differ, p) == 0, 1).otherwise(0) for p in range(BYTES)), F.lit(0))
-    return (
-        postings.select(F.col("fingerprint").alias("a"), "key").join(other, "key").where("a < b")
-        .where(shared >= BYTES - max_bits).where(F.bit_count(differ) <= max_bits)
-        .select("a", "b").distinct()
-    )
+    crowded = keep_table(postings.groupBy("key").count().where(F.col("count") > bucket_rows).select(
+        "key", F.ceil(F.col("count") / bucket_rows).alias("parts")), "crowded-keys")
+    part = F.pmod(F.xxhash64("fingerprint", F.lit(1)), F.col("parts"))
+    own = F.array(F.struct(F.lit(-1).cast("long").alias("tile"), F.lit(0).alias("side")))
+    tiles = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.struct(
+        (F.least(part, other) * F.col("parts") + F.greatest(part, other)).alias("tile"),
+        F.when(part == other, 0).when(part < other, 1).otherwise(2).alias("side")))
+    placed = postings.join(crowded, "key", "left").select(
+        "fingerprint", "key", F.explode(F.when(F.col("parts").isNull(), own).otherwise(tiles)).alias("at"))
+    placed = placed.select("fingerprint", F.xxhash64("key", "at.tile").alias("bucket"), "at.side")
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            if batch is None:
+                done, held = held, None
+            else:
+                new = [batch.column(i).to_numpy() for i in range(3)]
+                every = new if held is None else [np.concatenate(x) for x in zip(held, new)]
+                # the last bucket may go on in the next batch
+                cut = np.searchsorted(every[1], every[1][-1]) if len(every[1]) else 0
+                done, held = [x[:cut] for x in every], [x[cut:] for x in every]
+            if done is not None and len(done[0]):
+                i, j = _bucket_links(done[1], done[0].view(np.uint64), done[2], max_bits)
+                yield pa.RecordBatch.from_arrays([pa.array(done[0][i]), pa.array(done[0][j])], ["a", "b"])
+
+    return placed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(linked, "a long, b long").distinct()
 
 
 def near_duplicate_classes(prints: DataFrame, max_bits: int = 4) -> DataFrame:

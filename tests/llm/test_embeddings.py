@@ -1,7 +1,7 @@
 import numpy as np
 from brute import components
 
-from eventide.llm.embeddings import near_vectors, similar_pairs
+from eventide.llm.embeddings import _tiles, near_vectors, principal_axes, similar_pairs
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node string, key string"
 
@@ -53,3 +53,14 @@ def test_bounds_drop_no_pair():
     axes = np.linalg.eigh(a.T @ a)[1][:, ::-1]
     for least in (0.0, 0.5, 0.8, 0.95):
         assert set(zip(*similar_pairs(a, b, axes, least))) == set(zip(*np.nonzero(a @ b.T >= least)))
+
+
+def test_clustered_vectors_meet_few_others(spark):
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(40, 24))
+    sent = []
+    for n in (3000, 6000):
+        vectors = (centres[draw.integers(0, 40, n)] + draw.normal(size=(n, 24)) * 0.1).tolist()
+        frame = spark.createDataFrame([(i, 1, 0, v) for i, v in enumerate(vectors)], "node long, copies long, label int, embedding array<float>")
+        sent.append(_tiles(frame, *principal_axes(frame), 0.93, 128).count())
+    assert sent[1] < 3 * sent[0]

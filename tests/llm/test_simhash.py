@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from itertools import chain
 
 from brute import components, simhash as plain_simhash
 from pyspark.sql import functions as F
@@ -37,9 +39,23 @@ def test_near_fingerprints_find_every_close_pair(spark):
         for flips in (1, 3, 4, 5, 6):
             values.add(v ^ sum(1 << b for b in draw.sample(range(64), flips)))
     signed = [v - 2**64 if v >= 2**63 else v for v in values]
-    got = {tuple(r) for r in near_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).collect()}
     want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 4}
-    assert got == want and len(want) > 100
+    for rows in (1 << 14, 5):
+        got = {(r.a, r.b) for r in near_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), bucket_rows=rows).collect()}
+        assert components(signed, got) == components(signed, want) and len(want) > 100
+
+
+def test_a_large_cluster_gives_few_links(spark):
+    draw = random.Random(6)
+    values = {0} | {sum(1 << b for b in draw.sample(range(64), k)) for k in (1, 2, 2, 2) for _ in range(700)}
+    signed = [v - 2**64 if v >= 2**63 else v for v in values]
+    frame = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    for rows in (1 << 14, 300):
+        links = [tuple(r) for r in near_fingerprints(frame, bucket_rows=rows).collect()]
+        assert set(components(signed, links).values()) == {min(signed)}
+        if rows > len(signed):
+            assert len(links) < len(signed) * len(position_groups(4))
+            assert max(Counter(chain(*links)).values()) < 10 * len(position_groups(4))
 
 
 def test_components_of_chains_stars_and_strays(spark):
