@@ -15,6 +15,7 @@
 * :func:`register_aggregate` - an :class:`Accumulator` that query text calls by name.
 * :func:`over_table` - a table function that sees a key's rows one by one, in order, and
   whose output columns follow from its arguments.
+* :func:`reduce_batches` - a function that receives a group's values batch by batch.
 * :func:`group_reduce` - a pandas function over a whole group's column (grouped
   aggregate pandas UDF).  It brings a group to one task: use it for bounded
   groups, and an :class:`Accumulator` or a native aggregate otherwise.
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -289,6 +291,25 @@ def register_aggregate(spark: SparkSession, name: str, acc: Accumulator, return_
         spark.udf.register(name + suffix, F.arrow_udf(fn, kind))
 
 
+def reduce_batches(df: DataFrame, keys: Sequence[str], fn: Callable[[Iterator[pa.Array]], object], value: str, output: str,
+                   output_type: str) -> DataFrame:
+    """One row per key: ``fn`` of the key's values, which it receives in batches.
+
+    Only a batch is in memory at a time, so a group may be larger than a task's memory.
+    """
+    schema = StructType([df.schema[k] for k in keys] + [StructField(output, _parse_type(output_type), True)])
+    arrow_schema = to_arrow_schema(schema)
+    keys = list(keys)
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        result = fn(batch.column(value) for batch in chain([first], batches))
+        row = [[first.column(k)[0].as_py()] for k in keys] + [[result]]
+        yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, arrow_schema)], schema=arrow_schema)
+
+    return df.select(*keys, value).groupBy(*keys).applyInArrow(reduced, schema)
+
+
 def group_reduce(fn: Callable[[pd.Series], object], return_type: str) -> Callable[..., Column]:
     """Wrap a function of a whole group's Series as an aggregate column function."""
     return F.pandas_udf(fn, return_type)

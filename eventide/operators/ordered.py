@@ -69,7 +69,6 @@ def running(
     out: str,
     inclusive: bool = True,
     levels: int = 2,
-    _level: int = 0,
 ) -> DataFrame:
     """Add ``out``: the ``how`` ('sum', 'count' or 'max') of ``value`` over the rows of the
     same key at or before this one (before it when ``inclusive`` is False).
@@ -79,37 +78,52 @@ def running(
     summaries in blocks of their own, so no task holds more than about
     ``FANOUT`` block summaries whatever the table size.
     """
-    if how not in _AGG:
-        raise ValueError(f"unknown running aggregate {how!r}")
+    return running_all(df, keys, order, block, {out: (value, how)}, inclusive, levels)
+
+
+def running_all(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    values: dict[str, tuple[Column, str]],
+    inclusive: bool = True,
+    levels: int = 2,
+    _level: int = 0,
+) -> DataFrame:
+    """As :func:`running`, for several columns ``{out: (value, how)}`` in one scan."""
+    for _, how in values.values():
+        if how not in _AGG:
+            raise ValueError(f"unknown running aggregate {how!r}")
     n = _names(_level)
+    names = {out: {k: f"{n[k]}_{i}" for k in ("val", "in", "tot", "before")} for i, out in enumerate(values)}
     staged, keys = _keyed(df, list(keys), n["key"])
-    agg = _AGG[how]
-    staged = staged.withColumn(n["blk"], block).withColumn(n["val"], value)
+    staged = staged.select("*", block.alias(n["blk"]), *[value.alias(names[out]["val"]) for out, (value, _) in values.items()])
     end = Window.currentRow if inclusive else -1
-    part = Window.partitionBy(*keys, n["blk"]).orderBy(*order)
-    scanned = staged.withColumn(n["in"], agg(n["val"]).over(part.rowsBetween(Window.unboundedPreceding, end)))
+    part = Window.partitionBy(*keys, n["blk"]).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    scanned = staged.select("*", *[_AGG[how](names[out]["val"]).over(part).alias(names[out]["in"]) for out, (_, how) in values.items()])
     # summed up before the shuffle, so only one row per block moves
-    per_block = staged.groupBy(*keys, n["blk"]).agg(agg(n["val"]).alias(n["tot"]))
-    combine = _COMBINE[how]
+    per_block = staged.groupBy(*keys, n["blk"]).agg(*[_AGG[how](names[out]["val"]).alias(names[out]["tot"]) for out, (_, how) in values.items()])
     if levels > 1:
-        prefix = running(
+        prefix = running_all(
             per_block, keys, [n["blk"]], F.floor(F.col(n["blk"]) / F.lit(FANOUT)).cast("long"),
-            F.col(n["tot"]), combine, n["before"], inclusive=False, levels=levels - 1, _level=_level + 1,
-        ).select(*keys, n["blk"], n["before"])
+            {names[out]["before"]: (F.col(names[out]["tot"]), _COMBINE[how]) for out, (_, how) in values.items()},
+            inclusive=False, levels=levels - 1, _level=_level + 1)
     else:
         w_blk = Window.partitionBy(*keys).orderBy(n["blk"]).rowsBetween(Window.unboundedPreceding, -1)
-        prefix = per_block.select(*keys, n["blk"], _AGG[combine](n["tot"]).over(w_blk).alias(n["before"]))
-    joined = _attach(scanned, prefix, [*keys, n["blk"]])
-    before, inside = F.col(n["before"]), F.col(n["in"])
-    if how == "sum":
-        result = F.when(before.isNull() & inside.isNull(), F.lit(None)).otherwise(
-            F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0))
-        )
-    elif how == "count":
-        result = F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0))
-    else:
-        result = F.greatest(before, inside)
-    return joined.withColumn(out, result).drop(*keys, n["blk"], n["val"], n["in"], n["before"])
+        prefix = per_block.select("*", *[
+            _AGG[_COMBINE[how]](names[out]["tot"]).over(w_blk).alias(names[out]["before"]) for out, (_, how) in values.items()])
+    joined = _attach(scanned, prefix.select(*keys, n["blk"], *[names[out]["before"] for out in values]), [*keys, n["blk"]])
+    results = {}
+    for out, (_, how) in values.items():
+        before, inside = F.col(names[out]["before"]), F.col(names[out]["in"])
+        if how == "max":
+            results[out] = F.greatest(before, inside)
+        else:
+            total = F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0))
+            results[out] = total if how == "count" else F.when(before.isNotNull() | inside.isNotNull(), total)
+    helpers = [names[out][k] for out in values for k in ("val", "in", "before")]
+    return joined.withColumns(results).drop(*keys, n["blk"], *helpers)
 
 
 def neighbour(

@@ -82,3 +82,26 @@ def windows_closed(time_col: Column, watermark: Column, size_seconds: int = 900,
         closed = F.when(contains & w.isNotNull() & (end <= w), 1).otherwise(0)
         total = closed if total is None else total + closed
     return total.cast("int")
+
+
+def with_panes(df: DataFrame, time_col: str, size_seconds: int = 900, slide_seconds: int = 300, watermark_col: str | None = None) -> DataFrame:
+    """Add ``pane``, the slide-long span that holds a row's time, and ``missed``, how many of its windows had closed.
+
+    Rows of one pane that missed equally many windows share all the others.  So they can be summed up once, and
+    :func:`windows_of_panes` puts the sums into windows.  The size has to be a multiple of the slide.
+    """
+    if size_seconds % slide_seconds:
+        raise ValueError("windows are made of whole panes only")
+    slide = slide_seconds * MICROS
+    pane = F.timestamp_micros(F.floor(F.unix_micros(time_col) / slide) * slide)
+    missed = F.lit(0) if watermark_col is None else windows_closed(F.col(time_col), F.col(watermark_col), size_seconds, slide_seconds)
+    return df.select("*", pane.alias("pane"), missed.alias("missed")).where(F.col("missed") < size_seconds // slide_seconds)
+
+
+def windows_of_panes(sums: DataFrame, size_seconds: int = 900, slide_seconds: int = 300) -> DataFrame:
+    """One row per sum and window that it counts for: window_start and window_end in place of pane and missed."""
+    last = F.lit(size_seconds // slide_seconds - 1) - F.col("missed")  # the earliest windows close first
+    placed = sums.withColumn("_k", F.explode(F.sequence(F.lit(0), last)))
+    start = F.unix_micros("pane") - F.col("_k") * F.lit(slide_seconds * MICROS)
+    return placed.withColumns({"window_start": F.timestamp_micros(start),
+                               "window_end": F.timestamp_micros(start + F.lit(size_seconds * MICROS))}).drop("_k", "pane", "missed")

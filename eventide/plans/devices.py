@@ -93,10 +93,11 @@ def device_window_payloads_query(spark: SparkSession, root: str) -> DataFrame:
 def device_window_stats(messages: DataFrame) -> DataFrame:
     """Per (ps_key, window): readings counted and the mean of reading 'a'."""
     c = contributions(timed_readings(messages))
-    w = windowed(c.select("ps_key", "time_stamp", "watermark", D.reading(F.col("result_data")["a"]).alias("_a")))
-    return w.groupBy("ps_key", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("_a").alias("mean_a"),
+    read = c.select("ps_key", "time_stamp", "watermark", D.reading(F.col("result_data")["a"]).alias("_a"))
+    panes = windows.with_panes(read, "time_stamp", SIZE, SLIDE, "watermark").groupBy("ps_key", "pane", "missed").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("_a").alias("_sum"), F.count("_a").alias("_n"))
+    return windows.windows_of_panes(panes, SIZE, SLIDE).groupBy("ps_key", "window_start", "window_end").agg(
+        F.sum("readings").alias("readings"), F.try_divide(F.sum("_sum"), F.sum("_n")).alias("mean_a"),
     ).select("ps_key", F.col("window_start").alias("start_time"), F.col("window_end").alias("end_time"),
              "readings", "mean_a")
 

@@ -263,10 +263,9 @@ def sliding_parts(usable: DataFrame, earlier: int | None = None, size_seconds: i
     at or before the largest earlier creation time minus ``delay_seconds``.
     """
     marked = windows.with_watermark(usable, "msg_offset", "_et", delay_seconds, "_wm", earlier=earlier)
-    w = windows.sliding_windows(marked, "_et", size_seconds, slide_seconds, "_wm")
-    return w.groupBy("province", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("payments"), money_sum().alias("pay_amount")
-    )
+    panes = windows.with_panes(marked, "_et", size_seconds, slide_seconds, "_wm").groupBy("province", "pane", "missed").agg(
+        F.count(F.lit(1)).alias("payments"), money_sum().alias("pay_amount"))
+    return merged_windows(windows.windows_of_panes(panes, size_seconds, slide_seconds))
 
 
 def payment_sliding_totals(messages: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 import functools
 import heapq
 import uuid
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,15 +175,19 @@ def udaf_in_sql_query(spark: SparkSession, root: str) -> DataFrame:
     return udaf_in_sql(spark, weights.load(spark, root))
 
 
-def mean_of_values(v: pd.Series) -> float:
-    """A user reducer over one group's whole column: the mean, ignoring nulls."""
-    return float(v.mean()) if v.notna().any() else None
+def mean_of_values(batches: Iterator[pa.Array]) -> float | None:
+    """A user reducer over one group's whole column, batch by batch: the mean, ignoring nulls."""
+    total = n = 0
+    for values in batches:
+        known = values.drop_null().to_pylist()
+        total += sum(known)
+        n += len(known)
+    return total / n if n else None
 
 
 def udaf_column_mean(changes: DataFrame) -> DataFrame:
-    fn = user.group_reduce(mean_of_values, "double")
     adds = changes.filter(F.col("kind") == "add")
-    return adds.groupBy("name").agg(fn(F.col("value").cast("double")).alias("mean_value"))
+    return user.reduce_batches(adds, ["name"], mean_of_values, "value", "mean_value", "double")
 
 
 def udaf_column_mean_query(spark: SparkSession, root: str) -> DataFrame:

@@ -52,25 +52,34 @@ def user_action_running_count_query(spark: SparkSession, root: str) -> DataFrame
     return user_action_running_count(load(spark, root))
 
 
+def after_gap(seconds: int, t: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(t) + F.lit(seconds * 1_000_000))
+
+
+def gap_ends(t: DataFrame, gap_seconds: int, block_seconds: int, sums: dict[str, Column]) -> DataFrame:
+    """Rows that follow their user's previous one by more than the gap, and one row per user after the last.
+
+    Each has ``before``, the time of the previous row, and the ``sums`` over all earlier rows.  A single ordered
+    scan finds them; each user's actions are scanned in ``block_seconds`` spans, which bounds what one
+    task holds even for a user with a large share of all actions.
+    """
+    seen = {"before": (F.col("t"), "max"), **{name: (value, "sum") for name, value in sums.items()}}
+    scanned = ordered.running_all(t, ["name"], ["t", "action_id"], ordered.time_block("t", block_seconds), seen, inclusive=False)
+    later = scanned.where(F.col("t") > after_gap(gap_seconds, F.col("before"))).select("name", "t", *seen)
+    last = t.groupBy("name").agg(F.max("t").alias("before"), *[F.sum(value).alias(name) for name, value in sums.items()])
+    return later.unionByName(last, allowMissingColumns=True)
+
+
 def user_idle_counts(actions: DataFrame, gap_seconds: int = GAP_SECONDS, block_seconds: int = 60) -> DataFrame:
     """A user's cumulative action count each time the user then stays idle for more than the gap.
 
     Emits (name, count, fire_time) for every action whose next action by the
     same name is more than ``gap_seconds`` later, or that has none; fire_time
-    is the action's time plus the gap.  Counts never reset.  Each user's actions
-    are scanned in ``block_seconds`` spans, which bounds what one task holds
-    even for a user with a large share of all actions.
+    is the action's time plus the gap.  Counts never reset.
     """
     t = timed(actions).select("action_id", "name", "t")
-    block = ordered.time_block("t", block_seconds)
-    counted = ordered.running(t, ["name"], ["t", "action_id"], block, F.lit(1), "count", "count")
-    linked = ordered.neighbour(counted, ["name"], ["t", "action_id"], ordered.time_block("t", block_seconds),
-                               F.col("t"), "next", "_next_t")
-    idle = F.col("_next_t").isNull() | (
-        F.unix_micros("_next_t") - F.unix_micros("t") > F.lit(gap_seconds * 1_000_000)
-    )
-    fire = F.timestamp_micros(F.unix_micros("t") + F.lit(gap_seconds * 1_000_000))
-    return linked.filter(idle).select("name", F.col("count").cast("long"), fire.alias("fire_time"))
+    idle = gap_ends(t, gap_seconds, block_seconds, {"count": F.lit(1).cast("long")})
+    return idle.select("name", "count", after_gap(gap_seconds, F.col("before")).alias("fire_time"))
 
 
 def user_idle_counts_query(spark: SparkSession, root: str) -> DataFrame:
@@ -78,22 +87,21 @@ def user_idle_counts_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_sessions(actions: DataFrame, gap_seconds: int = GAP_SECONDS, block_seconds: int = 60) -> DataFrame:
-    """Sessions per user: a new one starts at an action more than the gap after the previous one."""
-    t = timed(actions).select("action_id", "name", "t", "action", "is_delete")
-    block = ordered.time_block("t", block_seconds)
-    prev = ordered.neighbour(t, ["name"], ["t", "action_id"], block, F.col("t"), "previous", "_prev_t")
-    starts = F.col("_prev_t").isNull() | (
-        F.unix_micros("t") - F.unix_micros("_prev_t") > F.lit(gap_seconds * 1_000_000)
-    )
-    marked = prev.withColumn("_start", F.when(starts, F.col("t")))
-    sessions = ordered.running(marked, ["name"], ["t", "action_id"], ordered.time_block("t", block_seconds),
-                               F.col("_start"), "max", "session_start")
-    return sessions.groupBy("name", "session_start").agg(
-        F.timestamp_micros(F.max(F.unix_micros("t")) + F.lit(gap_seconds * 1_000_000)).alias("session_end"),
-        F.count(F.lit(1)).alias("actions"),
-        F.count_if(F.lower(F.col("action")) == "click").alias("clicks"),
-        F.count_if(F.col("is_delete") == 1).alias("deletes"),
-    )
+    """Sessions per user: a new one starts at an action more than the gap after the previous one.
+
+    What a session holds is the difference between the sums up to its end and those up to its beginning.
+    """
+    t = timed(actions).select("action_id", "name", "t", (F.lower("action") == "click").alias("click"), (F.col("is_delete") == 1).alias("delete"))
+    counts = {"actions": F.lit(1).cast("long"), "clicks": F.coalesce(F.col("click"), F.lit(False)).cast("long"),
+              "deletes": F.coalesce(F.col("delete"), F.lit(False)).cast("long")}
+    ends = gap_ends(t, gap_seconds, block_seconds, counts)
+    first = t.groupBy("name").agg(F.min("t").alias("first"))
+    order = Window.partitionBy("name").orderBy("before")
+    started = F.lag("t").over(order)
+    held = [(F.col(c) - F.coalesce(F.lag(c).over(order), F.lit(0))).alias(c) for c in counts]
+    sessions = ends.select("name", started.alias("started"), "before", *held)
+    return sessions.join(first, "name").select(
+        "name", F.coalesce("started", "first").alias("session_start"), after_gap(gap_seconds, F.col("before")).alias("session_end"), *counts)
 
 
 def user_sessions_query(spark: SparkSession, root: str) -> DataFrame:
