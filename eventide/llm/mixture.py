@@ -35,7 +35,7 @@ def prose_weight(text: Column) -> Column:
 
 def _key(quality: Column | None, seed: int) -> Column:
     """Exponential key of a document, the same in every run; a heavier document's tends to be smaller."""
-    draw = (F.shiftrightunsigned(F.xxhash64("_doc.id", "_doc.size", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    draw = (F.shiftrightunsigned(F.xxhash64("_doc.id", "_doc.size", "_doc.hash", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     weight = F.lit(1.0) if quality is None else F.greatest(F.nanvl(F.coalesce(quality.cast("double"), F.lit(0.0)), F.lit(0.0)), F.lit(1e-9))
     return -F.log(draw) / weight
 
@@ -75,7 +75,7 @@ def repeating_weights(totals: DataFrame, weights: tuple[float, ...] = (1, 2, 3))
     return totals.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int")))
 
 
-def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None = None, size: Column | None = None,
+def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None = None, size: Column | None = None, text_hash: Column | None = None,
         max_epochs: float = 3.0, words: float | None = None, seed: int = 11) -> DataFrame:
     """Decide how much of each document the mix takes.
 
@@ -83,7 +83,8 @@ def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None =
     ``size`` (its words), ``source_size``, ``target`` (both of its source), ``passes`` (how often it is
     taken, a last partial time included) and ``taken`` (words in all).  ``weigh`` adds a ``weight`` to
     ``(source, size)``; ``quality`` is a column of ``documents``, by default equal for all.
-    With ``size``, a column that holds each document's words, ``text`` isn't needed.
+    With ``size`` and ``text_hash``, columns that hold each document's words and a hash of its text, ``text``
+    isn't needed.
 
     Null texts have no words; null sources are a source of their own.  A document without words is
     taken as often as its source has full passes.  Repeated rows count one by one.  An empty table
@@ -92,7 +93,8 @@ def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None =
     rows = documents.select(
         F.struct(*[documents[c] for c in documents.columns]).alias("document"),
         F.struct(documents["doc_id"].alias("id"), F.coalesce(documents["source"], F.lit("")).alias("source"),
-                 documents["source"].isNull().alias("unnamed"), (word_count(documents["text"]) if size is None else size).alias("size")).alias("_doc"),
+                 documents["source"].isNull().alias("unnamed"), (word_count(documents["text"]) if size is None else size).alias("size"),
+                 (F.xxhash64(documents["text"]) if text_hash is None else text_hash).alias("hash")).alias("_doc"),
         (F.lit(1.0) if quality is None else quality).alias("_quality"),
     )
     key = _key(None if quality is None else F.col("_quality"), seed)
@@ -126,13 +128,19 @@ def mix(documents: DataFrame, weigh=repeating_weights, quality: Column | None =
     )
 
 
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+def mixed_documents(documents: DataFrame, quality: Column | None = None, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, in the columns of ``documents``.
 
     Texts stay whole.  The document in which a source's budget ends is taken that last time if this
     comes nearer to the budget than leaving it out.
     """
-    taken = mix(documents, **options)
+    # the mix reads its rows several times, texts are looked at once
+    columns = documents.columns
+    size, weight, text_hash = (f"{'_' * (1 + max(map(len, columns)))}{c}" for c in ("size", "weight", "hash"))
+    measured = keep_table(documents.select(
+        *[documents[c] for c in columns], word_count(documents["text"]).alias(size),
+        (F.lit(1.0) if quality is None else quality).alias(weight), F.xxhash64(documents["text"]).alias(text_hash)), "mix-documents")
+    taken = mix(measured, quality=F.col(weight), size=F.col(size), text_hash=F.col(text_hash), **options)
     part = F.col("taken") - (F.col("passes") - 1) * F.col("size")
     times = F.col("passes") - F.when(2 * part < F.col("size"), 1).otherwise(0)
     copies = taken.withColumn("_times", times).withColumn("_pass", F.explode(F.expr("if(_times > 0, sequence(1, _times), array())")))

@@ -30,8 +30,8 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     text = F.col("text")
     # the mix reads its rows several times, texts are looked at once
     measured = keep_table(corpus(spark, root).select(
-        "doc_id", "source", word_count(text).alias("words"), mixture.prose_weight(text).alias("weight")), "mix-documents")
-    taken = mixture.mix(measured, quality=F.col("weight"), size=F.col("words"))
+        "doc_id", "source", word_count(text).alias("words"), mixture.prose_weight(text).alias("weight"), F.xxhash64(text).alias("hash")), "mix-documents")
+    taken = mixture.mix(measured, quality=F.col("weight"), size=F.col("words"), text_hash=F.col("hash"))
     return taken.select("document.doc_id", "size", "source_size", "target", "taken")
 
 

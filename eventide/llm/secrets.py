@@ -9,6 +9,7 @@ candidates for the pattern itself.  Rules without fixed letters look at every te
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import product
 
@@ -53,21 +54,35 @@ RULES = (
 )
 
 _MOST_WORDS = 64
+_COMMON_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
 _RUN = 512
 
 
 def _all_of(parts: list):
     """Conjunction; None stands for a query that every text meets."""
-    parts = [p for p in parts if p is not None]
+    parts = list(dict.fromkeys(p for p in parts if p is not None))
     return None if not parts else parts[0] if len(parts) == 1 else ("and", *parts)
 
 
+def _rarity(trigram: str) -> int:
+    """Higher for trigrams that are rarer in prose; signs and digits are as rare as the rarest letters."""
+    return sum(_COMMON_LETTERS.find(c) % (1 + len(_COMMON_LETTERS)) for c in set(trigram))
+
+
 def _fixed(words: set[str]):
-    """Query for texts that contain one of these words."""
+    """Query for texts that contain one of these words.
+
+    A few trigrams of which each word has one stand for all: a shorter condition loses no text, and each
+    trigram in the index is looked for in every text.  Shared ones come first, then rare ones.
+    """
     if not words or min(map(len, words)) < 3:
         return None
-    queries = [_all_of(sorted({w[i:i + 3] for i in range(len(w) - 2)})) for w in sorted(words)]
-    return queries[0] if len(queries) == 1 else ("or", *queries)
+    left, chosen = set(words), []
+    while left:
+        held = Counter(t for w in left for t in {w[i:i + 3] for i in range(len(w) - 2)})
+        chosen.append(max(held, key=lambda t: (held[t], _rarity(t), t)))
+        left = {w for w in left if chosen[-1] not in w}
+    return chosen[0] if len(chosen) == 1 else ("or", *sorted(chosen))
 
 
 def _parts(tree) -> tuple[set[str] | None, object]:
@@ -77,7 +92,7 @@ def _parts(tree) -> tuple[set[str] | None, object]:
         name, own, query = str(op), None, None
         if name == "LITERAL":
             own = {chr(value).lower()}
-        elif name == "IN" and len(value) <= 4 and all(str(o) == "LITERAL" for o, _ in value):
+        elif name == "IN" and len(value) <= 8 and all(str(o) == "LITERAL" for o, _ in value):
             own = {chr(v).lower() for _, v in value}
         elif name == "SUBPATTERN":
             own, query = _parts(value[-1])

@@ -58,6 +58,13 @@ def test_heavier_documents_are_taken_more_often(spark):
     assert by_weight[10] > 4 * by_weight[1]
 
 
+def test_documents_without_ids_draw_keys_of_their_own(spark):
+    rows = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.format_string("a b %d", "id").alias("text"), F.lit("s").alias("source"))
+    keys = rows.select(F.struct(F.col("doc_id").alias("id"), F.lit(3).alias("size"), F.xxhash64("text").alias("hash")).alias("_doc"))
+    assert keys.select(_bin(_key(None, 11)).alias("bin")).groupBy("bin").count().agg(F.max("count")).first()[0] < 60
+    assert mix(rows, words=9_000).agg(F.sum("taken")).first()[0] == 9_000
+
+
 def test_mixed_documents_are_whole_and_as_many_as_taken(docs, spark):
     out = mixed_documents(docs)
     assert out.columns == docs.columns and out.schema.simpleString() == docs.schema.simpleString()
@@ -76,7 +83,7 @@ def test_mixed_documents_are_whole_and_as_many_as_taken(docs, spark):
 
 
 def test_no_bin_holds_much_of_a_source_whatever_the_weights(spark):
-    keys = spark.range(200_000).select(F.struct("id", F.lit(5).alias("size")).alias("_doc"))
+    keys = spark.range(200_000).select(F.struct("id", F.lit(5).alias("size"), F.lit(1).alias("hash")).alias("_doc"))
     for weight in (None, F.lit(0.1), F.lit(0), F.lit(None), F.lit(float("nan")), F.lit(1e6), F.col("_doc.id") % 3):
         bins = keys.select(_key(weight, 11).alias("key")).groupBy(_bin(F.col("key")).alias("bin")).agg(
             F.count("*").alias("n"), F.min("key").alias("least"), F.max("key").alias("most")).orderBy("bin").collect()
