@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField,
 from eventide.llm.tables import keep_rows
 
 #: Kinds in the order in which spans are listed.  The first four have strict patterns.
-KINDS = ("email", "ip", "card", "phone", "spelled_email", "local_phone", "national_id")
+KINDS = ("email", "ip", "card", "phone", "spelled_email", "local_phone", "national_id", "birth_date", "street_address")
 BASE_KINDS = KINDS[:4]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -33,10 +33,16 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_MONTH = "January|February|March|April|May|June|July|August|September|October|November|December"
+_WAY = "Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Square|Terrace|Way"
 _LOOSE = (
     (4, re.compile(r"(?<![\w.])[A-Za-z0-9._%+-]{1,64} ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[A-Za-z0-9-]{1,63}){1,4}")),
     (5, re.compile(r"(?<![\w+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])")),
     (6, re.compile(r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")),
+    (7, re.compile(
+        rf"(?<![\w./-])(?:[0-9]{{1,2}}([./-])[0-9]{{1,2}}\1[12][0-9]{{3}}|[12][0-9]{{3}}-[0-9]{{2}}-[0-9]{{2}}"
+        rf"|[0-9]{{1,2}}\.? (?:{_MONTH}) [12][0-9]{{3}}|(?:{_MONTH}) [0-9]{{1,2}}, [12][0-9]{{3}})(?![\w/-])")),
+    (8, re.compile(rf"(?<![\w.,-])[0-9]{{1,5}}[a-z]? (?:[A-Z][\w'-]{{1,30}} ){{1,3}}(?:{_WAY})\b\.?")),
 )
 
 #: Words that announce each looser kind, and endings or prefixes that real ones have.
@@ -44,6 +50,13 @@ CUES = {
     4: ("mail", "contact", "write", "reach"),
     5: ("phone", "call", "tel", "fax", "mobile", "cell"),
     6: ("ssn", "social", "security", "tax", "id"),
+    7: ("born", "birth", "birthday", "dob"),
+    8: ("live", "lives", "lived", "address", "home", "resid", "deliver", "ship", "moved"),
+}
+#: Words that tell of something else: dates of texts and events, and numbers of things in a list.
+COUNTER_CUES = {
+    7: ("updated", "published", "posted", "version", "released", "since", "until", "copyright", "meeting", "due", "on", "retrieved"),
+    8: ("chapter", "section", "page", "episode", "top", "photos", "miles", "built", "the"),
 }
 DOMAIN_ENDINGS = frozenset("com org net edu gov io co uk de fr es it nl eu ch at be info dev app".split())
 
@@ -93,9 +106,20 @@ def _votes(text: str, kind: int, start: int, end: int) -> int:
         form, known = 2 if re.search(r"[\[(]", span) else 1, 2 if re.split(r"[^A-Za-z]+", span.rstrip(")] "))[-1].lower() in DOMAIN_ENDINGS else 1
     elif kind == 5:
         form, known = 2 if span[0] == "(" or len(set(re.findall(r"[ .-]", span))) == 1 else 1, 1 if digits[0] in "01" or digits[3] in "01" else 2
+    elif kind == 7:
+        years = re.findall("[12][0-9]{3}", span)
+        rest = [int(n) for n in re.findall("[0-9]+", span.replace(years[-1], "", 1))]
+        # a day and, unless it is written out, a month; and a year in which someone alive may have been born
+        form, known = 2 if rest and min(rest) >= 1 and max(rest) <= 31 and (len(rest) < 2 or min(rest) <= 12) else 1, 2 if "1915" <= years[-1] <= "2012" else 1
+    elif kind == 8:
+        # an address is where something is or goes to, or a town, postal code or flat follows
+        goes = re.search(r"(?:\b(?:at|to|from|near)|[:,(])\s*$", before)
+        follows = re.match(r",? (?:[A-Z][\w'-]+,? )*(?:[A-Z]{2} )?[0-9]{4,5}\b|, (?:[A-Z]|apt|flat)", text[end:end + 30])
+        form, known = 2 if goes or follows else 1 if re.search(r"\w\s*$", before) else 0, 1 if int(re.match("[0-9]+", span)[0]) == 0 else 2
     else:
         form, known = 1 if len(set(digits)) < 3 else 2, 1 if digits[:3] in ("000", "666") or digits[0] == "9" or digits[3:5] == "00" or digits[5:] == "0000" else 2
-    cue = 2 if any(re.search(rf"\b{c}", before) for c in CUES[kind]) else 0
+    near = before[-25:]
+    cue = 2 if any(re.search(rf"\b{c}", before) for c in CUES[kind]) else 1 if any(re.search(rf"\b{c}\b", near) for c in COUNTER_CUES.get(kind, ())) else 0
     beside = text[max(0, start - 2):start].strip() + text[end:end + 2].strip()
     around = 1 if re.search(r"[0-9/=#_*]", beside) else 2 if not beside or beside[0] in ".,;:()\"'" else 0
     return form | known << 2 | cue << 4 | around << 6
@@ -146,11 +170,11 @@ def reliabilities(codes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np
 def train_spans(found: DataFrame, steps: int = 200) -> list[int]:
     """Train the span classifier on all proposals in ``found (spans)``; returns the codes it accepts.
 
-    A code is a kind and its votes.  The classifier is logistic in the kind and each labeler's vote,
+    A code is a kind and its votes.  The classifier is logistic in each labeler's vote on each kind,
     and learns from the probabilities that the labelers' votes imply.
     """
     code = F.expr("transform(filter(spans, s -> not s.base), s -> s.kind * 256 + s.votes)")
-    seen = found.select(F.explode(code).alias("code")).groupBy("code").count().toPandas()  # at most 3 x 256 rows
+    seen = found.select(F.explode(code).alias("code")).groupBy("code").count().toPandas()  # at most 256 rows per kind
     if seen.empty:
         return []
     codes, counts = seen["code"].to_numpy(np.int64), seen["count"].to_numpy(float)
@@ -159,7 +183,9 @@ def train_spans(found: DataFrame, steps: int = 200) -> list[int]:
     for k in np.unique(kind):
         true[kind == k] = reliabilities(votes[kind == k], counts[kind == k])
     table = _vote_table(votes)
-    x = np.hstack([kind[:, None] == np.arange(len(KINDS)), table == 2, table == 1]).astype(float)
+    features = np.hstack([np.ones((len(codes), 1)), table == 2, table == 1])
+    # labelers know some kinds better than others
+    x = ((kind[:, None] == np.arange(len(KINDS)))[:, :, None] * features[:, None, :]).reshape(len(codes), -1)
     share, w = counts / counts.sum(), np.zeros(x.shape[1])
     for _ in range(steps):  # Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))

@@ -51,3 +51,31 @@ def test_added_spans_and_odd_rows(spark):
         assert [tuple(s)[:3] for r in rows if r.doc_id == 500 + i for s in r.spans if s.base] == plain_personal(t)
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert not [s for s in find_spans("nothing to see here, 12 of 34") if s]
+
+
+def labelled(count, seed=2):
+    """Sentences made up for the test, with the birth date or address in them, if it is one."""
+    draw = random.Random(seed)
+    months = ["January", "March", "May", "August", "December"]
+    names = ["Oak", "Mill", "High", "King's", "Station", "Long Hill"]
+    for i in range(count):
+        year, day, month = draw.randint(1930, 2011), draw.randint(1, 28), draw.randint(1, 12)
+        born = draw.choice([f"{day}.{month}.{year}", f"{year}-{month:02}-{day:02}", f"{day} {draw.choice(months)} {year}", f"{draw.choice(months)} {day}, {year}"])
+        late = draw.choice([f"{day}/{month}/{year + 20}", f"{year}-{month:02}-{day:02}", f"{draw.choice(months)} {day}, {draw.randint(2013, 2024)}"])
+        place = f"{draw.randint(1, 400)} {draw.choice(names)} {draw.choice(['Street', 'Road', 'Ave', 'Lane'])}"
+        yield from [
+            (draw.choice(["She was born {}.", "Date of birth: {}", "DOB {} as stated", "His birthday is {}, he said."]), born, True),
+            (draw.choice(["Last updated {}.", "Posted on {} by staff", "The meeting of {} was short.", "Version of {}", "Retrieved {}."]), late, False),
+            (draw.choice(["He lives at {}, Springfield.", "Home address: {}, 12345", "Please deliver to {}, Apt 4.", "We moved to {} in spring."]), place, True),
+            (draw.choice(["See page {} for more", "In chapter {} is described.", "The top {} photos"]), place, False),
+        ]
+
+
+def test_birth_dates_and_addresses_are_told_from_other_dates_and_numbers(spark):
+    rows = [(i, text.format(value), value, real) for i, (text, value, real) in enumerate(labelled(500))]
+    found = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).collect()}
+    hits = [(bool([s for s in found[i] if text[s.start:s.end].rstrip(".") == value]), real) for i, text, value, real in rows]
+    for kind in (0, 2):
+        own = hits[kind::4] + hits[kind + 1::4]
+        right = sum(hit and real for hit, real in own)
+        assert right >= 0.9 * sum(hit for hit, _ in own) and right >= 0.9 * sum(real for _, real in own)
