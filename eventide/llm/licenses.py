@@ -9,7 +9,6 @@ text, with few words between them, are chained into one quoted span.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
