@@ -32,26 +32,34 @@ def fetches(times: DataFrame, span: int, work: str) -> DataFrame:
     marked = saved(seen.select("key", "at", after_gap.alias("after_gap")), "marked")
     found = marked.where("after_gap").select("key", "at")
 
-    strides, number = saved(_pointers(marked, span), "strides-0"), 0
-    while not strides.isEmpty():
-        number += 1
-        # ``found`` holds the first fetches after each gap, and a stride leads from these to as many again
-        more = found.join(strides, ["key", "at"]).select("key", F.col("to").alias("at"))
-        found = found.unionByName(saved(more, f"found-{number}"))
-        onward = strides.select("key", F.col("at").alias("to"), F.col("to").alias("end"))
-        strides = saved(strides.join(onward, ["key", "to"]).select("key", "at", F.col("end").alias("to")), f"strides-{number}")
+    strides = [saved(_pointers(marked, span), "strides-0")]
+    while not strides[-1].isEmpty():
+        last = strides[-1]
+        # a fetch from which longer strides are taken is the first after a gap, or a stride ends there
+        starts = last.where("first").select("key", "at").unionByName(last.select("key", F.col("to").alias("at")))
+        onward = last.select("key", F.col("at").alias("to"), F.col("to").alias("end"))
+        longer = last.join(starts, ["key", "at"], "left_semi").join(onward, ["key", "to"])
+        strides.append(saved(longer.select("key", "at", F.col("end").alias("to"), "first"), f"strides-{len(strides)}"))
+    # the longest strides come first, and shorter ones find what lies between
+    for number, stride in reversed(list(enumerate(strides[:-1]))):
+        between = found.join(stride, ["key", "at"]).select("key", F.col("to").alias("at"))
+        found = found.unionByName(saved(between, f"found-{number}"))
     return found
 
 
 def _pointers(marked: DataFrame, span: int) -> DataFrame:
-    """``(key, at, to)``: the first time at least ``span`` after each, unless there is a gap before it."""
+    """``(key, at, to, first)``: the first time at least ``span`` after each, unless there is a gap before it.
+
+    ``first`` says that ``at`` itself comes after a gap.
+    """
     # read backwards, the next time is the latest one seen
     own = marked.select("key", F.lit(None).cast("long").alias("at"), (-F.col("at")).alias("back"), F.lit(False).alias("asks"), "after_gap")
-    asking = marked.select("key", "at", (-F.col("at") - span).alias("back"), F.lit(True).alias("asks"), F.lit(False).alias("after_gap"))
+    asking = marked.select("key", "at", (-F.col("at") - span).alias("back"), F.lit(True).alias("asks"), "after_gap")
     block = F.floor(F.col("back") / F.lit(span)).cast("long")
     nearest = ordered.running_all(own.unionByName(asking), ["key"], ["back", "asks"], block, {
         "next": (F.when(~F.col("asks"), F.col("back")), "max"),
-        "next_after_gap": (F.when(F.col("after_gap"), F.col("back")), "max"),
+        "next_after_gap": (F.when(~F.col("asks") & F.col("after_gap"), F.col("back")), "max"),
     })
     same_stretch = F.col("next_after_gap").isNull() | (F.col("next_after_gap") < F.col("next"))
-    return nearest.where(F.col("asks") & F.col("next").isNotNull() & same_stretch).select("key", "at", (-F.col("next")).alias("to"))
+    return nearest.where(F.col("asks") & F.col("next").isNotNull() & same_stretch).select(
+        "key", "at", (-F.col("next")).alias("to"), F.col("after_gap").alias("first"))
