cdn_cache_savings: look singly only at times that depend on earlier ones

Symptom: The cache replay read every request's moment about twenty times, also for URIs asked for once in hours.
Evidence: Over 0.06 GB, 33.7 million rows read and 618 MB shuffled for 1.4 million requests; every round of the search read all moments again, only to find those after a gap.
Fix: The first and last time per key and hour tell where gaps are. Only the hours between gaps go on to the search, under a chain number in place of province and URI, and later rounds read only what earlier ones reached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1453 -> 1104 s, shuffle 5.89 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.60 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 621 -> 277 MB; at 6 GB of input CPU 5608 -> 4197 s, shuffle 32.20 -> 25.58 GB, spill 0.00 -> 0.00 GB, read 21.32 -> 15.80 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 654 -> 520 MB; with hot keys, at 1 GB of input CPU 1443 -> 1058 s, shuffle 5.89 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.60 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 621 -> 277 MB.

@@ -1,15 +1,16 @@
 """When something that is kept for a while has to be fetched anew.
 
 Each fetch depends on the one before, so a key's times seem to need reading one by one.  But after a gap as
-long as the time kept, the next time is a fetch whatever came before.  Between such gaps every time points to
-the fetch that would follow if it were one itself, and the pointers are followed in strides of 1, 2, 4, ...
-So n fetches in a row take about log2(n) joins, whose keys are single moments: a key that holds a large share
-of all rows is spread over many tasks.
+long as the time kept, the next time is a fetch whatever came before.  Gaps show in the first and last time of
+each span-long block, so most keys are settled without looking at single times.  Where a block follows on from
+the one before, every time points to the fetch that would follow if it were one itself, and the pointers are
+followed in strides of 1, 2, 4, ...  So n fetches in a row take about log2(n) joins, whose keys are single
+moments: a key that holds a large share of all rows is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import ordered
@@ -26,40 +27,46 @@ def fetches(times: DataFrame, span: int, work: str) -> DataFrame:
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    block = F.floor(F.col("at") / F.lit(span)).cast("long")
-    seen = ordered.running(times.select("key", "at"), ["key"], ["at"], block, F.col("at"), "max", "before", inclusive=False)
+    timed = times.select("key", "at", F.floor(F.col("at") / F.lit(span)).cast("long").alias("block"))
+    blocks = saved(timed.groupBy("key", "block").agg(F.min("at").alias("at"), F.max("at").alias("last")), "blocks")
+    # a block is no longer than the span, so only its first time can come after a gap
+    group = F.floor(F.col("block") / F.lit(ordered.FANOUT)).cast("long")
+    seen = ordered.running(blocks, ["key"], ["block"], group, F.col("last"), "max", "before", inclusive=False, levels=1)
     after_gap = F.col("before").isNull() | (F.col("at") - F.col("before") >= span)
-    marked = saved(seen.select("key", "at", after_gap.alias("after_gap")), "marked")
-    found = marked.where("after_gap").select("key", "at")
+    firsts = saved(seen.select("key", "block", "at", after_gap.alias("after_gap")), "firsts")
+    fresh, following = firsts.where("after_gap"), firsts.where("not after_gap").select("key", "block")
 
-    strides = [saved(_pointers(marked, span), "strides-0")]
+    # a chain of fetches may begin where a block comes after a gap and the next one follows on from it
+    begins = saved(fresh.join(following.withColumn("block", F.col("block") - 1), ["key", "block"], "left_semi").withColumn(
+        "chain", F.monotonically_increasing_id()).select("chain", "key", "block", "at"), "begins")
+    members = begins.select("key", "block", "chain").unionByName(following.withColumn("chain", F.lit(None).cast("long")))
+    latest = F.last("chain", ignorenulls=True).over(Window.partitionBy("key").orderBy("block"))
+    chained = saved(timed.join(members.withColumn("chain", latest), ["key", "block"]).select("chain", "at"), "chained")
+
+    reached = begins.select("chain", "at")
+    strides = [saved(_pointers(chained, span), "strides-0")]
     while not strides[-1].isEmpty():
         last = strides[-1]
-        # a fetch from which longer strides are taken is the first after a gap, or a stride ends there
-        starts = last.where("first").select("key", "at").unionByName(last.select("key", F.col("to").alias("at")))
-        onward = last.select("key", F.col("at").alias("to"), F.col("to").alias("end"))
-        longer = last.join(starts, ["key", "at"], "left_semi").join(onward, ["key", "to"])
-        strides.append(saved(longer.select("key", "at", F.col("end").alias("to"), "first"), f"strides-{len(strides)}"))
+        # longer strides are taken only from where a chain begins or a stride ends
+        starts = reached.unionByName(last.select("chain", F.col("to").alias("at")))
+        onward = last.select("chain", F.col("at").alias("to"), F.col("to").alias("end"))
+        longer = last.join(starts, ["chain", "at"], "left_semi").join(onward, ["chain", "to"])
+        strides.append(saved(longer.select("chain", "at", F.col("end").alias("to")), f"strides-{len(strides)}"))
     # the longest strides come first, and shorter ones find what lies between
     for number, stride in reversed(list(enumerate(strides[:-1]))):
-        between = found.join(stride, ["key", "at"]).select("key", F.col("to").alias("at"))
-        found = found.unionByName(saved(between, f"found-{number}"))
-    return found
-
+        between = saved(reached.join(stride, ["chain", "at"]).select("chain", F.col("to").alias("at")), f"found-{number}")
+        reached = reached.unionByName(between)
+    # each chain's beginning is among the fetches after a gap already
+    later = reached.join(begins.select("chain", "key", F.col("at").alias("begin")), "chain").where("at > begin")
+    return fresh.select("key", "at").unionByName(later.select("key", "at"))
 
-def _pointers(marked: DataFrame, span: int) -> DataFrame:
-    """``(key, at, to, first)``: the first time at least ``span`` after each, unless there is a gap before it.
 
-    ``first`` says that ``at`` itself comes after a gap.
-    """
-    # read backwards, the next time is the latest one seen
-    own = marked.select("key", F.lit(None).cast("long").alias("at"), (-F.col("at")).alias("back"), F.lit(False).alias("asks"), "after_gap")
-    asking = marked.select("key", "at", (-F.col("at") - span).alias("back"), F.lit(True).alias("asks"), "after_gap")
-    block = F.floor(F.col("back") / F.lit(span)).cast("long")
-    nearest = ordered.running_all(own.unionByName(asking), ["key"], ["back", "asks"], block, {
-        "next": (F.when(~F.col("asks"), F.col("back")), "max"),
-        "next_after_gap": (F.when(~F.col("asks") & F.col("after_gap"), F.col("back")), "max"),
-    })
-    same_stretch = F.col("next_after_gap").isNull() | (F.col("next_after_gap") < F.col("next"))
-    return nearest.where(F.col("asks") & F.col("next").isNotNull() & same_stretch).select(
-        "key", "at", (-F.col("next")).alias("to"), F.col("after_gap").alias("first"))
+def _pointers(chained: DataFrame, span: int) -> DataFrame:
+    """``(chain, at, to)``: the first time of the chain at least ``span`` after each."""
+    # read backwards, the next time is the latest one seen; each time is there to be seen, and asks from a span later
+    both = chained.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("asks"))
+    back = both.select("chain", F.when(F.col("asks"), -F.col("at") - span).otherwise(-F.col("at")).alias("back"), "asks")
+    nearest = ordered.running_all(back, ["chain"], ["back", "asks"], F.floor(F.col("back") / F.lit(span)).cast("long"),
+                                  {"next": (F.when(~F.col("asks"), F.col("back")), "max")})
+    return nearest.where(F.col("asks") & F.col("next").isNotNull()).select(
+        "chain", (-F.col("back") - span).alias("at"), (-F.col("next")).alias("to"))
