payment_late_messages: parse each message once

Symptom: The report on late payments spent more CPU than the parsing and typing of all messages takes.
Evidence: 2,400 JVM CPU seconds a GB over 0.02 GB. The plan had the conditions on creation time and lateness below the parse, where each mention of a field parsed the message anew.
Fix: One condition on the lateness stays above the parse, as that on validity does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 814 -> 341 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 70 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4170 -> 1192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 194 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 845 -> 338 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 74 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -197,11 +197,8 @@ def payment_late_messages(messages: DataFrame, threshold_seconds: int = 60) -> D
     """Valid messages created more than ``threshold_seconds`` before they arrived."""
     v = P.valid(messages).withColumn("_created", utc_seconds(F.col("createTime")))
     late = F.floor((F.unix_micros("arrival_ts") - F.unix_micros("_created")) / F.lit(1_000_000)).cast("long")
-    return (
-        v.filter(F.col("_created").isNotNull())
-        .select("msg_offset", "orderId", late.alias("lateness_seconds"))
-        .filter(F.col("lateness_seconds") > threshold_seconds)
-    )
+    # NULL, and so left out, where a time is missing
+    return keep(v.select("msg_offset", "orderId", late.alias("lateness_seconds")), F.col("lateness_seconds") > threshold_seconds)
 
 
 def payment_late_messages_query(spark: SparkSession, root: str) -> DataFrame:

@@ -132,6 +132,15 @@ def test_sliding_window_membership(spark):
     assert starts == ["08:10", "08:15", "08:20"]
 
 
+def test_lateness_of_odd_messages(spark):
+    # Made-up messages: one that comes twice, then those without a creation time, an arrival time or any content, and one on time.
+    late, undated, prompt = '{"createTime":"2024-03-04 00:00:00","orderId":7}', '{"createTime":"soon"}', '{"createTime":"2024-03-04 00:01:00"}'
+    sent = [(1, 1, late), (1, 1, late), (2, 1, undated), (3, 1, "{}"), (4, None, late), (5, 1, None), (6, 1, prompt)]
+    df = spark.createDataFrame(sent, "msg_offset long, minute long, value string").selectExpr(
+        "msg_offset", "timestamp '2024-03-04 00:00:01Z' + make_interval(0, 0, 0, 0, 0, minute) arrival_ts", "value")
+    assert rows(pp.payment_late_messages(df)) == [(1, 7, 61), (1, 7, 61)]
+
+
 def test_keyed_merge_replay_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "t")
     rule = keyed.replace_by_key(["k"])

@@ -38,3 +38,8 @@ def test_spread_only_widens_narrow_inputs(spark):
     narrow = spark.range(1000).coalesce(1)
     assert spread(narrow).rdd.getNumPartitions() == cores
     assert sorted(r[0] for r in spread(narrow).collect()) == list(range(1000))
+
+
+def test_lateness_parses_each_message_once(spark, sf0001):
+    plan = payments.payment_late_messages_query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in plan and not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
