payment_sliding_totals: parse each message once

Symptom: Payments per sliding window took twice the CPU of the report on late payments, most of it for parsing.
Evidence: 5,038 JVM CPU seconds a GB over 0.02 GB. The watermark reads its input in two passes, and each parsed all messages; the condition on creation time sat below the parse and repeated it for each mention of a field.
Fix: The condition stays above the parse, and the four columns needed are written out once for both passes. Tables of decoded payments are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1364 -> 482 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.32 GB, longest task 60 -> 32 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 7181 -> 1502 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.93 GB, longest task 174 -> 66 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1421 -> 471 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.32 GB, longest task 70 -> 35 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -249,7 +249,7 @@ def payment_running_totals_query(spark: SparkSession, root: str) -> DataFrame:
 def usable_payments(messages: DataFrame) -> DataFrame:
     """Valid messages with province and a readable creation time ``_et``."""
     v = with_province(P.valid(messages)).withColumn("_et", utc_seconds(F.col("createTime")))
-    return v.filter(F.col("_et").isNotNull()).select("msg_offset", "province", "payAmount", "_et")
+    return keep(v.select("msg_offset", "province", "payAmount", "_et"), F.col("_et").isNotNull())
 
 
 def sliding_parts(usable: DataFrame, earlier: int | None = None, size_seconds: int = 900, slide_seconds: int = 300,
@@ -266,8 +266,16 @@ def sliding_parts(usable: DataFrame, earlier: int | None = None, size_seconds: i
 
 
 def payment_sliding_totals(messages: DataFrame) -> DataFrame:
-    """Payments and amount per province in 15-minute windows of creation time, sliding every 5."""
-    return sliding_parts(usable_payments(messages))
+    """Payments and amount per province in 15-minute windows of creation time, sliding every 5.
+
+    The watermark takes two passes, so payments are written out once instead of parsing their messages twice.
+    """
+    usable = usable_payments(messages)
+    if not P.is_decoded(messages):
+        parsed = f"{run_dir(messages.sparkSession, 'sliding-totals')}/usable"
+        usable.write.parquet(parsed)
+        usable = messages.sparkSession.read.parquet(parsed)
+    return sliding_parts(usable)
 
 
 def payment_sliding_totals_query(spark: SparkSession, root: str) -> DataFrame:

@@ -141,6 +141,16 @@ def test_lateness_of_odd_messages(spark):
     assert rows(pp.payment_late_messages(df)) == [(1, 7, 61), (1, 7, 61)]
 
 
+def test_sliding_totals_of_odd_messages(spark):
+    # Made-up messages: one that comes twice, one without amount or province, then some that no window can hold.
+    paid, bare = '{"createTime":"2024-03-04 08:20:00","payAmount":2,"provinceId":0}', '{"createTime":"2024-03-04 08:20:00"}'
+    df = msgs(spark, [paid, bare, '{"createTime":"soon"}', "{}", "[]", None]).union(msgs(spark, [paid]))
+    got = [(r.province, r.window_start.strftime("%H:%M"), r.payments, r.pay_amount) for r in pp.payment_sliding_totals(df).collect()]
+    starts = ["08:10", "08:15", "08:20"]
+    assert sorted(got, key=str) == sorted([("Beijing", s, 2, 4.0) for s in starts] + [(None, s, 1, None) for s in starts], key=str)
+    assert pp.payment_sliding_totals(df.limit(0)).collect() == []
+
+
 def test_keyed_merge_replay_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "t")
     rule = keyed.replace_by_key(["k"])

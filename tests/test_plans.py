@@ -43,3 +43,10 @@ def test_spread_only_widens_narrow_inputs(spark):
 def test_lateness_parses_each_message_once(spark, sf0001):
     plan = payments.payment_late_messages_query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "parseJson" in plan and not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
+
+
+def test_windows_of_payments_parse_each_message_once(spark, sf0001):
+    messages = payments.load(spark, sf0001)
+    usable = payments.usable_payments(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in usable and not [line for line in usable.splitlines() if "Filter" in line and "parseJson" in line]
+    assert "parseJson" not in plan(payments.payment_sliding_totals(messages))
