cdn_cache_savings: spread the hours of a busy URI over tasks

Symptom: With a short keep time, a URI in steady demand would have put all its blocks of time into one task.
Evidence: Chains were numbered by a window over all blocks of a key; on an input with common values the largest task read 474 of 12,072 rows.
Fix: Chains are found with the ordered scan, in groups of 64 blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1453 -> 1104 s, shuffle 5.89 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.60 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 621 -> 277 MB; at 6 GB of input CPU 5608 -> 4197 s, shuffle 32.20 -> 25.58 GB, spill 0.00 -> 0.00 GB, read 21.32 -> 15.80 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 654 -> 520 MB; with hot keys, at 1 GB of input CPU 1443 -> 1058 s, shuffle 5.89 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.60 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 621 -> 277 MB.

@@ -10,11 +10,14 @@ moments: a key that holds a large share of all rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators import ordered
 
+# Blocks of a key that are scanned together.
+BLOCKS_PER_GROUP = 64
+
 
 def fetches(times: DataFrame, span: int, work: str) -> DataFrame:
     """The rows of ``times (key, at)`` at which the key isn't kept, as it was last fetched ``span`` ago or earlier.
@@ -30,7 +33,7 @@ def fetches(times: DataFrame, span: int, work: str) -> DataFrame:
     timed = times.select("key", "at", F.floor(F.col("at") / F.lit(span)).cast("long").alias("block"))
     blocks = saved(timed.groupBy("key", "block").agg(F.min("at").alias("at"), F.max("at").alias("last")), "blocks")
     # a block is no longer than the span, so only its first time can come after a gap
-    group = F.floor(F.col("block") / F.lit(ordered.FANOUT)).cast("long")
+    group = F.floor(F.col("block") / F.lit(BLOCKS_PER_GROUP)).cast("long")
     seen = ordered.running(blocks, ["key"], ["block"], group, F.col("last"), "max", "before", inclusive=False, levels=1)
     after_gap = F.col("before").isNull() | (F.col("at") - F.col("before") >= span)
     firsts = saved(seen.select("key", "block", "at", after_gap.alias("after_gap")), "firsts")
@@ -39,9 +42,10 @@ def fetches(times: DataFrame, span: int, work: str) -> DataFrame:
     # a chain of fetches may begin where a block comes after a gap and the next one follows on from it
     begins = saved(fresh.join(following.withColumn("block", F.col("block") - 1), ["key", "block"], "left_semi").withColumn(
         "chain", F.monotonically_increasing_id()).select("chain", "key", "block", "at"), "begins")
-    members = begins.select("key", "block", "chain").unionByName(following.withColumn("chain", F.lit(None).cast("long")))
-    latest = F.last("chain", ignorenulls=True).over(Window.partitionBy("key").orderBy("block"))
-    chained = saved(timed.join(members.withColumn("chain", latest), ["key", "block"]).select("chain", "at"), "chained")
+    linked = begins.select("key", "block", F.col("block").alias("own")).unionByName(following.withColumn("own", F.lit(None).cast("long")))
+    since = ordered.running(linked, ["key"], ["block"], group, F.col("own"), "max", "begun", levels=1).select("key", "block", "begun")
+    members = since.join(begins.select("key", F.col("block").alias("begun"), "chain"), ["key", "begun"]).select("key", "block", "chain")
+    chained = saved(timed.join(members, ["key", "block"]).select("chain", "at"), "chained")
 
     reached = begins.select("chain", "at")
     strides = [saved(_pointers(chained, span), "strides-0")]
